@@ -1,0 +1,54 @@
+"""Table-writing steps shared by the jobs: silver append, curated merge, analytics views."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeledger.operators.publish import publish_view
+from lakeledger.schemas import DETAIL_VIEW_COLUMNS, ENRICHED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY
+from lakeledger.storage import Lakehouse, merge_by_key
+
+SILVER_ENRICHED = "results_enriched"
+CURATED_SUMMARY = "cohort_summary"
+CURATED_COMPARISON = "run_comparison"
+SUMMARY_VIEW = "analytics_cohort_summary"
+DETAIL_VIEW = "analytics_results_detail"
+
+
+def now_utc() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def stamp(when: dt.datetime | None = None) -> F.Column:
+    return F.lit(when or now_utc()).cast("timestamp_ntz")
+
+
+def append_enriched(lake: Lakehouse, enriched: DataFrame, load_id: int, processed_at: dt.datetime | None = None) -> None:
+    """Append enriched rows to the silver table with a processed time."""
+    lake.append("silver", SILVER_ENRICHED, enriched.select(*ENRICHED_COLUMNS).withColumn("_processed_at", stamp(processed_at)), load_id)
+
+
+def merge_summary(lake: Lakehouse, summary: DataFrame, updated_at: dt.datetime | None = None) -> str:
+    """Merge summary rows into the curated cohort summary by key; returns the new version's folder.
+
+    Matched keys take the new measures and update time, new keys are inserted and other rows
+    are kept. The merged table is written as a new version, never over the one being read.
+    """
+    source = summary.select(*SUMMARY_COLUMNS).withColumn("_updated_at", stamp(updated_at))
+    target = lake.current("curated", CURATED_SUMMARY, source.schema)
+    return lake.write_version("curated", CURATED_SUMMARY, merge_by_key(target, source, SUMMARY_KEY))
+
+
+def publish_summary(lake: Lakehouse, name: str = SUMMARY_VIEW) -> str:
+    """Publish the current cohort summary as a view without its update time."""
+    publish_view(lake.spark, name, lake.current_path("curated", CURATED_SUMMARY), SUMMARY_COLUMNS)
+    return name
+
+
+def publish_detail(lake: Lakehouse, name: str = DETAIL_VIEW) -> str:
+    """Publish the silver table's detail columns as a view."""
+    publish_view(lake.spark, name, lake.path("silver", SILVER_ENRICHED), DETAIL_VIEW_COLUMNS)
+    return name
