@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeledger.operators.publish import detail_view, entitled_rows, restrict_rows, share_by_consumer
 from lakeledger.operators.summary import cohort_summary
 from lakeledger.plans.inputs import Inputs
-from lakeledger.plans.pipeline import append_enriched, merge_summary, publish_detail, publish_summary
+from lakeledger.layers import append_enriched, merge_summary, publish_detail, publish_summary
 from lakeledger.schemas import FILE_COLUMNS, RESULT_COLUMNS, SUMMARY_COLUMNS
 from lakeledger.session import new_run_dir
 from lakeledger.storage import Lakehouse

@@ -9,7 +9,7 @@ from lakeledger.operators.compare import compare_runs
 from lakeledger.operators.results import approx_distinct_points, first_copies, onerous_by_cohort, ratio_quantiles
 from lakeledger.operators.summary import cohort_summary
 from lakeledger.plans.inputs import Inputs
-from lakeledger.plans.pipeline import (
+from lakeledger.layers import (
     CURATED_COMPARISON,
     CURATED_SUMMARY,
     SILVER_ENRICHED,

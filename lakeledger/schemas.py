@@ -95,3 +95,21 @@ SUMMARY_MEASURES = (
     "total_expense",
 )
 SUMMARY_COLUMNS = SUMMARY_KEY + SUMMARY_MEASURES
+
+# Declared layouts as DDL, for empty tables before their first write.
+_AMOUNTS_DDL = ", ".join(f"{c} {MONEY}" for c in RESULT_AMOUNTS)
+RESULTS_DDL = (
+    "run_id string, scenario_id string, model_point_id string, cohort_id string, valuation_date date, "
+    f"reporting_standard string, {_AMOUNTS_DDL}, source_file string, file_modified_at timestamp_ntz, file_row_index bigint"
+)
+ENRICHED_DDL = (
+    "run_id string, scenario_id string, model_point_id string, cohort_id string, valuation_date date, "
+    f"reporting_standard string, {_AMOUNTS_DDL}, model_version string, run_status string, run_duration_sec bigint, "
+    f"net_liability {MONEY}, csm_ratio {RATIO}, source_file string, file_row_index bigint, meta_source_file string, "
+    "meta_line_number bigint"
+)
+SUMMARY_DDL = (
+    "cohort_id string, valuation_date date, reporting_standard string, model_point_count bigint, "
+    f"total_bel {MONEY}, total_ra {MONEY}, total_csm {MONEY}, total_net_liability {MONEY}, avg_csm_ratio {RATIO}, "
+    f"total_revenue {MONEY}, total_expense {MONEY}"
+)

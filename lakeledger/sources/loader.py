@@ -153,7 +153,7 @@ def load_files(
         lake.append("raw", HISTORY_TABLE, history.drop("load_id"), load_id)
     finally:
         checked.unpersist()
-    return lake.read_load("raw", spec.name, load_id).select(*spec.columns)
+    return lake.read_load("raw", spec.name, load_id, good.schema).select(*spec.columns)
 
 
 def load_history(lake: Lakehouse) -> DataFrame:
@@ -165,9 +165,17 @@ def _history_schema(lake: Lakehouse):
     return lake.spark.createDataFrame([], HISTORY_SCHEMA).schema
 
 
-def committed_rows(lake: Lakehouse, spec: RawTable) -> DataFrame:
-    """Rows of the raw table whose load has recorded its history (the committed loads)."""
-    rows = lake.read("raw", spec.name)
+def committed_rows(lake: Lakehouse, spec: RawTable, content: DataFrame | None = None) -> DataFrame:
+    """Rows of the raw table whose load has recorded its history (the committed loads).
+
+    ``content`` (the raw rows the table is loaded from) gives the layout of an empty table.
+    """
+    schema = None
+    if content is not None:
+        schema = spec.check(content.limit(0)).select(*spec.columns).withColumn(
+            "_loaded_at", F.lit(None).cast("timestamp_ntz")
+        ).withColumn("load_id", F.lit(None).cast("bigint")).schema
+    rows = lake.read("raw", spec.name, schema)
     ids = load_history(lake).filter(F.col("table_name") == spec.name).select("load_id").distinct()
     return rows.join(broadcast_if_small(ids), "load_id", "left_semi")
 
@@ -180,3 +188,41 @@ def next_load_id(*histories: DataFrame) -> int:
         if top is not None:
             best = max(best, int(top))
     return best + 1
+
+
+def known_history(lake: Lakehouse, prior: DataFrame | None = None, exclude_load: int | None = None) -> DataFrame:
+    """Load history of this lakehouse plus an earlier history, optionally without one load."""
+    own = load_history(lake)
+    if exclude_load is not None:
+        own = own.filter(F.col("load_id") != exclude_load)
+    if prior is None:
+        return own
+    return own.unionByName(prior.select(*HISTORY_COLUMNS), allowMissingColumns=False)
+
+
+def load_new_files(
+    lake: Lakehouse,
+    spec: RawTable,
+    listing: DataFrame,
+    content: DataFrame,
+    load_id: int,
+    prior_history: DataFrame | None = None,
+    force: bool = False,
+    size_limit: int = 0,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Route ``listing``, pick the table's files not yet loaded and load them.
+
+    ``prior_history`` is the history of loads made before this lakehouse existed. Files are
+    chosen against both histories, leaving out ``load_id`` itself, so re-running the same load
+    id chooses the same files and replaces its own earlier attempt.
+    """
+    from lakeledger.sources.landing import files_to_load, pending_files, route
+
+    history = known_history(lake, prior_history, exclude_load=load_id)
+    routed = route(listing)
+    if size_limit:
+        files = files_to_load(routed, history, spec.name, force=force, size_limit=size_limit).drop("cumulative_bytes")
+    else:
+        files = pending_files(routed, history, spec.name, force=force)
+    return load_files(lake, spec, files, content, load_id, loaded_at)

@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -71,9 +76,17 @@ class Lakehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
-    def read_load(self, layer: str, table: str, load_id: int) -> DataFrame:
-        """Rows written by one load; partition pruning reads only its folder."""
-        return self.spark.read.parquet(self.path(layer, table)).filter(F.col("load_id") == load_id)
+    def read_load(self, layer: str, table: str, load_id: int, schema: StructType | None = None) -> DataFrame:
+        """Rows written by one load; partition pruning reads only its folder.
+
+        A load that wrote no rows leaves no folder and reads as an empty frame of ``schema``.
+        """
+        path = self.path(layer, table)
+        if not path_exists(self.spark, f"{path}/load_id={load_id}"):
+            if schema is None:
+                raise FileNotFoundError(f"{path}/load_id={load_id}")
+            return self.spark.createDataFrame([], schema).withColumn("load_id", F.lit(load_id).cast("bigint"))
+        return self.spark.read.parquet(path).filter(F.col("load_id") == load_id)
 
     # Versioned keyed tables ---------------------------------------------------------------
 
