@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeledger.operators.summary import cohort_summary
 from lakeledger.operators.enrich import enrich
 from lakeledger.plans.inputs import Inputs
+from lakeledger.plans.raw import CONFORMED_CASHFLOWS_SQL, CONFORMED_RESULTS_SQL
 from lakeledger.layers import append_enriched, merge_summary, publish_summary
 from lakeledger.schemas import RESULTS_TABLE
 from lakeledger.session import new_run_dir
@@ -92,3 +93,53 @@ def cohort_net_liability_end_to_end(spark: SparkSession, root: str) -> DataFrame
     silver = lake.read("silver", "results_enriched")
     merge_summary(lake, cohort_summary(silver))
     return spark.table(publish_summary(lake))
+
+
+# DuckDB statements stating what the routing and file-choice jobs return.
+ROUTED_LANDING_FILES_SQL = """
+SELECT path, table_name, length, modification_time
+FROM landing_files, (VALUES ('ACTUARIAL_RESULTS_RAW', '.*actuarial_results.*[.]parquet'),
+                            ('CASHFLOW_PROJECTIONS_RAW', '.*cashflow_projections.*[.]parquet'),
+                            ('RUN_METADATA_RAW', '.*run_metadata.*[.]csv')) r(table_name, pattern)
+WHERE regexp_full_match(path, pattern)
+"""
+
+_PENDING_SQL = f"""
+SELECT r.* FROM ({ROUTED_LANDING_FILES_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM load_history h
+                  WHERE h.table_name = r.table_name AND h.file = r.path AND h.status IN ('LOADED', 'PARTIALLY_LOADED'))
+"""
+
+NEXT_RESULT_FILES_SQL = f"""
+WITH c AS (
+  SELECT path, length, modification_time,
+         sum(length) OVER (ORDER BY modification_time, path ROWS UNBOUNDED PRECEDING) AS cumulative_bytes,
+         row_number() OVER (ORDER BY modification_time, path) AS rn
+  FROM ({_PENDING_SQL}) p WHERE table_name = 'ACTUARIAL_RESULTS_RAW'
+)
+SELECT path, length, modification_time, CAST(cumulative_bytes AS BIGINT) AS cumulative_bytes
+FROM c WHERE cumulative_bytes <= 500000000 OR rn = 1
+"""
+
+INGEST_BACKLOG_SQL = f"""
+WITH t(table_name) AS (VALUES ('ACTUARIAL_RESULTS_RAW'), ('CASHFLOW_PROJECTIONS_RAW'), ('RUN_METADATA_RAW')),
+p AS (SELECT table_name, count(*) AS n, sum(length) AS b FROM ({_PENDING_SQL}) x GROUP BY 1),
+l AS (SELECT table_name, max(last_load_time) AS last_load_time FROM load_history GROUP BY 1)
+SELECT t.table_name, coalesce(p.n, 0) AS pending_files, CAST(coalesce(p.b, 0) AS BIGINT) AS pending_bytes, l.last_load_time
+FROM t LEFT JOIN p ON t.table_name = p.table_name LEFT JOIN l ON t.table_name = l.table_name
+"""
+
+
+def _rows_of_pending(table: str, conformed_sql: str) -> str:
+    return f"""
+SELECT c.* FROM ({conformed_sql}) c
+WHERE c.source_file IN (SELECT path FROM ({_PENDING_SQL}) p WHERE table_name = '{table}')
+"""
+
+
+LOAD_RESULTS_BATCH_SQL = _rows_of_pending("ACTUARIAL_RESULTS_RAW", CONFORMED_RESULTS_SQL)
+LOAD_CASHFLOWS_BATCH_SQL = _rows_of_pending("CASHFLOW_PROJECTIONS_RAW", CONFORMED_CASHFLOWS_SQL)
+FORCE_RELOAD_RESULTS_SQL = f"""
+SELECT c.* FROM ({CONFORMED_RESULTS_SQL}) c
+WHERE c.source_file IN (SELECT path FROM ({ROUTED_LANDING_FILES_SQL}) r WHERE table_name = 'ACTUARIAL_RESULTS_RAW')
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeledger.operators.publish import detail_view, entitled_rows, restrict_rows, share_by_consumer
 from lakeledger.operators.summary import cohort_summary
 from lakeledger.plans.inputs import Inputs
+from lakeledger.plans.raw import CONFORMED_RESULTS_SQL
 from lakeledger.layers import append_enriched, merge_summary, publish_detail, publish_summary
 from lakeledger.schemas import FILE_COLUMNS, RESULT_COLUMNS, SUMMARY_COLUMNS
 from lakeledger.session import new_run_dir
@@ -61,3 +62,11 @@ def latest_results_preview(spark: SparkSession, root: str, n: int = 10) -> DataF
     """The n most recently arrived loaded result rows (file time, then file, then position)."""
     order = [F.col("file_modified_at").desc(), F.col("source_file").desc(), F.col("file_row_index").desc()]
     return Inputs(spark, root).results.orderBy(*order).limit(n).select(*RESULT_COLUMNS, *FILE_COLUMNS)
+
+
+# DuckDB statement stating what the preview returns.
+LATEST_RESULTS_PREVIEW_SQL = f"""
+SELECT * FROM ({CONFORMED_RESULTS_SQL}) r
+ORDER BY file_modified_at DESC, source_file DESC, file_row_index DESC
+LIMIT 10
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeledger.operators import cashflows as cf
 from lakeledger.operators import quality as q
 from lakeledger.plans.inputs import Inputs
+from lakeledger.plans.raw import CONFORMED_CASHFLOWS_SQL, CONFORMED_RESULTS_SQL
 
 
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +69,81 @@ def projected_cashflows(spark: SparkSession, root: str) -> DataFrame:
     """Monthly projection over 360 months for every (run, model point) of the loaded results."""
     points = Inputs(spark, root).results.select("run_id", "model_point_id").distinct()
     return cf.project_cashflows(points)
+
+
+# DuckDB statements stating what the cashflow and key checks return.
+_CONFORMED_CASHFLOWS = f"({CONFORMED_CASHFLOWS_SQL})"
+_CONFORMED_RESULTS = f"({CONFORMED_RESULTS_SQL})"
+
+DUPLICATE_RESULT_KEYS_SQL = f"""
+SELECT run_id, scenario_id, model_point_id, reporting_standard, count(*) AS copies,
+       count(DISTINCT source_file) AS files,
+       count(DISTINCT (cohort_id, valuation_date, present_value_future_cashflows, contractual_service_margin,
+                       loss_component, risk_adjustment, best_estimate_liability, insurance_revenue,
+                       insurance_service_expense)) > 1 AS conflicting
+FROM {_CONFORMED_RESULTS} r
+GROUP BY 1, 2, 3, 4
+HAVING count(*) > 1
+"""
+
+CASHFLOW_FORMULA_CHECK_SQL = f"""
+SELECT source_file, file_row_index, 'net' AS check_name, run_id, model_point_id, projection_month
+FROM {_CONFORMED_CASHFLOWS} c
+WHERE premium_inflow IS NOT NULL AND claim_outflow IS NOT NULL AND expense_outflow IS NOT NULL
+  AND investment_income IS NOT NULL AND net_cashflow IS NOT NULL
+  AND abs(net_cashflow - (premium_inflow - claim_outflow - expense_outflow + investment_income)) > 0.01
+UNION ALL
+SELECT source_file, file_row_index, 'discount', run_id, model_point_id, projection_month
+FROM {_CONFORMED_CASHFLOWS} c
+WHERE discount_factor IS NOT NULL
+  AND abs(CAST(discount_factor AS DOUBLE) - pow(1 / 1.04, projection_month / 12.0)) > 1e-8
+"""
+
+CASHFLOW_HORIZON_GAPS_SQL = f"""
+SELECT * FROM (
+  SELECT run_id, model_point_id, min(projection_month) AS min_month, max(projection_month) AS max_month,
+         count(*) AS month_rows, count(DISTINCT projection_month) AS distinct_months,
+         max(projection_month) - min(projection_month) + 1 - count(DISTINCT projection_month) AS missing_months,
+         count(*) - count(DISTINCT projection_month) AS repeated_rows
+  FROM {_CONFORMED_CASHFLOWS} c GROUP BY 1, 2
+) s
+WHERE missing_months > 0 OR repeated_rows > 0 OR min_month < 1 OR max_month > 360
+"""
+
+CASHFLOW_PRESENT_VALUE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT run_id, model_point_id, projection_month, premium_inflow, claim_outflow, expense_outflow,
+         investment_income, net_cashflow, discount_factor
+  FROM {_CONFORMED_CASHFLOWS} c WHERE net_cashflow IS NOT NULL AND discount_factor IS NOT NULL
+)
+SELECT run_id, model_point_id, count(*) AS months_used,
+       CAST(sum(net_cashflow) AS DECIMAL(28,2)) AS undiscounted_net,
+       CAST(round(sum(net_cashflow * discount_factor), 2) AS DECIMAL(28,2)) AS pv_net_cashflow
+FROM d GROUP BY 1, 2
+"""
+
+CASHFLOW_ORPHAN_SERIES_SQL = f"""
+WITH s AS (SELECT run_id, model_point_id, count(*) AS cashflow_rows FROM {_CONFORMED_CASHFLOWS} c GROUP BY 1, 2),
+r AS (SELECT DISTINCT run_id, model_point_id FROM {_CONFORMED_RESULTS} x)
+SELECT s.run_id, s.model_point_id, s.cashflow_rows,
+       EXISTS (SELECT 1 FROM r WHERE r.run_id = s.run_id) AS run_has_results
+FROM s WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.run_id = s.run_id AND r.model_point_id = s.model_point_id)
+"""
+
+PROJECTED_CASHFLOWS_SQL = f"""
+WITH p AS (SELECT DISTINCT run_id, model_point_id FROM {_CONFORMED_RESULTS} x),
+m AS (
+  SELECT p.run_id, p.model_point_id, CAST(g.m AS INTEGER) AS projection_month,
+         CAST(round(CAST(1000 AS DECIMAL(38,10)) * greatest(CAST(2160 - 5 * g.m AS DECIMAL(38,10)), 0) / 2160, 2) AS DECIMAL(18,2)) AS premium_inflow,
+         CAST(round(CAST(600 AS DECIMAL(38,10)) * (3600 + 3 * g.m) / 3600, 2) AS DECIMAL(18,2)) AS claim_outflow,
+         CAST(100 AS DECIMAL(18,2)) AS expense_outflow,
+         CAST(round(pow(1 / 1.04, g.m / 12.0), 8) AS DECIMAL(12,8)) AS discount_factor
+  FROM p, generate_series(1, 360) g(m)
+), i AS (
+  SELECT *, CAST(round(premium_inflow * CAST(0.03 AS DECIMAL(4,2)), 2) AS DECIMAL(18,2)) AS investment_income FROM m
+)
+SELECT run_id, model_point_id, projection_month, premium_inflow, claim_outflow, expense_outflow, investment_income,
+       CAST(premium_inflow - claim_outflow - expense_outflow + investment_income AS DECIMAL(18,2)) AS net_cashflow,
+       discount_factor
+FROM i
+"""

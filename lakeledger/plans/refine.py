@@ -9,6 +9,7 @@ from lakeledger.operators.compare import compare_runs
 from lakeledger.operators.results import approx_distinct_points, first_copies, onerous_by_cohort, ratio_quantiles
 from lakeledger.operators.summary import cohort_summary
 from lakeledger.plans.inputs import Inputs
+from lakeledger.plans.raw import CONFORMED_RESULTS_SQL
 from lakeledger.layers import (
     CURATED_COMPARISON,
     CURATED_SUMMARY,
@@ -76,3 +77,20 @@ def distinct_points_approx(spark: SparkSession, root: str) -> DataFrame:
 def ratio_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the CSM ratio per cohort and standard."""
     return ratio_quantiles(Inputs(spark, root).enriched)
+
+
+# DuckDB statements stating what the result-level jobs return.
+ONEROUS_CONTRACTS_SQL = f"""
+SELECT cohort_id, valuation_date, reporting_standard, count(*) AS result_rows,
+       count(*) FILTER (WHERE loss_component > 0) AS onerous_rows,
+       CAST(coalesce(sum(loss_component) FILTER (WHERE loss_component > 0), 0) AS DECIMAL(18,2)) AS total_loss_component
+FROM ({CONFORMED_RESULTS_SQL}) r GROUP BY 1, 2, 3
+"""
+
+DEDUPLICATED_RESULTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, scenario_id, model_point_id, reporting_standard
+                               ORDER BY file_modified_at, source_file, file_row_index) AS rn
+  FROM ({CONFORMED_RESULTS_SQL}) r
+) x WHERE rn = 1
+"""
