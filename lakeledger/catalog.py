@@ -8,3 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the input table ``name`` stored under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` redistributed round-robin when it has fewer partitions than the cluster has cores.
+
+    A table stored as one unsplittable row group scans in a single task; spreading it before
+    joins, writes and row-multiplying steps lets them use every core. A frame that already has
+    enough partitions (any table stored as many files) is returned unchanged, with no shuffle.
+    """
+    cores = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -18,6 +18,30 @@ def bad_number(col: Column, dtype: str = MONEY) -> Column:
     return col.isNotNull() & to_decimal(col, dtype).isNull()
 
 
+def integer_digits_limit(dtype: str) -> int:
+    """10 ** (precision - scale) for a ``decimal(p,s)`` type name."""
+    p, s = (int(x) for x in dtype[dtype.index("(") + 1 : -1].split(","))
+    return 10 ** (p - s)
+
+
+def bad_double(col: Column, dtype: str = MONEY) -> Column:
+    """``bad_number`` for a double column, mostly decided without a decimal conversion.
+
+    NaN, infinities and magnitudes at or above 10^(p-s) are bad; magnitudes more than one unit
+    of the last place below that bound always fit. Only values in that last unit, where half-up
+    rounding may carry over the bound, are converted to decide exactly.
+    """
+    limit = integer_digits_limit(dtype)
+    unit = 10.0 ** -int(dtype[dtype.index(",") + 1 : -1])
+    size = F.abs(col)
+    return (
+        F.when(col.isNull(), F.lit(False))
+        .when(F.isnan(col) | (size >= F.lit(float(limit))), F.lit(True))
+        .when(size < F.lit(limit - unit), F.lit(False))
+        .otherwise(to_decimal(col, dtype).isNull())
+    )
+
+
 def net_liability(bel: Column, ra: Column, csm: Column) -> Column:
     """BEL + RA + CSM with each NULL taken as 0; never NULL."""
     zero = F.lit(0).cast(MONEY)

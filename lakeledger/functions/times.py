@@ -33,7 +33,7 @@ def parse_utc_timestamp(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """``date`` from exactly YYYY-MM-DD text; NULL for anything else or an impossible date."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.schemas import DISCOUNT, MONEY, MONEY_TOTAL
@@ -10,6 +10,30 @@ from lakeledger.schemas import DISCOUNT, MONEY, MONEY_TOTAL
 SERIES = ("run_id", "model_point_id")
 
 
+def _half_up_div(num: Column, den: int) -> Column:
+    """Integer ``num / den`` rounded half up, for ``num >= 0`` and ``den > 0``."""
+    return F.floor((num * 2 + den) / F.lit(2 * den)).cast("bigint")
+
+
+def _cents_to_money(cents: Column) -> Column:
+    """An exact amount of cents as decimal(18,2).
+
+    decimal(15,0) x decimal(2,2) is decimal(18,2), which Spark keeps in a long, so the
+    conversion costs one multiplication (amounts up to 10^13).
+    """
+    return (cents.cast("decimal(15,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY)
+
+
+def _discount_factor(month: Column, rate: float) -> Column:
+    """(1 / (1 + rate)) ^ (month / 12) rounded half up to 8 places, as decimal(12,8).
+
+    Rounded in units of 10^-8 as a long (a discount factor is at most 1 for a positive rate),
+    then scaled: decimal(9,0) x decimal(8,8) is decimal(18,8), again long-backed.
+    """
+    units = F.floor(F.pow(F.lit(1.0) / F.lit(1.0 + rate), month / F.lit(12.0)) * F.lit(1e8) + F.lit(0.5))
+    return (units.cast("decimal(9,0)") * F.lit("0.00000001").cast("decimal(8,8)")).cast(DISCOUNT)
+
+
 def project_cashflows(
     points: DataFrame,
     months: int = 360,
@@ -21,32 +45,36 @@ def project_cashflows(
     """One row per point and month 1..``months`` with the projection formulas, without noise.
 
     premium = base x max(0, 1 - m / (1.2 M)); claim = base x (1 + 0.3 m / M); expense = base;
-    investment = 3% of premium; each is rounded half up to 2 places before the next uses it,
-    in exact decimal arithmetic. net = premium - claim - expense + investment. The discount
-    factor is (1 / (1 + rate)) ^ (m / 12) to 8 places.
+    investment = 3% of premium; each is rounded half up to 2 places before the next uses it.
+    The amounts are computed exactly in integer cents: 1 - m / (1.2 M) = (6M - 5m) / 6M and
+    1 + 0.3 m / M = (10M + 3m) / 10M. net = premium - claim - expense + investment. The
+    discount factor is (1 / (1 + rate)) ^ (m / 12) to 8 places.
     """
-    m = F.col("projection_month")
-    md = m.cast("decimal(10,0)")
-    horizon = F.lit(months).cast("decimal(10,0)")
-    # 1 - m / (1.2 M) = (6 M - 5 m) / (6 M), kept as an exact ratio of integers.
-    decay = F.greatest((horizon * 6 - md * 5) / (horizon * 6), F.lit(0).cast("decimal(10,0)"))
-    premium = F.round(F.lit(base_premium).cast("decimal(10,0)") * decay, 2).cast(MONEY)
-    # 1 + 0.3 m / M = (10 M + 3 m) / (10 M).
-    claim = F.round(F.lit(base_claim).cast("decimal(10,0)") * (horizon * 10 + md * 3) / (horizon * 10), 2).cast(MONEY)
-    expense = F.lit(base_expense).cast(MONEY)
-    out = points.select(*SERIES, F.explode(F.sequence(F.lit(1), F.lit(months))).alias("projection_month"))
-    out = out.select(
+    m = F.col("projection_month").cast("bigint")
+    premium = _half_up_div(F.lit(base_premium * 100) * F.greatest(F.lit(6 * months) - m * 5, F.lit(0)), 6 * months)
+    claim = _half_up_div(F.lit(base_claim * 100) * (F.lit(10 * months) + m * 3), 10 * months)
+    # Each point becomes ``months`` rows, so the points are spread over every core first; the
+    # point list is small next to its projection, so this shuffle is cheap.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    out = points.repartition(cores).select(*SERIES, F.explode(F.sequence(F.lit(1), F.lit(months))).alias("projection_month"))
+    cents = out.select(
+        *SERIES,
+        "projection_month",
+        premium.alias("p"),
+        claim.alias("c"),
+        F.lit(base_expense * 100).cast("bigint").alias("e"),
+    ).withColumn("i", _half_up_div(F.col("p") * 3, 100))
+    discount = _discount_factor(F.col("projection_month"), rate)
+    return cents.select(
         *SERIES,
-        m.cast("int").alias("projection_month"),
-        premium.alias("premium_inflow"),
-        claim.alias("claim_outflow"),
-        expense.alias("expense_outflow"),
+        F.col("projection_month").cast("int"),
+        _cents_to_money(F.col("p")).alias("premium_inflow"),
+        _cents_to_money(F.col("c")).alias("claim_outflow"),
+        _cents_to_money(F.col("e")).alias("expense_outflow"),
+        _cents_to_money(F.col("i")).alias("investment_income"),
+        _cents_to_money(F.col("p") - F.col("c") - F.col("e") + F.col("i")).alias("net_cashflow"),
+        discount.alias("discount_factor"),
     )
-    investment = F.round(F.col("premium_inflow") * F.lit("0.03").cast("decimal(4,2)"), 2).cast(MONEY)
-    out = out.withColumn("investment_income", investment)
-    net = (F.col("premium_inflow") - F.col("claim_outflow") - F.col("expense_outflow") + F.col("investment_income")).cast(MONEY)
-    discount = F.round(F.pow(F.lit(1.0) / F.lit(1.0 + rate), m / F.lit(12.0)), 8).cast(DISCOUNT)
-    return out.withColumn("net_cashflow", net).withColumn("discount_factor", discount)
 
 
 def present_values(cashflows: DataFrame) -> DataFrame:

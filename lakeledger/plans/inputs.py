@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.catalog import read_input
+from lakeledger.catalog import read_input, spread
 from lakeledger.operators.enrich import enrich
 from lakeledger.session import apply_job_conf
 from lakeledger.sources import conform, metadata
@@ -46,11 +46,11 @@ class Inputs:
 
     @cached_property
     def results(self) -> DataFrame:
-        return conform.conform_results(self.result_rows)
+        return spread(conform.conform_results(self.result_rows))
 
     @cached_property
     def cashflows(self) -> DataFrame:
-        return conform.conform_cashflows(self.cashflow_rows)
+        return spread(conform.conform_cashflows(self.cashflow_rows))
 
     @cached_property
     def metadata_checked(self) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.functions.money import bad_number, csm_ratio_exact, to_decimal
+from lakeledger.functions.money import bad_double, csm_ratio_exact, to_decimal
 from lakeledger.functions.times import parse_date
 from lakeledger.schemas import (
     CASHFLOW_AMOUNTS,
@@ -54,11 +54,19 @@ def check_results(raw: DataFrame) -> DataFrame:
         )
     )
     for c in RESULT_AMOUNTS:
-        checks.append(F.when(bad_number(F.col(c).cast("double")), _error(c, "bad_number")))
-    csm = to_decimal(F.col("contractual_service_margin").cast("double"))
-    pv = to_decimal(F.col("present_value_future_cashflows").cast("double"))
+        checks.append(F.when(bad_double(F.col(c).cast("double")), _error(c, "bad_number")))
+    csm_d = F.col("contractual_service_margin").cast("double")
+    pv_d = F.col("present_value_future_cashflows").cast("double")
+    csm = to_decimal(csm_d)
+    pv = to_decimal(pv_d)
     ratio = F.round(csm_ratio_exact(csm, pv), 4)
-    checks.append(F.when(F.abs(ratio) >= RATIO_LIMIT, _error("csm_ratio", "ratio_overflow")))
+    # Rounding moves each side by at most half a cent, so an overflow needs
+    # |csm| + 0.005 >= 9,999.99995 x (|pvfcf| - 0.005); rows failing this weaker test are never
+    # converted to decimals here.
+    possible = (F.abs(csm_d) + F.lit(0.005)) >= F.lit(RATIO_LIMIT - 1.0) * (F.abs(pv_d) - F.lit(0.005))
+    checks.append(
+        F.when(possible & (F.abs(ratio) >= RATIO_LIMIT), _error("csm_ratio", "ratio_overflow"))
+    )
 
     return raw.select(
         *[F.col(c).cast("string") for c in ("run_id", "scenario_id", "model_point_id", "cohort_id")],
@@ -88,8 +96,8 @@ def check_cashflows(raw: DataFrame) -> DataFrame:
         )
     )
     for c in CASHFLOW_AMOUNTS:
-        checks.append(F.when(bad_number(F.col(c).cast("double")), _error(c, "bad_number")))
-    checks.append(F.when(bad_number(F.col("discount_factor").cast("double"), DISCOUNT), _error("discount_factor", "bad_number")))
+        checks.append(F.when(bad_double(F.col(c).cast("double")), _error(c, "bad_number")))
+    checks.append(F.when(bad_double(F.col("discount_factor").cast("double"), DISCOUNT), _error("discount_factor", "bad_number")))
     return raw.select(
         F.col("run_id").cast("string"),
         F.col("model_point_id").cast("string"),
