@@ -277,3 +277,15 @@ def freshness(history: DataFrame, as_of: dt.datetime, targets: dict[str, int] =
         .otherwise("BEHIND")
         .alias("status"),
     )
+
+
+def daily_loads(history: DataFrame) -> DataFrame:
+    """Per raw table and day of load: files, bytes and rows parsed, loaded and rejected, failed files."""
+    return history.groupBy("table_name", floor_to("day", F.col("last_load_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("file_bytes").cast("bigint").alias("file_bytes"),
+        F.sum("rows_parsed").cast("bigint").alias("rows_parsed"),
+        F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
+        F.sum("rows_rejected").cast("bigint").alias("rows_rejected"),
+        F.count(F.when(F.col("status") == "LOAD_FAILED", 1)).alias("failed_files"),
+    )

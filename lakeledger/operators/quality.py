@@ -107,3 +107,12 @@ def compute_by_model_version(latest_metadata: DataFrame) -> DataFrame:
         F.sum("total_compute_seconds").cast("bigint").alias("total_compute_seconds"),
         F.sum("node_count").cast("bigint").alias("total_nodes"),
     )
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Quarantined checks per column and error code: failed checks, distinct rows and files."""
+    return rejects.groupBy("column_name", "error").agg(
+        F.count(F.lit(1)).alias("failed_checks"),
+        F.count_distinct("source_file", "file_row_index").alias("rows"),
+        F.count_distinct("source_file").alias("files"),
+    )

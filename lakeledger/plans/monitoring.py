@@ -73,6 +73,11 @@ def freshness_status(spark: SparkSession, root: str, as_of: dt.datetime = REPORT
     return mon.freshness(Inputs(spark, root).table("refresh_history"), as_of)
 
 
+def daily_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table and day: files, bytes and rows parsed, loaded and rejected by the loads."""
+    return mon.daily_loads(Inputs(spark, root).table("load_history"))
+
+
 # DuckDB statements stating what each report returns, for the report time used above.
 HOURLY_WAREHOUSE_CREDITS_SQL = """
 SELECT account_name, warehouse_name, date_trunc('hour', start_time) AS hour,
@@ -205,3 +210,11 @@ SELECT account_name, l.name, CAST(target_lag_sec AS BIGINT) AS target_lag_sec, l
             THEN 'ON_TIME' ELSE 'BEHIND' END AS status
 FROM last l JOIN targets t ON l.name = t.name
 """
+
+DAILY_LOAD_SUMMARY_SQL = """
+SELECT table_name, date_trunc('day', last_load_time) AS day, count(*) AS files,
+       CAST(sum(file_bytes) AS BIGINT) AS file_bytes, CAST(sum(rows_parsed) AS BIGINT) AS rows_parsed,
+       CAST(sum(rows_loaded) AS BIGINT) AS rows_loaded, CAST(sum(rows_rejected) AS BIGINT) AS rows_rejected,
+       count(*) FILTER (WHERE status = 'LOAD_FAILED') AS failed_files
+FROM load_history GROUP BY 1, 2
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeledger.operators import cashflows as cf
 from lakeledger.operators import quality as q
 from lakeledger.plans.inputs import Inputs
-from lakeledger.plans.raw import CONFORMED_CASHFLOWS_SQL, CONFORMED_RESULTS_SQL
+from lakeledger.sources import conform
+from lakeledger.plans.raw import CONFORMED_CASHFLOWS_SQL, CONFORMED_RESULTS_SQL, REJECTED_RESULTS_SQL
 
 
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -65,6 +66,11 @@ def cashflow_orphan_series(spark: SparkSession, root: str) -> DataFrame:
     return cf.orphan_series(inputs.cashflows, inputs.results)
 
 
+def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined result checks per column and error code."""
+    return q.rejects_by_reason(conform.reject_results(Inputs(spark, root).result_rows))
+
+
 def projected_cashflows(spark: SparkSession, root: str) -> DataFrame:
     """Monthly projection over 360 months for every (run, model point) of the loaded results."""
     points = Inputs(spark, root).results.select("run_id", "model_point_id").distinct()
@@ -147,3 +153,9 @@ SELECT run_id, model_point_id, projection_month, premium_inflow, claim_outflow,
        discount_factor
 FROM i
 """
+
+REJECTS_BY_REASON_SQL = f"""
+SELECT column_name, error, count(*) AS failed_checks, count(DISTINCT (source_file, file_row_index)) AS rows,
+       count(DISTINCT source_file) AS files
+FROM ({REJECTED_RESULTS_SQL}) r GROUP BY 1, 2
+"""
