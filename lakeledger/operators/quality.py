@@ -13,7 +13,8 @@ def run_completeness(results: DataFrame, latest_metadata: DataFrame) -> DataFram
     """Each run's delivered results against the row and scenario counts its metadata declares.
 
     ``complete`` is true when distinct (scenario, model point, standard) keys equal the declared
-    rows and distinct scenarios equal the declared scenarios; NULL when a declared count is NULL.
+    rows and distinct scenarios equal the declared scenarios, false when either differs, and NULL
+    when a declared count is NULL and the other one matches (three-valued AND).
     """
     actual = results.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("actual_rows"),
@@ -30,9 +31,7 @@ def run_completeness(results: DataFrame, latest_metadata: DataFrame) -> DataFram
     rows = F.coalesce("actual_rows", F.lit(0)).cast("bigint")
     keys = F.coalesce("actual_keys", F.lit(0)).cast("bigint")
     scen = F.coalesce("actual_scenarios", F.lit(0)).cast("bigint")
-    complete = F.when(
-        F.col("declared_rows").isNull() | F.col("declared_scenarios").isNull(), F.lit(None).cast("boolean")
-    ).otherwise((keys == F.col("declared_rows")) & (scen == F.col("declared_scenarios")))
+    complete = (keys == F.col("declared_rows")) & (scen == F.col("declared_scenarios"))
     return joined.select(
         "run_id", "status", "declared_rows", rows.alias("actual_rows"), keys.alias("actual_keys"),
         "declared_scenarios", scen.alias("actual_scenarios"), complete.alias("complete"),

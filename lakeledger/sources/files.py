@@ -107,13 +107,16 @@ def read_parquet_by_name(spark: SparkSession, paths: Sequence[str], target: Stru
     (with ``source_file``, ``file_modified_at`` and ``file_row_index``) and the files that could
     not be read, with their errors.
     """
-    footers = parquet_footers(spark, paths)
-    groups = footers.filter(F.col("error").isNull()).groupBy("footer").agg(F.collect_list("path").alias("paths")).collect()
+    footers = parquet_footers(spark, paths).persist()
+    # The driver holds the file list of any file scan, so the manifest is grouped there.
+    groups: dict[str, list[str]] = {}
+    for row in footers.filter(F.col("error").isNull()).select("footer", "path").collect():
+        groups.setdefault(row["footer"], []).append(row["path"])
     failed = footers.filter(F.col("error").isNotNull()).select("path", "error")
     parts = []
-    for group in groups:
-        names = {name.lower(): name for name, _ in json.loads(group["footer"])}
-        frame = spark.read.parquet(*group["paths"])
+    for footer, group_paths in groups.items():
+        names = {name.lower(): name for name, _ in json.loads(footer)}
+        frame = spark.read.parquet(*group_paths)
         cols = [
             (F.col(f"`{names[f.name.lower()]}`").cast(f.dataType) if f.name.lower() in names else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in target.fields
