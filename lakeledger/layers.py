@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.operators.publish import publish_view
-from lakeledger.schemas import DETAIL_VIEW_COLUMNS, ENRICHED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY
+from lakeledger.schemas import DETAIL_VIEW_COLUMNS, ENRICHED_COLUMNS, ENRICHED_DDL, SUMMARY_COLUMNS, SUMMARY_KEY
 from lakeledger.storage import Lakehouse, merge_by_key
 
 SILVER_ENRICHED = "results_enriched"
@@ -26,9 +26,27 @@ def stamp(when: dt.datetime | None = None) -> F.Column:
     return F.lit(when or now_utc()).cast("timestamp_ntz")
 
 
+SILVER_PARTITIONS = ("valuation_date",)
+
+
 def append_enriched(lake: Lakehouse, enriched: DataFrame, load_id: int, processed_at: dt.datetime | None = None) -> None:
-    """Append enriched rows to the silver table with a processed time."""
-    lake.append("silver", SILVER_ENRICHED, enriched.select(*ENRICHED_COLUMNS).withColumn("_processed_at", stamp(processed_at)), load_id)
+    """Append enriched rows to the silver table with a processed time.
+
+    Silver is partitioned by valuation date (then load id), so recomputing the cohort groups of
+    one batch reads only the valuation dates that batch touched.
+    """
+    rows = enriched.select(*ENRICHED_COLUMNS).withColumn("_processed_at", stamp(processed_at))
+    lake.append("silver", SILVER_ENRICHED, rows, load_id, partition_by=SILVER_PARTITIONS)
+
+
+def silver_schema(lake: Lakehouse):
+    """Declared layout of the silver table, partition columns included."""
+    return lake.spark.createDataFrame([], f"{ENRICHED_DDL}, _processed_at timestamp_ntz, load_id bigint").schema
+
+
+def read_enriched(lake: Lakehouse) -> DataFrame:
+    """All silver rows with their declared types (an empty frame before the first append)."""
+    return lake.read("silver", SILVER_ENRICHED, silver_schema(lake))
 
 
 def merge_summary(lake: Lakehouse, summary: DataFrame, updated_at: dt.datetime | None = None) -> str:

@@ -9,7 +9,7 @@ from lakeledger.operators.summary import cohort_summary
 from lakeledger.operators.enrich import enrich
 from lakeledger.plans.inputs import Inputs
 from lakeledger.plans.raw import CONFORMED_CASHFLOWS_SQL, CONFORMED_RESULTS_SQL
-from lakeledger.layers import append_enriched, merge_summary, publish_summary
+from lakeledger.layers import append_enriched, merge_summary, publish_summary, read_enriched
 from lakeledger.schemas import RESULTS_TABLE
 from lakeledger.session import new_run_dir
 from lakeledger.sources import landing
@@ -90,7 +90,7 @@ def cohort_net_liability_end_to_end(spark: SparkSession, root: str) -> DataFrame
     results = committed_rows(lake, RESULTS)
     metadata = committed_rows(lake, METADATA_BY_HEADER)
     append_enriched(lake, enrich(results, metadata, inputs.metadata_line_count), load_id=3)
-    silver = lake.read("silver", "results_enriched")
+    silver = read_enriched(lake)
     merge_summary(lake, cohort_summary(silver))
     return spark.table(publish_summary(lake))
 

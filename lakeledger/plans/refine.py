@@ -13,8 +13,8 @@ from lakeledger.plans.raw import CONFORMED_RESULTS_SQL
 from lakeledger.layers import (
     CURATED_COMPARISON,
     CURATED_SUMMARY,
-    SILVER_ENRICHED,
     append_enriched,
+    read_enriched,
     merge_summary,
     stamp,
 )
@@ -31,7 +31,7 @@ def enriched_results(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     lake = Lakehouse(spark, new_run_dir(spark, "enrich_results"))
     append_enriched(lake, inputs.enriched, load_id=1)
-    return lake.read("silver", SILVER_ENRICHED).select(*ENRICHED_COLUMNS)
+    return read_enriched(lake).select(*ENRICHED_COLUMNS)
 
 
 def summarized_cohorts(spark: SparkSession, root: str) -> DataFrame:

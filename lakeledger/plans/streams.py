@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.layers import SILVER_ENRICHED, CURATED_SUMMARY
+from lakeledger.layers import CURATED_SUMMARY, read_enriched
 from lakeledger.plans.inputs import Inputs
 from lakeledger.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, RAW_TABLES, SUMMARY_COLUMNS, SUMMARY_DDL
 from lakeledger.session import new_run_dir
@@ -119,7 +119,7 @@ def _enrich_stream(spark: SparkSession, root: str, job: str) -> Lakehouse:
 def enrich_results_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute enrichment of new results against the metadata present when they arrived."""
     lake = _enrich_stream(spark, root, "enrich_results_stream")
-    return lake.read("silver", SILVER_ENRICHED, spark.createDataFrame([], ENRICHED_DDL).schema).select(*ENRICHED_COLUMNS)
+    return read_enriched(lake).select(*ENRICHED_COLUMNS)
 
 
 def maintain_summary_stream(spark: SparkSession, root: str) -> DataFrame:

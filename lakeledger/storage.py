@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 VERSION_PREFIX = "version="
 
@@ -55,38 +55,50 @@ class Lakehouse:
 
     # Append-only tables -------------------------------------------------------------------
 
-    def append(self, layer: str, table: str, rows: DataFrame, load_id: int) -> None:
-        """Write ``rows`` as the ``load_id`` partition of the table, replacing an earlier attempt."""
+    def append(self, layer: str, table: str, rows: DataFrame, load_id: int, partition_by: Sequence[str] = ()) -> None:
+        """Write ``rows`` as the ``load_id`` partition of the table, replacing an earlier attempt.
+
+        ``partition_by`` adds leading partition columns (for example the valuation date), so
+        readers that filter on them read only the matching folders.
+        """
         (
             rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
+            .partitionBy(*partition_by, "load_id")
             .parquet(self.path(layer, table))
         )
 
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
-        """All rows of an append-only table; an empty frame of ``schema`` before the first load."""
+        """All rows of an append-only table; an empty frame of ``schema`` before the first load.
+
+        With ``schema``, partition columns take their declared types instead of inferred ones.
+        """
         path = self.path(layer, table)
-        if not path_exists(self.spark, path) or not any(
-            name.startswith("load_id=") for name in list_children(self.spark, path)
-        ):
+        if not path_exists(self.spark, path) or not any("=" in name for name in list_children(self.spark, path)):
             if schema is None:
                 raise FileNotFoundError(path)
             return self.spark.createDataFrame([], schema)
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(path)
         return self.spark.read.parquet(path)
 
     def read_load(self, layer: str, table: str, load_id: int, schema: StructType | None = None) -> DataFrame:
-        """Rows written by one load; partition pruning reads only its folder.
+        """Rows written by one load; partition pruning reads only its folders.
 
-        A load that wrote no rows leaves no folder and reads as an empty frame of ``schema``.
+        A load that wrote no rows reads as an empty frame of ``schema``.
         """
         path = self.path(layer, table)
-        if not path_exists(self.spark, f"{path}/load_id={load_id}"):
+        if not path_exists(self.spark, path) or not any("=" in name for name in list_children(self.spark, path)):
             if schema is None:
                 raise FileNotFoundError(f"{path}/load_id={load_id}")
             return self.spark.createDataFrame([], schema).withColumn("load_id", F.lit(load_id).cast("bigint"))
-        return self.spark.read.parquet(path).filter(F.col("load_id") == load_id)
+        reader = self.spark.read
+        if schema is not None:
+            if "load_id" not in schema.names:
+                schema = StructType([*schema.fields, StructField("load_id", LongType())])
+            reader = reader.schema(schema)
+        return reader.parquet(path).filter(F.col("load_id") == load_id)
 
     # Versioned keyed tables ---------------------------------------------------------------
 

@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 from lakeledger.functions.joins import broadcast_if_small
 from lakeledger.operators.enrich import enrich_as_arrived
 from lakeledger.operators.summary import cohort_summary
-from lakeledger.layers import SILVER_ENRICHED, append_enriched, merge_summary
+from lakeledger.layers import SILVER_ENRICHED, append_enriched, merge_summary, read_enriched, silver_schema
 from lakeledger.schemas import SUMMARY_KEY
 from lakeledger.storage import Lakehouse
 
 
 def maintain_summary(lake: Lakehouse, batch: DataFrame) -> None:
-    """Recompute the cohort groups present in ``batch`` from all silver rows and merge them."""
+    """Recompute the cohort groups present in ``batch`` from all silver rows and merge them.
+
+    The batch's valuation dates (a handful of reporting dates) become a partition filter, so
+    only those folders of silver are read; the touched groups are then picked by a semi join.
+    """
     touched = batch.select(*SUMMARY_KEY).distinct()
-    silver = lake.read("silver", SILVER_ENRICHED)
+    dates = [r[0] for r in batch.select("valuation_date").distinct().collect()]
+    silver = read_enriched(lake).filter(F.col("valuation_date").isin(dates))
     rows = silver.join(broadcast_if_small(touched), list(SUMMARY_KEY), "left_semi")
     merge_summary(lake, cohort_summary(rows))
 
@@ -49,7 +54,7 @@ def enrichment_writer(
             return
         append_enriched(lake, enrich_as_arrived(results, metadata_now()), load_id=batch_id)
         if with_summary:
-            maintain_summary(lake, lake.read_load("silver", SILVER_ENRICHED, batch_id))
+            maintain_summary(lake, lake.read_load("silver", SILVER_ENRICHED, batch_id, silver_schema(lake)))
 
     return (
         new_results.writeStream.queryName("enrich_results")

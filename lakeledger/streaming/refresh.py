@@ -1,11 +1,17 @@
 """Incremental refresh of the two derived tables: enriched results and their cohort summary.
 
-The enriched table is partitioned by run. A refresh recomputes exactly the runs touched by new
-results or new metadata from all current rows of those runs, and replaces only their
-partitions, so metadata that lands after its results repairs the run's rows. The summary
-refresh then recomputes every cohort group those runs had or now have from the refreshed
-table, drops groups left without rows, and writes the result as a new version. Each refresh
-logs one row to the refresh history.
+The enriched table is partitioned by run. A refresh rebuilds exactly the runs touched by new
+results or new metadata: their result rows are the distinct rows already in their partitions
+plus the batch's new rows, enriched again against all current metadata of those runs, so
+metadata that lands after its results repairs the run's rows. Only the touched runs'
+folders are read and replaced.
+
+Next to it, a partials table holds, per run and cohort group, the exact row count, decimal
+sums and ratio sum and count of that run's enriched rows; it is replaced run by run together
+with the enriched table. The summary refresh recomputes every group a touched run had or now
+has from all runs' partials (sums of exact partial sums, and the mean ratio as total sum over
+total count, rounded once), drops groups left without rows, and writes a new version. Each
+refresh logs one row to the refresh history.
 """
 
 from __future__ import annotations
@@ -15,16 +21,26 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeledger.functions.joins import broadcast_if_small
+from lakeledger.functions.money import mean_half_up
 from lakeledger.layers import now_utc
 from lakeledger.operators.enrich import enrich
-from lakeledger.operators.summary import cohort_summary
-from lakeledger.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, SUMMARY_COLUMNS, SUMMARY_DDL, SUMMARY_KEY
+from lakeledger.schemas import (
+    ENRICHED_COLUMNS,
+    ENRICHED_DDL,
+    MONEY,
+    RESULT_COLUMNS,
+    SUMMARY_COLUMNS,
+    SUMMARY_DDL,
+    SUMMARY_KEY,
+)
 from lakeledger.sources.loader import METADATA_BY_HEADER, RESULTS, committed_rows, load_new_files
 from lakeledger.storage import Lakehouse, path_exists
 
 ENRICHED_DT = "results_enriched_dt"
+PARTIALS_DT = "cohort_partials_dt"
 SUMMARY_DT = "cohort_summary_dt"
 REFRESH_HISTORY = "refresh_history"
 RUN_PARTITION = "_run"
@@ -32,76 +48,121 @@ REFRESH_LOAD_BASE = 5 * 10**12
 REFRESH_HISTORY_SCHEMA = (
     "name string, state string, refresh_start_time timestamp_ntz, refresh_end_time timestamp_ntz, rows_written bigint"
 )
+_SUMS = {
+    "total_bel": "best_estimate_liability",
+    "total_ra": "risk_adjustment",
+    "total_csm": "contractual_service_margin",
+    "total_net_liability": "net_liability",
+    "total_revenue": "insurance_revenue",
+    "total_expense": "insurance_service_expense",
+}
+
+
+def run_partials(enriched: DataFrame) -> DataFrame:
+    """Per run and cohort group: row count, exact sums and the CSM ratio's sum and count."""
+    return enriched.groupBy("run_id", *SUMMARY_KEY).agg(
+        F.count(F.lit(1)).alias("model_point_count"),
+        *[F.sum(src).alias(dst) for dst, src in _SUMS.items()],
+        F.sum("csm_ratio").alias("ratio_sum"),
+        F.count("csm_ratio").alias("ratio_count"),
+    )
+
+
+def summary_from_partials(partials: DataFrame) -> DataFrame:
+    """Cohort summary rows from per-run partials; equal to summarizing the enriched rows."""
+    return partials.groupBy(*SUMMARY_KEY).agg(
+        F.sum("model_point_count").cast("bigint").alias("model_point_count"),
+        *[F.sum(c).cast(MONEY).alias(c) for c in _SUMS],
+        mean_half_up(F.sum("ratio_sum"), F.sum("ratio_count")).alias("avg_csm_ratio"),
+    ).select(*SUMMARY_COLUMNS)
 
 
 class DerivedTables:
-    """The refreshed enriched table and cohort summary of one lakehouse."""
+    """The refreshed enriched table, its per-run partials and the cohort summary of one lakehouse."""
 
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.spark = lake.spark
 
-    @property
-    def enriched_path(self) -> str:
-        return self.lake.path("silver", ENRICHED_DT)
+    def _path(self, table: str) -> str:
+        return self.lake.path("silver", table)
+
+    def _by_run(self, table: str, schema) -> DataFrame:
+        path = self._path(table)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema).withColumn(RUN_PARTITION, F.lit(None).cast("string"))
+        with_run = StructType([*schema.fields, StructField(RUN_PARTITION, StringType())])
+        return self.spark.read.schema(with_run).parquet(path)
 
     def enriched(self) -> DataFrame:
         """Current rows of the refreshed enriched table."""
-        if not path_exists(self.spark, self.enriched_path):
-            return self.spark.createDataFrame([], self._enriched_schema())
-        return self.spark.read.parquet(self.enriched_path).drop(RUN_PARTITION).select(*ENRICHED_COLUMNS)
+        return self._by_run(ENRICHED_DT, self._schema(ENRICHED_DDL)).select(*ENRICHED_COLUMNS)
+
+    def partials(self) -> DataFrame:
+        return self._by_run(PARTIALS_DT, run_partials(self.spark.createDataFrame([], self._schema(ENRICHED_DDL))).schema)
 
     def summary(self) -> DataFrame:
         """Current rows of the refreshed cohort summary."""
-        return self.lake.current("curated", SUMMARY_DT, self._summary_schema()).select(*SUMMARY_COLUMNS)
+        return self.lake.current("curated", SUMMARY_DT, self._schema(SUMMARY_DDL)).select(*SUMMARY_COLUMNS)
 
     def refresh_history(self) -> DataFrame:
         return self.lake.read("analytics", REFRESH_HISTORY, self.spark.createDataFrame([], REFRESH_HISTORY_SCHEMA).schema)
 
-    def refresh_enriched(self, results: DataFrame, metadata: DataFrame, touched_runs: DataFrame, refresh_id: int) -> str:
-        """Recompute the touched runs from all ``results`` and ``metadata``; returns the touched-groups folder.
+    def refresh_enriched(self, new_results: DataFrame, metadata: DataFrame, touched_runs: list[str], refresh_id: int) -> str:
+        """Rebuild the touched runs; returns the folder holding the groups they touched."""
+        start = now_utc()
+        work = f"{self.lake.root}/_work/refresh_{refresh_id}_{uuid.uuid4().hex}"
+        mine = F.col(RUN_PARTITION).isin(touched_runs)
+        old = self._by_run(ENRICHED_DT, self._schema(ENRICHED_DDL)).filter(mine)
+        self.partials().filter(mine).select(*SUMMARY_KEY).distinct().write.parquet(f"{work}/groups_before")
+        row_cols = [*RESULT_COLUMNS, "source_file", "file_row_index"]
+        prior = old.select(*row_cols)
+        results = prior.unionByName(new_results.select(*row_cols)).dropDuplicates(["source_file", "file_row_index"])
+        runs = self.spark.createDataFrame([(r,) for r in touched_runs], "run_id string")
+        fresh = enrich(results, metadata.join(broadcast_if_small(runs, len(touched_runs)), "run_id", "left_semi"))
+        # Stage first: the new rows are computed from the very folders they replace.
+        fresh.withColumn(RUN_PARTITION, F.col("run_id")).write.partitionBy(RUN_PARTITION).parquet(f"{work}/enriched")
+        staged = self.spark.read.parquet(f"{work}/enriched")
+        self._replace_runs(ENRICHED_DT, staged)
+        partials = run_partials(staged.drop(RUN_PARTITION)).withColumn(RUN_PARTITION, F.col("run_id"))
+        self._replace_runs(PARTIALS_DT, partials)
+        partials.select(*SUMMARY_KEY).distinct().write.parquet(f"{work}/groups_after")
+        self._log(2 * refresh_id, "RESULTS_ENRICHED_DT", start, staged.count())
+        return work
+
+    def refresh_summary(self, work: str, refresh_id: int) -> None:
+        """Recompute the touched groups from all runs' partials and write the next summary version."""
+        start = now_utc()
+        touched = self.spark.read.parquet(f"{work}/groups_before").unionByName(
+            self.spark.read.parquet(f"{work}/groups_after")
+        ).distinct()
+        keys = list(SUMMARY_KEY)
+        recomputed = summary_from_partials(self.partials().join(broadcast_if_small(touched), keys, "left_semi"))
+        kept = self.summary().join(touched, keys, "left_anti")
+        out = self.lake.write_version("curated", SUMMARY_DT, kept.unionByName(recomputed))
+        self._log(2 * refresh_id + 1, "COHORT_SUMMARY_DT", start, self.spark.read.parquet(out).count())
+
+    def _replace_runs(self, table: str, rows: DataFrame) -> None:
+        """Overwrite the run folders present in ``rows``; other runs' folders stay as they are.
 
-        The groups the touched runs had before the refresh are saved first, since their
-        partitions are about to be replaced.
+        Rows are range-partitioned on the run first, so each run is written by a few tasks
+        (a large run by several) instead of every task writing a file into every run folder.
         """
-        start = now_utc()
-        runs = broadcast_if_small(touched_runs.select("run_id").distinct())
-        keys_path = f"{self.lake.root}/_work/touched_groups_{refresh_id}_{uuid.uuid4().hex}"
-        self.enriched().join(runs, "run_id", "left_semi").select(*SUMMARY_KEY).distinct().write.parquet(f"{keys_path}/before")
-        fresh = enrich(results.join(runs, "run_id", "left_semi"), metadata.join(runs, "run_id", "left_semi"))
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            fresh.withColumn(RUN_PARTITION, F.col("run_id"))
+            rows.repartitionByRange(n, RUN_PARTITION, *[c for c in ("source_file", "file_row_index") if c in rows.columns])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RUN_PARTITION)
-            .parquet(self.enriched_path)
+            .parquet(self._path(table))
         )
-        after = self.enriched().join(runs, "run_id", "left_semi")
-        after.select(*SUMMARY_KEY).distinct().write.parquet(f"{keys_path}/after")
-        self._log(2 * refresh_id, "RESULTS_ENRICHED_DT", start, after.count())
-        return keys_path
-
-    def refresh_summary(self, keys_path: str, refresh_id: int) -> None:
-        """Recompute the touched groups from the enriched table and write the next summary version."""
-        start = now_utc()
-        touched = self.spark.read.parquet(f"{keys_path}/before").unionByName(
-            self.spark.read.parquet(f"{keys_path}/after")
-        ).distinct()
-        touched = broadcast_if_small(touched)
-        recomputed = cohort_summary(self.enriched().join(touched, list(SUMMARY_KEY), "left_semi"))
-        kept = self.summary().join(touched, list(SUMMARY_KEY), "left_anti")
-        out = self.lake.write_version("curated", SUMMARY_DT, kept.unionByName(recomputed))
-        self._log(2 * refresh_id + 1, "COHORT_SUMMARY_DT", start, self.spark.read.parquet(out).count())
 
     def _log(self, log_id: int, name: str, start: dt.datetime, rows: int) -> None:
         row = [(name, "SUCCEEDED", start, now_utc(), rows)]
         self.lake.append("analytics", REFRESH_HISTORY, self.spark.createDataFrame(row, REFRESH_HISTORY_SCHEMA), log_id)
 
-    def _enriched_schema(self):
-        return self.spark.createDataFrame([], ENRICHED_DDL).schema
-
-    def _summary_schema(self):
-        return self.spark.createDataFrame([], SUMMARY_DDL).schema
+    def _schema(self, ddl: str):
+        return self.spark.createDataFrame([], ddl).schema
 
 
 def refresh_writer(listing: DataFrame, lake: Lakehouse, result_rows: DataFrame, metadata_lines: DataFrame, checkpoint: str):
@@ -109,7 +170,7 @@ def refresh_writer(listing: DataFrame, lake: Lakehouse, result_rows: DataFrame,
 
     New result files go to the raw results table, new metadata files to the raw metadata table
     (bound by header), each under a load id derived from the batch id. The runs present in
-    either load are then refreshed from all committed raw rows.
+    either load (a run-level list, small) are then refreshed.
     """
     tables = DerivedTables(lake)
 
@@ -118,11 +179,11 @@ def refresh_writer(listing: DataFrame, lake: Lakehouse, result_rows: DataFrame,
         new_results = load_new_files(lake, RESULTS, files, result_rows, base)
         new_meta = load_new_files(lake, METADATA_BY_HEADER, files, metadata_lines, base + 1)
         runs = new_results.select("run_id").unionByName(new_meta.select("run_id")).filter(F.col("run_id").isNotNull()).distinct()
-        if runs.isEmpty():
+        touched = sorted(r.run_id for r in runs.collect())
+        if not touched:
             return
-        results = committed_rows(lake, RESULTS, result_rows)
         metadata = committed_rows(lake, METADATA_BY_HEADER, metadata_lines)
-        keys = tables.refresh_enriched(results, metadata, runs, batch_id)
-        tables.refresh_summary(keys, batch_id)
+        work = tables.refresh_enriched(new_results, metadata, touched, batch_id)
+        tables.refresh_summary(work, batch_id)
 
     return listing.writeStream.queryName("refresh_derived").foreachBatch(run_batch).option("checkpointLocation", checkpoint)
