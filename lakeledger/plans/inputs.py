@@ -27,11 +27,11 @@ class Inputs:
 
     @cached_property
     def result_rows(self) -> DataFrame:
-        return self.table("valuation_results")
+        return spread(self.table("valuation_results"), keep=True)
 
     @cached_property
     def cashflow_rows(self) -> DataFrame:
-        return self.table("cashflow_projections")
+        return spread(self.table("cashflow_projections"), keep=True)
 
     @cached_property
     def metadata_lines(self) -> DataFrame:
@@ -42,15 +42,23 @@ class Inputs:
         """Upper bound on parsed metadata rows (and on metadata files), used to size joins."""
         return self.metadata_lines.count()
 
+    def file_rows(self, table: str) -> DataFrame:
+        """The raw file rows of ``table`` (results, cashflows or metadata lines)."""
+        return {
+            "valuation_results": lambda: self.result_rows,
+            "cashflow_projections": lambda: self.cashflow_rows,
+            "run_metadata_lines": lambda: self.metadata_lines,
+        }[table]()
+
     # Validated raw tables --------------------------------------------------------------------
 
     @cached_property
     def results(self) -> DataFrame:
-        return spread(conform.conform_results(self.result_rows))
+        return conform.conform_results(self.result_rows)
 
     @cached_property
     def cashflows(self) -> DataFrame:
-        return spread(conform.conform_cashflows(self.cashflow_rows))
+        return conform.conform_cashflows(self.cashflow_rows)
 
     @cached_property
     def metadata_checked(self) -> DataFrame:

@@ -50,7 +50,7 @@ def _bulk_load(spark: SparkSession, root: str, spec, content_table: str, job: st
     lake = Lakehouse(spark, new_run_dir(spark, job))
     history = inputs.table("load_history")
     return load_new_files(
-        lake, spec, inputs.table("landing_files"), inputs.table(content_table), next_load_id(history),
+        lake, spec, inputs.table("landing_files"), inputs.file_rows(content_table), next_load_id(history),
         prior_history=history, force=force,
     )
 

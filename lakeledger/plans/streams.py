@@ -36,7 +36,7 @@ def _ingest(spark: SparkSession, root: str, table: str, job: str) -> DataFrame:
     inputs = Inputs(spark, root)
     lake = Lakehouse(spark, new_run_dir(spark, job))
     spec, content_table = SPECS[table]
-    content = inputs.table(content_table)
+    content = inputs.file_rows(content_table)
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
         run_available(ingest_writer(stream_table(spark, root, "landing_files"), lake, spec, content, inputs.table("load_history")))
     return committed_rows(lake, spec, content).select(*spec.columns)
@@ -68,7 +68,7 @@ def backfill_landing_once(spark: SparkSession, root: str) -> DataFrame:
     for table in RAW_TABLES:
         spec, content_table = SPECS[table]
         run_available(
-            ingest_writer(stream_table(spark, root, "landing_files"), lake, spec, inputs.table(content_table), inputs.table("load_history"))
+            ingest_writer(stream_table(spark, root, "landing_files"), lake, spec, inputs.file_rows(content_table), inputs.table("load_history"))
         )
     parts = [
         stream_loads(lake, table).agg(
