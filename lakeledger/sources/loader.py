@@ -226,3 +226,18 @@ def load_new_files(
     else:
         files = pending_files(routed, history, spec.name, force=force)
     return load_files(lake, spec, files, content, load_id, loaded_at)
+
+
+def load_errors(lake: Lakehouse, spec: RawTable, load_id: int | None = None) -> DataFrame:
+    """The rejects of one load of ``spec``'s table; without ``load_id``, of its latest load.
+
+    Source files are never removed by a load, so the rejects can always be traced back.
+    """
+    if load_id is None:
+        load_id = load_history(lake).filter(F.col("table_name") == spec.name).agg(F.max("load_id")).first()[0]
+    schema = lake.spark.createDataFrame(
+        [], "table_name string, source_file string, position bigint, column_name string, error string"
+    ).schema
+    if load_id is None:
+        return lake.spark.createDataFrame([], schema)
+    return lake.read_load("raw", spec.rejects, load_id, schema).drop("load_id")

@@ -104,3 +104,18 @@ def test_refresh_across_batches_equals_batch(spark, data_root, folder):
     assert _same(tables.enriched(), want)
     assert _same(tables.summary(), cohort_summary(want))
     assert tables.refresh_history().filter(F.col("name") == "COHORT_SUMMARY_DT").count() >= 2
+
+
+def test_errors_of_the_latest_load(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    apply_job_conf(spark)
+    from lakeledger.sources.loader import load_errors, load_new_files
+
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="errors-") + "/lake")
+    listing = read_input(spark, root, "landing_files")
+    lines = read_input(spark, root, "run_metadata_lines")
+    assert load_errors(lake, METADATA_BY_HEADER).isEmpty()
+    load_new_files(lake, METADATA_BY_HEADER, listing, lines, 1)
+    errors = load_errors(lake, METADATA_BY_HEADER).select("source_file", "position", "column_name", "error")
+    want = metadata.problems(metadata.check_by_header(lines))
+    assert errors.exceptAll(want).isEmpty() and want.exceptAll(errors).isEmpty()
