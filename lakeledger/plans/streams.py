@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.layers import CURATED_SUMMARY, read_enriched
 from lakeledger.plans.inputs import Inputs
+from lakeledger.plans.raw import CONFORMED_RESULTS_SQL
 from lakeledger.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, RAW_TABLES, SUMMARY_COLUMNS, SUMMARY_DDL
 from lakeledger.session import new_run_dir
 from lakeledger.sources import conform, metadata
@@ -146,3 +147,9 @@ def refresh_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     """The cohort summary kept equal to the aggregation of the refreshed enriched table."""
     return _refresh(spark, root, "refresh_cohort_summary").summary()
 
+
+
+# DuckDB statement stating what the change feed returns for its default offset.
+NEW_RESULTS_FEED_SQL = f"""
+SELECT * FROM ({CONFORMED_RESULTS_SQL}) r WHERE file_modified_at > TIMESTAMP '2026-01-01 00:00:00'
+"""

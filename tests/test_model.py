@@ -204,3 +204,82 @@ def test_enrichment_as_arrived(spark, data_root, folder):
     assert _spark_bag(df) == _bag(want, df.columns)
     summary = streams.maintain_summary_stream(spark, root)
     assert _spark_bag(summary) == _bag(model.summary(want), summary.columns)
+
+
+from lakeledger.plans import layout, loading, refine as refine_jobs
+
+
+def _pending(root, table, pattern):
+    con = duckdb.connect()
+    return {r[0] for r in con.execute(
+        f"SELECT path FROM read_parquet('{root}/landing_files.parquet') l WHERE regexp_full_match(path, '{pattern}') "
+        f"AND NOT EXISTS (SELECT 1 FROM read_parquet('{root}/load_history.parquet') h WHERE h.table_name = '{table}' "
+        "AND h.file = l.path AND h.status IN ('LOADED', 'PARTIALLY_LOADED'))").fetchall()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_metadata_loads_and_checks(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    lines = _lines(root)
+    pending = _pending(root, "RUN_METADATA_RAW", ".*run_metadata.*[.]csv")
+    positional, _ = model.parse([r for r in lines if r["source_file"] in pending], "position")
+    df = loading.load_run_metadata_batch(spark, root)
+    assert _spark_bag(df) == _bag(positional, df.columns)
+
+    newest = max((r["file_modified_at"], r["source_file"]) for r in lines)[1]
+    _, problems = model.parse([r for r in lines if r["source_file"] == newest], "header")
+    assert Counter(tuple(r) for r in raw.last_metadata_load_errors(spark, root).collect()) == Counter(problems)
+
+    accepted, _ = model.parse(lines, "header")
+    counts = {r.table_name: r.row_count for r in raw.raw_row_counts(spark, root).collect()}
+    assert counts["RUN_METADATA_RAW"] == len(accepted)
+    assert counts["ACTUARIAL_RESULTS_RAW"] == len(_results(root))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_export_counts(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    results, meta = _inputs(root)
+    want = Counter()
+    for r in results:
+        want[("actuarial_results", r["run_id"])] += 1
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW cashflow_projections AS SELECT * FROM read_parquet('{root}/cashflow_projections.parquet')")
+    from lakeledger.plans.raw import CONFORMED_CASHFLOWS_SQL
+    for (run, n) in con.execute(f"SELECT run_id, count(*) FROM ({CONFORMED_CASHFLOWS_SQL}) c GROUP BY 1").fetchall():
+        want[("cashflow_projections", run)] = n
+    for run in _latest(meta):
+        want[("run_metadata", run)] = 1
+    got = Counter({(r.dataset, r.run_id): r.rows_written for r in layout.export_runs_by_dataset(spark, root).collect()})
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approximations_within_bounds(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    results, meta = _inputs(root)
+    groups = defaultdict(set)
+    rows = Counter()
+    for r in results:
+        k = (r["cohort_id"], r["valuation_date"], r["reporting_standard"])
+        groups[k].add(r["model_point_id"])
+        rows[k] += 1
+    for r in refine_jobs.distinct_points_approx(spark, root).collect():
+        k = (r.cohort_id, r.valuation_date, r.reporting_standard)
+        exact = len(groups[k])
+        assert r.result_rows == rows[k]
+        assert abs(r.approx_model_points - exact) <= (2 if exact < 40 else 0.05 * exact)
+    ratios = defaultdict(list)
+    for e in model.enrich(results, meta):
+        if e["csm_ratio"] is not None:
+            ratios[(e["cohort_id"], e["reporting_standard"])].append(e["csm_ratio"])
+    import math
+    for r in refine_jobs.ratio_quantiles_approx(spark, root).collect():
+        values = sorted(ratios[(r.cohort_id, r.reporting_standard)])
+        n = len(values)
+        assert r.n_ratios == n
+        slack = max(1, math.floor(0.01 * n))
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and any(abs(k - target) <= slack for k in ranks), (q, v, target)
