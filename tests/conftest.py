@@ -15,7 +15,7 @@ def spark():
     session = build_session(
         "local[*]",
         "lakeledger-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8", "spark.driver.memory": "6g"},
     )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeledger-tests-"))
