@@ -36,11 +36,28 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
-def whole_seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end`` after truncating both to the second."""
-    return F.timestamp_diff("SECOND", F.date_trunc("second", start), F.date_trunc("second", end))
+def _ntz(ts: Column, hour: Column | None, minute: Column | None, second: Column | None) -> Column:
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts),
+        hour if hour is not None else zero, minute if minute is not None else zero, second if second is not None else zero,
+    )
 
 
 def floor_to(unit: str, ts: Column) -> Column:
-    """``ts`` truncated to ``unit``, keeping the ``timestamp_ntz`` type."""
-    return F.date_trunc(unit, ts).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` truncated to ``second``, ``hour`` or ``day``.
+
+    Built from the wall-clock fields, so the result does not depend on the session time zone.
+    """
+    if unit == "second":
+        return _ntz(ts, F.hour(ts), F.minute(ts), F.second(ts))
+    if unit == "hour":
+        return _ntz(ts, F.hour(ts), None, None)
+    if unit == "day":
+        return _ntz(ts, None, None, None)
+    raise ValueError(f"unsupported unit {unit}")
+
+
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` after truncating both to the second."""
+    return F.timestamp_diff("SECOND", floor_to("second", start), floor_to("second", end))

@@ -15,8 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.csv.parser.columnPruning.enabled": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -32,13 +30,13 @@ def build_session(master: str | None = None, app_name: str = "lakeledger", **con
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options the jobs depend on, on an existing session."""
-    for key in (
-        "spark.sql.session.timeZone",
-        "spark.sql.ansi.enabled",
-        "spark.sql.csv.parser.columnPruning.enabled",
-        "spark.sql.sources.partitionOverwriteMode",
-    ):
+    """Set the runtime SQL options the jobs depend on, on an existing session.
+
+    All times are UTC wall-clock values, and ANSI arithmetic makes a decimal overflow an error
+    rather than a NULL. Write options (such as dynamic partition overwrite) are set on each
+    write instead, so the session's other writes keep their behaviour.
+    """
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
