@@ -38,3 +38,26 @@ def running_total(
         .withColumn(out, F.col("_local") + F.col("_offset"))
         .drop("_range", "_local", "_offset")
     )
+
+
+def next_value(df: DataFrame, col: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Pair each distinct value of ``col`` with the next greater one in ``out`` (NULL for the last).
+
+    Values are range-partitioned; within a partition the next value is a local ``lead``, and the
+    last value of a partition takes the first value of the next non-empty partition, found from
+    one small row per partition.
+    """
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    values = df.select(col).distinct()
+    ranged = values.repartitionByRange(n, col).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_next", F.lead(col).over(Window.partitionBy("_range").orderBy(col)))
+    heads = ranged.groupBy("_range").agg(F.min(col).alias("_head"))
+    following = heads.select(
+        "_range",
+        F.first("_head", ignorenulls=True).over(
+            Window.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+        ).alias("_next_head"),
+    )
+    return local.join(F.broadcast(following), "_range", "left").select(
+        col, F.coalesce("_next", "_next_head").alias(out)
+    )

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions.joins import broadcast_if_small
+from lakeledger.functions.running import next_value
 from lakeledger.schemas import MONEY
 
 
 def consecutive_pairs(enriched: DataFrame) -> DataFrame:
-    """Each distinct run id (sorted as text) paired with the next one: (run_id_a, run_id_b).
-
-    Run ids are few (one per valuation run), so ordering them in one window is cheap.
-    """
-    runs = enriched.select("run_id").distinct()
-    nxt = F.lead("run_id").over(Window.orderBy("run_id"))
-    return runs.select(F.col("run_id").alias("run_id_a"), nxt.alias("run_id_b")).filter(F.col("run_id_b").isNotNull())
+    """Each distinct run id (sorted as text) paired with the next one: (run_id_a, run_id_b)."""
+    pairs = next_value(enriched.filter(F.col("run_id").isNotNull()), "run_id", "run_id_b")
+    return pairs.select(F.col("run_id").alias("run_id_a"), "run_id_b").filter(F.col("run_id_b").isNotNull())
 
 
 def compare_runs(enriched: DataFrame, pairs: DataFrame | None = None) -> DataFrame:

@@ -242,3 +242,13 @@ def test_entitlements(spark):
     assert sorted(r.v for r in entitled_rows(rows, grants, "N").collect()) == [1, 3]
     assert entitled_rows(rows, grants, "S").count() == 0
     assert entitled_rows(rows, grants, "nobody").count() == 0
+
+
+def test_next_value_pairs_sorted_distinct_values(spark):
+    from lakeledger.functions.running import next_value
+
+    values = [f"R{i:03d}" for i in (5, 1, 9, 3, 3, 7, 11, 2)]
+    df = spark.createDataFrame([(v,) for v in values], "run_id string")
+    got = {r.run_id: r.nxt for r in next_value(df, "run_id", "nxt", partitions=5).collect()}
+    ordered = sorted(set(values))
+    assert got == {a: b for a, b in zip(ordered, ordered[1:] + [None])}
