@@ -137,3 +137,41 @@ def read_parquet_by_name(spark: SparkSession, paths: Sequence[str], target: Stru
 def result_file_schema() -> StructType:
     """The results files' own column types (text and double), with the table's lower-case names."""
     return _result_file_schema(upper=False)
+
+
+def _cashflow_file_schema() -> StructType:
+    ddl = "run_id string, model_point_id string, projection_month bigint, " + ", ".join(
+        f"{c} double" for c in ("premium_inflow", "claim_outflow", "expense_outflow", "investment_income", "net_cashflow",
+                                "discount_factor")
+    )
+    return StructType.fromDDL(ddl)
+
+
+def result_files_reader(spark: SparkSession):
+    """A loader content reader for result Parquet files: (rows, unreadable files) of given paths."""
+    return lambda paths: read_parquet_by_name(spark, paths, result_file_schema()) if paths else _nothing(spark, result_file_schema())
+
+
+def cashflow_files_reader(spark: SparkSession):
+    """A loader content reader for cashflow Parquet files."""
+    return lambda paths: read_parquet_by_name(spark, paths, _cashflow_file_schema()) if paths else _nothing(spark, _cashflow_file_schema())
+
+
+def metadata_files_reader(spark: SparkSession):
+    """A loader content reader for run metadata CSV files (plain or compressed), as numbered lines."""
+
+    def read(paths):
+        failed = spark.createDataFrame([], "path string, error string")
+        if not paths:
+            return spark.createDataFrame([], "source_file string, file_modified_at timestamp_ntz, line_number bigint, line string"), failed
+        return read_text_lines(spark, paths), failed
+
+    return read
+
+
+def _nothing(spark: SparkSession, target: StructType):
+    rows = spark.createDataFrame([], target).select(
+        "*", F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp_ntz").alias("file_modified_at"),
+        F.lit(None).cast("bigint").alias("file_row_index"),
+    )
+    return rows, spark.createDataFrame([], "path string, error string")

@@ -116,18 +116,38 @@ def file_report(checked: DataFrame, files: DataFrame | None = None) -> DataFrame
     return counts.select(*cols)
 
 
+Content = DataFrame | Callable[[list[str]], tuple[DataFrame, DataFrame]]
+
+
+def _read_content(files: DataFrame, content: Content) -> tuple[DataFrame, DataFrame | None]:
+    """Raw rows of the listed files, and the files that could not be read (path, error).
+
+    ``content`` is either a frame of raw rows of all files keyed by ``source_file``, or a reader
+    called with the chosen paths (the driver holds the file list of any scan anyway).
+    """
+    if isinstance(content, DataFrame):
+        return contents_of(files, content), None
+    paths = [r.path for r in files.select("path").distinct().collect()]
+    return content(paths)
+
+
 def load_files(
     lake: Lakehouse,
     spec: RawTable,
     files: DataFrame,
-    content: DataFrame,
+    content: Content,
     load_id: int,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load ``files`` (a listing) into ``spec``'s raw table; return the rows this load appended."""
+    """Load ``files`` (a listing) into ``spec``'s raw table; return the rows this load appended.
+
+    A file the reader could not open is recorded with status LOAD_FAILED and its error; its
+    rows are neither loaded nor silently skipped.
+    """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp_ntz")
-    checked = spec.check(contents_of(files, content)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, unreadable = _read_content(files, content)
+    checked = spec.check(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = checked.filter(F.size(conform.ERRORS) == 0).select(*spec.columns).withColumn("_loaded_at", stamp)
         lake.append("raw", spec.name, good, load_id)
@@ -138,7 +158,19 @@ def load_files(
             "e.column_name", "e.error",
         )
         lake.append("raw", spec.rejects, bad, load_id)
-        history = file_report(checked, files).select(
+        report = file_report(checked, files)
+        if unreadable is not None:
+            failed = unreadable.select(F.col("path").alias("source_file"), F.col("error").alias("_read_error"))
+            report = report.join(broadcast_if_small(failed), "source_file", "left").select(
+                "source_file",
+                "file_bytes",
+                "rows_parsed",
+                "rows_loaded",
+                "rows_rejected",
+                F.when(F.col("_read_error").isNotNull(), F.lit("LOAD_FAILED")).otherwise(F.col("status")).alias("status"),
+                F.coalesce("_read_error", "first_error_message").alias("first_error_message"),
+            )
+        history = report.select(
             F.lit(load_id).cast("bigint").alias("load_id"),
             F.lit(spec.name).alias("table_name"),
             F.col("source_file").alias("file"),
@@ -204,7 +236,7 @@ def load_new_files(
     lake: Lakehouse,
     spec: RawTable,
     listing: DataFrame,
-    content: DataFrame,
+    content: Content,
     load_id: int,
     prior_history: DataFrame | None = None,
     force: bool = False,
