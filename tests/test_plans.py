@@ -8,6 +8,7 @@ import pytest
 
 from lakeledger.operators import compare, monitoring, publish, summary
 from lakeledger.operators.enrich import enrich_as_arrived
+from lakeledger.catalog import read_input
 from lakeledger.plans.inputs import Inputs
 from lakeledger.sources import conform
 
@@ -23,8 +24,8 @@ def inputs(spark, data_root):
     return Inputs(spark, f"{data_root}/sf0.01")
 
 
-def test_validation_is_narrow(inputs):
-    plan = _plan(conform.conform_results(inputs.result_rows))
+def test_validation_is_narrow(spark, data_root):
+    plan = _plan(conform.conform_results(read_input(spark, f"{data_root}/sf0.01", "valuation_results")))
     assert "Exchange" not in plan and "Join" not in plan
 
 
