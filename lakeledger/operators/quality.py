@@ -115,3 +115,52 @@ def rejects_by_reason(rejects: DataFrame) -> DataFrame:
         F.count_distinct("source_file", "file_row_index").alias("rows"),
         F.count_distinct("source_file").alias("files"),
     )
+
+
+def unfinished_run_results(results: DataFrame, latest_metadata: DataFrame) -> DataFrame:
+    """Runs with loaded results whose current status is not exactly COMPLETED.
+
+    Failed, running or oddly spelled statuses all count, so partial results are caught before
+    they are summarized and published. One row per such run with its rows, files and arrivals.
+    """
+    status = latest_metadata.filter(~F.col("status").eqNullSafe(F.lit("COMPLETED"))).select("run_id", "status")
+    per_run = results.join(broadcast_if_small(status), "run_id", "inner").groupBy("run_id", "status").agg(
+        F.count(F.lit(1)).alias("result_rows"),
+        F.count_distinct("source_file").alias("files"),
+        F.min("file_modified_at").alias("first_arrival"),
+        F.max("file_modified_at").alias("last_arrival"),
+    )
+    return per_run.select("run_id", "status", "result_rows", "files", "first_arrival", "last_arrival")
+
+
+RESEND_SUFFIX = "_resend"
+
+
+def resent_files(rows: DataFrame, columns, suffix: str = RESEND_SUFFIX) -> DataFrame:
+    """Files delivered again under ``<name><suffix>.<ext>``, compared exactly with the original.
+
+    Rows of each resent file and of its original are counted per distinct content, side by
+    side; the two copies are identical when every content occurs equally often on both sides.
+    The comparison is a grouped count, so large files never meet in one task.
+    """
+    original_of = F.regexp_replace("source_file", f"{suffix}(\\.[^./]+)$", "$1")
+    is_resend = F.col("source_file").rlike(f"{suffix}\\.[^./]+$")
+    tagged = rows.select(
+        F.when(is_resend, original_of).otherwise(F.col("source_file")).alias("original_file"),
+        F.when(is_resend, F.col("source_file")).alias("resend_file"),
+        is_resend.alias("is_resend"),
+        *columns,
+    )
+    pairs = tagged.filter("is_resend").select("original_file", "resend_file").distinct()
+    both = tagged.join(broadcast_if_small(pairs.select("original_file")), "original_file", "left_semi")
+    counts = both.groupBy("original_file", *columns).agg(
+        F.count(F.when(~F.col("is_resend"), 1)).alias("n_original"), F.count(F.when(F.col("is_resend"), 1)).alias("n_resend")
+    )
+    per_pair = counts.groupBy("original_file").agg(
+        F.sum("n_original").cast("bigint").alias("original_rows"),
+        F.sum("n_resend").cast("bigint").alias("resend_rows"),
+        F.count(F.when(F.col("n_original") != F.col("n_resend"), 1)).alias("_diffs"),
+    )
+    return pairs.join(per_pair, "original_file", "left").select(
+        "original_file", "resend_file", "original_rows", "resend_rows", (F.col("_diffs") == 0).alias("identical")
+    )

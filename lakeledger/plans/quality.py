@@ -8,6 +8,7 @@ from lakeledger.operators import cashflows as cf
 from lakeledger.operators import quality as q
 from lakeledger.plans.inputs import Inputs
 from lakeledger.sources import conform
+from lakeledger.schemas import RESULT_COLUMNS
 from lakeledger.plans.raw import CONFORMED_CASHFLOWS_SQL, CONFORMED_RESULTS_SQL, REJECTED_RESULTS_SQL
 
 
@@ -66,6 +67,17 @@ def cashflow_orphan_series(spark: SparkSession, root: str) -> DataFrame:
     return cf.orphan_series(inputs.cashflows, inputs.results)
 
 
+def unfinished_run_results(spark: SparkSession, root: str) -> DataFrame:
+    """Runs with loaded results whose current metadata status is not COMPLETED."""
+    inputs = Inputs(spark, root)
+    return q.unfinished_run_results(inputs.results, inputs.latest_metadata)
+
+
+def resent_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """Result files delivered twice under a resend name, compared row for row with the original."""
+    return q.resent_files(Inputs(spark, root).result_rows, list(RESULT_COLUMNS))
+
+
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined result checks per column and error code."""
     return q.rejects_by_reason(conform.reject_results(Inputs(spark, root).result_rows))
@@ -159,3 +171,22 @@ SELECT column_name, error, count(*) AS failed_checks, count(DISTINCT (source_fil
        count(DISTINCT source_file) AS files
 FROM ({REJECTED_RESULTS_SQL}) r GROUP BY 1, 2
 """
+
+RESENT_RESULT_FILES_SQL = f"""
+WITH t AS (
+  SELECT CASE WHEN regexp_matches(source_file, '_resend\\.[^./]+$')
+              THEN regexp_replace(source_file, '_resend(\\.[^./]+)$', '\\1') ELSE source_file END AS original_file,
+         regexp_matches(source_file, '_resend\\.[^./]+$') AS is_resend, source_file, {", ".join(RESULT_COLUMNS)}
+  FROM valuation_results
+), pairs AS (SELECT DISTINCT original_file, source_file AS resend_file FROM t WHERE is_resend),
+c AS (
+  SELECT original_file, {", ".join(RESULT_COLUMNS)}, count(*) FILTER (WHERE NOT is_resend) AS n_original,
+         count(*) FILTER (WHERE is_resend) AS n_resend
+  FROM t WHERE original_file IN (SELECT original_file FROM pairs)
+  GROUP BY ALL
+)
+SELECT p.original_file, p.resend_file, CAST(sum(n_original) AS BIGINT) AS original_rows,
+       CAST(sum(n_resend) AS BIGINT) AS resend_rows, count(*) FILTER (WHERE n_original <> n_resend) = 0 AS identical
+FROM pairs p JOIN c ON p.original_file = c.original_file
+GROUP BY p.original_file, p.resend_file
+"""

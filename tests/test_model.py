@@ -283,3 +283,19 @@ def test_approximations_within_bounds(spark, data_root, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and any(abs(k - target) <= slack for k in ranks), (q, v, target)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_unfinished_runs(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    results, meta = _inputs(root)
+    latest = _latest(meta)
+    by_run = defaultdict(list)
+    for r in results:
+        by_run[r["run_id"]].append(r)
+    want = [{"run_id": run, "status": latest[run]["status"], "result_rows": len(rows),
+             "files": len({r["source_file"] for r in rows}), "first_arrival": min(r["file_modified_at"] for r in rows),
+             "last_arrival": max(r["file_modified_at"] for r in rows)}
+            for run, rows in by_run.items() if run in latest and latest[run]["status"] != "COMPLETED"]
+    df = quality.unfinished_run_results(spark, root)
+    assert _spark_bag(df) == _bag(want, df.columns)
