@@ -18,7 +18,7 @@ _OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def strip_line(line: Column, first_line: Column) -> Column:
     """Drop one trailing CR and, on the first line of a file, a leading byte-order mark."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, "\r\\z", "")
     return F.when(first_line, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 

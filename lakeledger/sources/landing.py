@@ -36,7 +36,7 @@ def route(listing: DataFrame, routes: dict[str, str] = ROUTES) -> DataFrame:
     Only paths are tested, so files are routed before any of them is opened.
     """
     matches = F.array_compact(
-        F.array(*[F.when(F.col("path").rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in routes.items()])
+        F.array(*[F.when(F.col("path").rlike(f"^(?:{pattern})\\z"), F.lit(name)) for name, pattern in routes.items()])
     )
     return listing.select(
         "path", F.explode(matches).alias("table_name"), "length", F.col("modification_time").cast("timestamp_ntz")

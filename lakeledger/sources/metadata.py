@@ -48,7 +48,7 @@ def _data_lines(clean: DataFrame, null_tokens) -> DataFrame:
 
 def _integer_ok(text: Column, digits: int) -> Column:
     body = F.regexp_replace(F.regexp_replace(text, r"^[+-]", ""), "^0+(?=.)", "")
-    return text.rlike(r"^[+-]?\d+$") & (F.length(body) <= digits)
+    return text.rlike(r"^[+-]?\d+\z") & (F.length(body) <= digits)
 
 
 def _typed(bound: DataFrame, count_ok: Column) -> DataFrame:

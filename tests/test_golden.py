@@ -252,3 +252,21 @@ def test_next_value_pairs_sorted_distinct_values(spark):
     got = {r.run_id: r.nxt for r in next_value(df, "run_id", "nxt", partitions=5).collect()}
     ordered = sorted(set(values))
     assert got == {a: b for a, b in zip(ordered, ordered[1:] + [None])}
+
+
+def test_only_one_trailing_cr_is_dropped(spark):
+    from lakeledger.functions.csvline import strip_line
+
+    # Made-up lines: two trailing CRs keep one; a CR inside a line stays.
+    df = spark.createDataFrame([("a\r\r",), ("a\rb\r",), ("x",)], "line string")
+    got = [r[0] for r in df.select(strip_line(F.col("line"), F.lit(False))).collect()]
+    assert got == ["a\r", "a\rb", "x"]
+
+
+def test_patterns_reject_trailing_newlines(spark):
+    from lakeledger.functions.times import parse_date, parse_utc_timestamp
+
+    # Made-up values with a trailing line feed.
+    df = spark.createDataFrame([("2025-12-31\n", "2026-01-02T03:04:05Z\n")], "d string, t string")
+    r = df.select(parse_date(F.col("d")).alias("d"), parse_utc_timestamp(F.col("t")).alias("t")).first()
+    assert r.d is None and r.t is None
