@@ -270,3 +270,13 @@ def test_patterns_reject_trailing_newlines(spark):
     df = spark.createDataFrame([("2025-12-31\n", "2026-01-02T03:04:05Z\n")], "d string, t string")
     r = df.select(parse_date(F.col("d")).alias("d"), parse_utc_timestamp(F.col("t")).alias("t")).first()
     assert r.d is None and r.t is None
+
+
+def test_broadcast_only_within_budget(spark):
+    from lakeledger.functions.joins import broadcast_if_small
+
+    df = spark.createDataFrame([("a", 1)], "k string, v long")
+    small = broadcast_if_small(df, row_bound=1)
+    big = broadcast_if_small(df, row_bound=10**9)
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
