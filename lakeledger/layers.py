@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.operators.publish import publish_view
+from lakeledger.operators.publish import publish_current_view, publish_view
 from lakeledger.schemas import DETAIL_VIEW_COLUMNS, ENRICHED_COLUMNS, ENRICHED_DDL, SUMMARY_COLUMNS, SUMMARY_KEY
 from lakeledger.storage import Lakehouse, merge_by_key
 
@@ -61,8 +61,8 @@ def merge_summary(lake: Lakehouse, summary: DataFrame, updated_at: dt.datetime |
 
 
 def publish_summary(lake: Lakehouse, name: str = SUMMARY_VIEW) -> str:
-    """Publish the current cohort summary as a view without its update time."""
-    publish_view(lake.spark, name, lake.current_path("curated", CURATED_SUMMARY), SUMMARY_COLUMNS)
+    """Publish the cohort summary as a view without its update time; it always reads the newest version."""
+    publish_current_view(lake.spark, name, lake.path("curated", CURATED_SUMMARY), SUMMARY_COLUMNS)
     return name
 
 

@@ -92,3 +92,17 @@ def publish_view(spark: SparkSession, name: str, table_path: str, columns: Seque
     if where:
         sql += f" WHERE {where}"
     spark.sql(sql)
+
+
+def publish_current_view(spark: SparkSession, name: str, table_root: str, columns: Sequence[str], version_column: str = "version") -> None:
+    """Register ``name`` as a view of the newest version of a versioned table under ``table_root``.
+
+    Versions are folders ``version=N``; a version's files become visible only when its write
+    commits, so the greatest visible version is the newest finished one. The view is SQL text
+    and picks that version again on every read, so it never goes stale after a merge.
+    """
+    cols = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(
+        f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM parquet.`{table_root}` "
+        f"WHERE `{version_column}` = (SELECT max(`{version_column}`) FROM parquet.`{table_root}`)"
+    )

@@ -280,3 +280,22 @@ def test_broadcast_only_within_budget(spark):
     big = broadcast_if_small(df, row_bound=10**9)
     assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_summary_view_follows_new_versions(spark):
+    import tempfile
+
+    from lakeledger.layers import merge_summary, publish_summary
+    from lakeledger.storage import Lakehouse
+
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="view-"))
+    row = ("C1", dt.date(2025, 12, 31), "IFRS17", 1, D("1.00"), D("1.00"), D("1.00"), D("3.00"), D("0.1000"), D("1.00"), D("1.00"))
+    ddl = ("cohort_id string, valuation_date date, reporting_standard string, model_point_count bigint, total_bel decimal(18,2), "
+           "total_ra decimal(18,2), total_csm decimal(18,2), total_net_liability decimal(18,2), avg_csm_ratio decimal(8,4), "
+           "total_revenue decimal(18,2), total_expense decimal(18,2)")
+    merge_summary(lake, spark.createDataFrame([row], ddl))
+    view = publish_summary(lake)
+    assert spark.table(view).count() == 1
+    merge_summary(lake, spark.createDataFrame([("C2",) + row[1:]], ddl))
+    assert sorted(r.cohort_id for r in spark.table(view).collect()) == ["C1", "C2"]
+    assert "_updated_at" not in spark.table(view).columns

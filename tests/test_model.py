@@ -299,3 +299,11 @@ def test_unfinished_runs(spark, data_root, folder):
             for run, rows in by_run.items() if run in latest and latest[run]["status"] != "COMPLETED"]
     df = quality.unfinished_run_results(spark, root)
     assert _spark_bag(df) == _bag(want, df.columns)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flagship_publishes_the_summary(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    results, meta = _inputs(root)
+    df = loading.cohort_net_liability_end_to_end(spark, root)
+    assert _spark_bag(df) == _bag(model.summary(model.enrich(results, meta)), df.columns)
