@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeledger.operators.compare import compare_runs
 from lakeledger.operators.results import approx_distinct_points, first_copies, onerous_by_cohort, ratio_quantiles

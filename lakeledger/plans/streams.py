@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeledger.layers import CURATED_SUMMARY, read_enriched
 from lakeledger.plans.inputs import Inputs
 from lakeledger.plans.raw import CONFORMED_RESULTS_SQL
-from lakeledger.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, RAW_TABLES, SUMMARY_COLUMNS, SUMMARY_DDL
+from lakeledger.schemas import ENRICHED_COLUMNS, RAW_TABLES, SUMMARY_COLUMNS, SUMMARY_DDL
 from lakeledger.session import new_run_dir
 from lakeledger.sources import conform, metadata
 from lakeledger.sources.loader import CASHFLOWS, METADATA_BY_HEADER, RESULTS, committed_rows

@@ -16,7 +16,7 @@ from lakeledger.operators.cashflows import project_cashflows
 from lakeledger.operators.compare import compare_runs
 from lakeledger.operators.enrich import enrich
 from lakeledger.operators.layout import clustering_depth
-from lakeledger.operators.publish import entitled_rows, share_by_consumer
+from lakeledger.operators.publish import entitled_rows
 from lakeledger.operators.summary import cohort_summary
 from lakeledger.sources import conform, metadata
 from lakeledger.sources.landing import files_to_load, route
