@@ -38,7 +38,12 @@ def ingest_writer(
     base = STREAM_LOAD_BASE[spec.name]
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
-        load_new_files(lake, spec, files, content, base + batch_id, prior_history=prior_history)
+        # The batch's listing is read by several actions of the load; keep it for the batch.
+        files = files.persist()
+        try:
+            load_new_files(lake, spec, files, content, base + batch_id, prior_history=prior_history)
+        finally:
+            files.unpersist()
 
     return (
         listing.writeStream.queryName(f"ingest_{spec.name.lower()}")

@@ -175,15 +175,20 @@ def refresh_writer(listing: DataFrame, lake: Lakehouse, result_rows: DataFrame,
     tables = DerivedTables(lake)
 
     def run_batch(files: DataFrame, batch_id: int) -> None:
-        base = REFRESH_LOAD_BASE + 2 * batch_id
-        new_results = load_new_files(lake, RESULTS, files, result_rows, base)
-        new_meta = load_new_files(lake, METADATA_BY_HEADER, files, metadata_lines, base + 1)
-        runs = new_results.select("run_id").unionByName(new_meta.select("run_id")).filter(F.col("run_id").isNotNull()).distinct()
-        touched = sorted(r.run_id for r in runs.collect())
-        if not touched:
-            return
-        metadata = committed_rows(lake, METADATA_BY_HEADER, metadata_lines)
-        work = tables.refresh_enriched(new_results, metadata, touched, batch_id)
-        tables.refresh_summary(work, batch_id)
+        # The batch's listing is read by several actions below; keep it instead of re-reading it.
+        files = files.persist()
+        try:
+            base = REFRESH_LOAD_BASE + 2 * batch_id
+            new_results = load_new_files(lake, RESULTS, files, result_rows, base)
+            new_meta = load_new_files(lake, METADATA_BY_HEADER, files, metadata_lines, base + 1)
+            runs = new_results.select("run_id").unionByName(new_meta.select("run_id")).filter(F.col("run_id").isNotNull()).distinct()
+            touched = sorted(r.run_id for r in runs.collect())
+            if not touched:
+                return
+            metadata = committed_rows(lake, METADATA_BY_HEADER, metadata_lines)
+            work = tables.refresh_enriched(new_results, metadata, touched, batch_id)
+            tables.refresh_summary(work, batch_id)
+        finally:
+            files.unpersist()
 
     return listing.writeStream.queryName("refresh_derived").foreachBatch(run_batch).option("checkpointLocation", checkpoint)
