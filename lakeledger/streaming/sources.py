@@ -15,7 +15,11 @@ def watch_landing(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
     File contents are not read here; the batch loader reads only the files it routes.
     """
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(

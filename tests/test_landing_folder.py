@@ -84,3 +84,33 @@ def test_load_from_landing_folder(spark, data_root):
     want_meta = metadata.accepted(metadata.check_by_header(read_input(spark, root, "run_metadata_lines")))
     cols = [c for c in want_meta.columns if c != "file_modified_at"]
     assert _same(_strip(meta, prefix).select(*cols), want_meta.select(*cols))
+
+
+def test_standing_load_watches_the_folder(spark, data_root):
+    import shutil
+
+    from lakeledger.sources.loader import committed_rows
+    from lakeledger.streaming.ingest import ingest_writer
+    from lakeledger.streaming.sources import run_available, watch_landing
+
+    root = f"{data_root}/sf0.001"
+    apply_job_conf(spark)
+    work = tempfile.mkdtemp(prefix="watch-")
+    staged = f"{work}/staged"
+    _write_landing(root, staged)
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    lake = Lakehouse(spark, f"{work}/lake")
+    checkpoint = f"{work}/checkpoint"
+    result_dirs = sorted(os.listdir(f"{staged}/landing/actuarial_results"))
+    half = len(result_dirs) // 2
+    # Two arrivals: half of the result folders, then the rest; the stream restarts in between.
+    for part in (result_dirs[:half], result_dirs[half:]):
+        for d in part:
+            shutil.copytree(f"{staged}/landing/actuarial_results/{d}", f"{landing}/landing/actuarial_results/{d}")
+        run_available(ingest_writer(watch_landing(spark, landing), lake, RESULTS, result_files_reader(spark), checkpoint=checkpoint))
+    got = _strip(committed_rows(lake, RESULTS).select(*RESULTS.columns), f"file:{landing}/")
+    want = conform.conform_results(read_input(spark, root, "valuation_results"))
+    cols = [c for c in want.columns if c != "file_modified_at"]
+    assert _same(got.select(*cols), want.select(*cols))
+    assert load_history(lake).groupBy("file").count().filter("count > 1").isEmpty()
