@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lakeledger.functions.joins import broadcast_if_small
 from lakeledger.operators.enrich import enrich_as_arrived
 from lakeledger.operators.summary import cohort_summary
-from lakeledger.layers import SILVER_ENRICHED, append_enriched, merge_summary, read_enriched, silver_schema
-from lakeledger.schemas import SUMMARY_KEY
+from lakeledger.layers import SILVER_ENRICHED, SILVER_PARTITIONS, append_enriched, merge_summary, read_enriched, silver_schema, stamp
+from lakeledger.schemas import ENRICHED_COLUMNS, SUMMARY_KEY
 from lakeledger.storage import Lakehouse
 
 
@@ -67,3 +67,39 @@ def start_enrichment(new_results: DataFrame, lake: Lakehouse, metadata_now, chec
                      conform=None):
     """Start the per-minute enrichment; an idle trigger with no new results writes nothing."""
     return enrichment_writer(new_results, lake, metadata_now, checkpoint, conform).trigger(processingTime=every).start()
+
+
+def enrichment_from_loads_writer(
+    loads: DataFrame,
+    lake: Lakehouse,
+    metadata_now: Callable[[], DataFrame],
+    checkpoint: str,
+    with_summary: bool = True,
+):
+    """Enrich the raw rows of each batch of committed result loads (see ``feed.committed_loads``).
+
+    Each raw load's enriched rows are written as that load id's silver partition, so a load
+    seen twice is rewritten, not appended again; touched groups are then recomputed.
+    """
+    from lakeledger.sources.loader import RESULTS
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        ids = sorted({r.load_id for r in batch.select("load_id").distinct().collect()})
+        if not ids:
+            return
+        raw = lake.read("raw", RESULTS.name).filter(F.col("load_id").isin(ids))
+        results = raw.select(*RESULTS.columns, "load_id")
+        enriched = enrich_as_arrived(results.drop("load_id"), metadata_now()).join(
+            results.select("source_file", "file_row_index", "load_id"), ["source_file", "file_row_index"]
+        )
+        rows = enriched.select(*ENRICHED_COLUMNS, "load_id").withColumn("_processed_at", stamp())
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*SILVER_PARTITIONS, "load_id")
+            .parquet(lake.path("silver", SILVER_ENRICHED))
+        )
+        if with_summary:
+            maintain_summary(lake, read_enriched(lake).filter(F.col("load_id").isin(ids)))
+
+    return loads.writeStream.queryName("enrich_committed_loads").foreachBatch(run_batch).option("checkpointLocation", checkpoint)

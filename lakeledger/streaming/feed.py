@@ -55,3 +55,20 @@ class ChangeFeed:
                 "curated", f"{OFFSETS}_{self.consumer}", self.lake.spark.createDataFrame([(new_offset,)], "offset timestamp_ntz")
             )
         return committed
+
+
+def committed_loads(lake: Lakehouse, table: str) -> DataFrame:
+    """Stream of load-history rows of ``table``: one row per file of each committed load.
+
+    History rows are written after a load's data, so a load appears here only once its rows are
+    in the raw table. A retried load rewrites its history and may appear again; consumers key
+    their writes by load id, so seeing a load twice changes nothing.
+    """
+    from lakeledger.sources.loader import HISTORY_SCHEMA, HISTORY_TABLE
+
+    schema = lake.spark.createDataFrame([], HISTORY_SCHEMA).schema
+    return (
+        lake.spark.readStream.schema(schema)
+        .parquet(lake.path("raw", HISTORY_TABLE))
+        .filter(F.col("table_name") == table)
+    )

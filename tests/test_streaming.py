@@ -119,3 +119,28 @@ def test_errors_of_the_latest_load(spark, data_root):
     errors = load_errors(lake, METADATA_BY_HEADER).select("source_file", "position", "column_name", "error")
     want = metadata.problems(metadata.check_by_header(lines))
     assert errors.exceptAll(want).isEmpty() and want.exceptAll(errors).isEmpty()
+
+
+def test_enrichment_follows_committed_loads(spark, data_root):
+    from lakeledger.layers import read_enriched
+    from lakeledger.operators.enrich import enrich_as_arrived
+    from lakeledger.streaming.enrich import enrichment_from_loads_writer
+    from lakeledger.streaming.feed import committed_loads
+
+    root = f"{data_root}/sf0.01"
+    apply_job_conf(spark)
+    work = tempfile.mkdtemp(prefix="chain-")
+    lake = Lakehouse(spark, f"{work}/lake")
+    inbox = f"{work}/inbox"
+    schema = read_input(spark, root, "landing_files").schema
+    rows = read_input(spark, root, "valuation_results")
+    lines = read_input(spark, root, "run_metadata_lines")
+    meta = metadata.accepted(metadata.check_by_header(lines))
+    for _ in _arrivals(spark, root, inbox):
+        run_available(ingest_writer(_listing_stream(spark, inbox, schema), lake, RESULTS, rows, checkpoint=f"{work}/ingest"))
+        run_available(enrichment_from_loads_writer(committed_loads(lake, RESULTS.name), lake, lambda: meta, f"{work}/enrich"))
+    got = read_enriched(lake).select(*[c for c in read_enriched(lake).columns if c not in ("load_id", "_processed_at")])
+    want = enrich_as_arrived(committed_rows(lake, RESULTS).select(*RESULTS.columns), meta)
+    assert _same(got, want)
+    summary = lake.current("curated", "cohort_summary")
+    assert _same(summary.drop("_updated_at"), cohort_summary(want))
