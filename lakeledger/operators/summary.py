@@ -34,3 +34,38 @@ def cohort_summary(enriched: DataFrame, keys: Sequence[str] = SUMMARY_KEY) -> Da
     partially before the shuffle, so a hot cohort costs one partial row per task.
     """
     return enriched.groupBy(*keys).agg(*summary_measures()).select(*keys, *SUMMARY_MEASURES)
+
+
+# Sums kept by the partials, by summary column.
+PARTIAL_SUMS = {
+    "total_bel": "best_estimate_liability",
+    "total_ra": "risk_adjustment",
+    "total_csm": "contractual_service_margin",
+    "total_net_liability": "net_liability",
+    "total_revenue": "insurance_revenue",
+    "total_expense": "insurance_service_expense",
+}
+
+
+def cohort_partials(enriched: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``extra_keys`` (a run, a load) and cohort group: row count, exact sums, ratio sum and count.
+
+    Counts and decimal sums add up exactly, so the summary of any set of rows equals the
+    summary computed from the partials of its parts (``summary_from_partials``); the mean
+    ratio is rebuilt as total sum over total count, never as a mean of means.
+    """
+    return enriched.groupBy(*extra_keys, *SUMMARY_KEY).agg(
+        F.count(F.lit(1)).alias("model_point_count"),
+        *[F.sum(src).alias(dst) for dst, src in PARTIAL_SUMS.items()],
+        F.sum("csm_ratio").alias("ratio_sum"),
+        F.count("csm_ratio").alias("ratio_count"),
+    )
+
+
+def summary_from_partials(partials: DataFrame) -> DataFrame:
+    """Cohort summary rows from partials; equal to summarizing the rows they were built from."""
+    return partials.groupBy(*SUMMARY_KEY).agg(
+        F.sum("model_point_count").cast("bigint").alias("model_point_count"),
+        *[F.sum(c).cast(MONEY).alias(c) for c in PARTIAL_SUMS],
+        mean_half_up(F.sum("ratio_sum"), F.sum("ratio_count")).alias("avg_csm_ratio"),
+    ).select(*SUMMARY_KEY, *SUMMARY_MEASURES)

@@ -2,8 +2,8 @@
 
 Each micro-batch of new result rows is enriched against the metadata present when they
 arrived and appended to silver as the batch's own load id. The cohort groups the batch touched
-are then recomputed from all silver rows and merged into the curated summary, so the summary
-never depends on how arrivals were split into batches.
+are then recomputed from exact per-load partials of all silver rows and merged into the curated
+summary, so the summary never depends on how arrivals were split into batches.
 """
 
 from __future__ import annotations
@@ -15,23 +15,34 @@ from pyspark.sql import functions as F
 
 from lakeledger.functions.joins import broadcast_if_small
 from lakeledger.operators.enrich import enrich_as_arrived
-from lakeledger.operators.summary import cohort_summary
+from lakeledger.operators.summary import cohort_partials, summary_from_partials
 from lakeledger.layers import SILVER_ENRICHED, SILVER_PARTITIONS, append_enriched, merge_summary, read_enriched, silver_schema, stamp
 from lakeledger.schemas import ENRICHED_COLUMNS, SUMMARY_KEY
 from lakeledger.storage import Lakehouse
 
 
+LOAD_PARTIALS = "cohort_partials_by_load"
+
+
 def maintain_summary(lake: Lakehouse, batch: DataFrame) -> None:
-    """Recompute the cohort groups present in ``batch`` from all silver rows and merge them.
+    """Recompute the cohort groups present in ``batch`` (silver rows with their load id) and merge them.
 
-    The batch's valuation dates (a handful of reporting dates) become a partition filter, so
-    only those folders of silver are read; the touched groups are then picked by a semi join.
+    The batch's rows are first reduced to per-load partials (count, exact sums, ratio sum and
+    count per group), written as those loads' partitions, so a replayed load replaces its own.
+    Each touched group is then rebuilt from the partials of every load, which equals
+    aggregating all its enriched rows while reading only the small partials table.
     """
+    partials = cohort_partials(batch, ("load_id",))
+    (
+        partials.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id")
+        .parquet(lake.path("silver", LOAD_PARTIALS))
+    )
     touched = batch.select(*SUMMARY_KEY).distinct()
-    dates = [r[0] for r in batch.select("valuation_date").distinct().collect()]
-    silver = read_enriched(lake).filter(F.col("valuation_date").isin(dates))
-    rows = silver.join(broadcast_if_small(touched), list(SUMMARY_KEY), "left_semi")
-    merge_summary(lake, cohort_summary(rows))
+    every_load = lake.spark.read.parquet(lake.path("silver", LOAD_PARTIALS))
+    rows = every_load.join(broadcast_if_small(touched), list(SUMMARY_KEY), "left_semi")
+    merge_summary(lake, summary_from_partials(rows))
 
 
 def enrichment_writer(

@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeledger.functions.joins import broadcast_if_small
-from lakeledger.functions.money import mean_half_up
 from lakeledger.layers import now_utc
 from lakeledger.operators.enrich import enrich
+from lakeledger.operators.summary import cohort_partials, summary_from_partials
 from lakeledger.schemas import (
     ENRICHED_COLUMNS,
     ENRICHED_DDL,
-    MONEY,
     RESULT_COLUMNS,
     SUMMARY_COLUMNS,
     SUMMARY_DDL,
@@ -48,33 +47,11 @@ REFRESH_LOAD_BASE = 5 * 10**12
 REFRESH_HISTORY_SCHEMA = (
     "name string, state string, refresh_start_time timestamp_ntz, refresh_end_time timestamp_ntz, rows_written bigint"
 )
-_SUMS = {
-    "total_bel": "best_estimate_liability",
-    "total_ra": "risk_adjustment",
-    "total_csm": "contractual_service_margin",
-    "total_net_liability": "net_liability",
-    "total_revenue": "insurance_revenue",
-    "total_expense": "insurance_service_expense",
-}
 
 
 def run_partials(enriched: DataFrame) -> DataFrame:
     """Per run and cohort group: row count, exact sums and the CSM ratio's sum and count."""
-    return enriched.groupBy("run_id", *SUMMARY_KEY).agg(
-        F.count(F.lit(1)).alias("model_point_count"),
-        *[F.sum(src).alias(dst) for dst, src in _SUMS.items()],
-        F.sum("csm_ratio").alias("ratio_sum"),
-        F.count("csm_ratio").alias("ratio_count"),
-    )
-
-
-def summary_from_partials(partials: DataFrame) -> DataFrame:
-    """Cohort summary rows from per-run partials; equal to summarizing the enriched rows."""
-    return partials.groupBy(*SUMMARY_KEY).agg(
-        F.sum("model_point_count").cast("bigint").alias("model_point_count"),
-        *[F.sum(c).cast(MONEY).alias(c) for c in _SUMS],
-        mean_half_up(F.sum("ratio_sum"), F.sum("ratio_count")).alias("avg_csm_ratio"),
-    ).select(*SUMMARY_COLUMNS)
+    return cohort_partials(enriched, ("run_id",))
 
 
 class DerivedTables:
