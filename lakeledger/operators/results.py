@@ -67,3 +67,13 @@ def ratio_quantiles(enriched: DataFrame, keys: Sequence[str] = ("cohort_id", "re
         F.col("_q")[1].cast(RATIO).alias("p90"),
         F.col("_q")[2].cast(RATIO).alias("p99"),
     )
+
+
+def preview(df: DataFrame, n: int = 10, latest_by: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows, or with ``latest_by`` the ``n`` rows greatest in those columns (in order).
+
+    A top-``n`` is planned as a per-task top-n followed by one merge, never a full sort.
+    """
+    if not latest_by:
+        return df.limit(n)
+    return df.orderBy(*[F.col(c).desc() for c in latest_by]).limit(n)

@@ -299,3 +299,24 @@ def test_summary_view_follows_new_versions(spark):
     merge_summary(lake, spark.createDataFrame([("C2",) + row[1:]], ddl))
     assert sorted(r.cohort_id for r in spark.table(view).collect()) == ["C1", "C2"]
     assert "_updated_at" not in spark.table(view).columns
+
+
+def test_preview_and_csv_size_target(spark):
+    import glob
+    import gzip
+    import tempfile
+
+    from lakeledger.operators.layout import write_csv_parts
+    from lakeledger.operators.results import preview
+
+    df = spark.createDataFrame([(i, f"t{i}") for i in range(1000)], "k long, v string").repartition(3)
+    assert [r.k for r in preview(df, 3, ["k"]).collect()] == [999, 998, 997]
+    assert preview(df, 5).count() == 5
+    out = tempfile.mkdtemp(prefix="parts-") + "/p"
+    write_csv_parts(df, out, target_mb=0.002)
+    parts = glob.glob(f"{out}/*.csv.gz")
+    rows = [sum(1 for _ in gzip.open(p, "rt")) - 1 for p in parts]
+    from lakeledger.functions.joins import estimated_row_bytes
+
+    cap = int(0.002 * 1024 * 1024 // estimated_row_bytes(df.schema))
+    assert sum(rows) == 1000 and max(rows) <= cap and len(parts) >= -(-1000 // cap)
