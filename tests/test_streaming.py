@@ -144,3 +144,28 @@ def test_enrichment_follows_committed_loads(spark, data_root):
     assert _same(got, want)
     summary = lake.current("curated", "cohort_summary")
     assert _same(summary.drop("_updated_at"), cohort_summary(want))
+
+
+def test_change_feed_offset(spark, data_root):
+    import datetime as dt
+
+    from lakeledger.streaming.feed import ChangeFeed
+
+    root = f"{data_root}/sf0.01"
+    apply_job_conf(spark)
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="feed-") + "/lake")
+    rows = conform.conform_results(read_input(spark, root, "valuation_results"))
+    feed = ChangeFeed(lake, rows, consumer="test")
+    start = dt.datetime(2026, 1, 1)
+    assert feed.has_data(start)
+
+    def failing_write(df):
+        raise RuntimeError("the consuming write failed")
+
+    with pytest.raises(RuntimeError):
+        feed.consume(failing_write, default=start)
+    assert feed.offset(start) == start
+    got = feed.consume(lambda df: df, default=start)
+    assert got.count() == rows.filter(F.col("file_modified_at") > F.lit(start)).count()
+    assert not feed.has_data(start) and feed.read(start).isEmpty()
+    assert feed.offset(start) == rows.agg(F.max("file_modified_at")).first()[0]
