@@ -27,10 +27,12 @@ class Inputs:
 
     @cached_property
     def result_rows(self) -> DataFrame:
+        """Result file rows; a table that scans in fewer tasks than cores is spread and kept."""
         return spread(self.table("valuation_results"), keep=True)
 
     @cached_property
     def cashflow_rows(self) -> DataFrame:
+        """Cashflow file rows, spread like ``result_rows``."""
         return spread(self.table("cashflow_projections"), keep=True)
 
     @cached_property
