@@ -57,3 +57,10 @@ def test_report_filters_reach_the_scan(inputs):
     plan = _plan(monitoring.hourly_credits(inputs.table("warehouse_metering"), dt.datetime(2027, 1, 1)))
     assert "PushedFilters: [IsNotNull(warehouse_name), IsNotNull(start_time), StringStartsWith(warehouse_name,ACTUARIAL)" in plan
     assert "ReadSchema: struct<account_name:string,warehouse_name:string,start_time:timestamp_ntz,credits_used" in plan
+
+
+def test_listing_never_reads_file_contents(spark, data_root):
+    from lakeledger.sources.landing import list_directory
+
+    plan = _plan(list_directory(spark, f"{data_root}/sf0.001"))
+    assert "FileScan binaryFile [path" in plan and "content" not in plan
