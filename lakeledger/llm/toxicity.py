@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from lakeledger.llm.common import crc32_of_id
 FEATURES = 1 << 20
 PREFIX_LENGTHS = (4, 5)
 # The model is fitted on at most so many labelled documents of each class.
-SAMPLE_PER_CLASS = 4000
+SAMPLE_PER_CLASS = 2000
 # A feature gets a weight if so many toxic documents (and such a share of them) have it, and so many times
 # more often than others.
 LEAST_DOCUMENTS = 3
@@ -90,30 +91,32 @@ class SentenceModel:
         return found
 
 
-def _fit(labels: np.ndarray, texts: list[list[list[int]]]) -> SentenceModel:
-    """Minimise the noisy-or's log loss with Adam over the sampled documents."""
-    doc_of_sentence = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    sentences = [s for t in texts for s in t]
-    sentence_of = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
-    feature = np.concatenate([np.asarray(s, dtype=np.int64) for s in sentences])
+def _fit(labels: np.ndarray, sentences: np.ndarray, sizes: np.ndarray, feature: np.ndarray) -> SentenceModel:
+    """Minimise the noisy-or's log loss with Adam over the sampled documents.
+
+    ``sentences`` counts those of each document, ``sizes`` the features of each sentence.
+    """
+    doc_of_sentence = np.repeat(np.arange(labels.size, dtype=np.int32), sentences)
+    sentence_of = np.repeat(np.arange(sizes.size, dtype=np.int32), sizes)
     toxic = labels.astype(bool)
-    seen = np.unique(doc_of_sentence[sentence_of] * FEATURES + feature)
+    seen = np.unique(doc_of_sentence[sentence_of].astype(np.int64) * FEATURES + feature)
     among = [
         np.bincount(seen[toxic[seen // FEATURES] == t] % FEATURES, minlength=FEATURES) / max((toxic == t).sum(), 1)
         for t in (True, False)
     ]
     used = np.flatnonzero((among[0] >= max(LEAST_SHARE, LEAST_DOCUMENTS / toxic.sum())) & (among[0] >= LEAST_RATIO * among[1]))
-    place = np.full(FEATURES, -1)
+    place = np.full(FEATURES, -1, dtype=np.int32)
     place[used] = np.arange(used.size)
-    feature, sentence_of = place[feature][place[feature] >= 0], sentence_of[place[feature] >= 0]
-    silent = np.bincount(sentence_of, minlength=len(sentences)) == 0
+    known = place[feature] >= 0
+    feature, sentence_of = place[feature[known]], sentence_of[known]
+    silent = np.bincount(sentence_of, minlength=sizes.size) == 0
     w, moment, square = (np.zeros(used.size + 1) for _ in range(3))
     w[-1] = FIRST_BIAS
     share = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
     for step in range(1, EPOCHS + 1):
-        z = np.bincount(sentence_of, weights=w[feature], minlength=len(sentences)) + w[-1]
+        z = np.bincount(sentence_of, weights=w[feature], minlength=sizes.size) + w[-1]
         z[silent] = -np.inf
-        total = np.maximum(np.bincount(doc_of_sentence, weights=np.logaddexp(0, z), minlength=len(texts)), 1e-12)
+        total = np.maximum(np.bincount(doc_of_sentence, weights=np.logaddexp(0, z), minlength=labels.size), 1e-12)
         slope = np.where(toxic, -1 / np.expm1(np.minimum(total, 500)), 1.0) * share
         down = slope[doc_of_sentence] / (1 + np.exp(-z))
         gradient = np.append(np.bincount(feature, weights=down[sentence_of], minlength=used.size), down.sum())
@@ -146,17 +149,19 @@ def fit(docs: DataFrame, labels: DataFrame, learn: F.Column | None = None) -> Se
         part = usable.where(F.col("toxic") == toxic).orderBy(*order).limit(SAMPLE_PER_CLASS)
         chosen = part if chosen is None else chosen.unionByName(part)
 
-    @F.pandas_udf("array<array<int>>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([[[f for w in s for f in _features(w)] for s in _sentences(t)] for t in texts])
+    @F.pandas_udf("sizes array<int>, features array<int>")
+    def features(texts: pd.Series) -> pd.DataFrame:
+        found = [[[f for w in s for f in _features(w)] for s in _sentences(t)] for t in texts]
+        return pd.DataFrame({"sizes": [[len(s) for s in t] for t in found], "features": [[f for s in t for f in s] for t in found]})
 
     # The chosen ids are few by construction, so they travel to the documents.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = rows.select(F.col("toxic").cast("int").alias("toxic"), features("text").alias("features")).toPandas()
-    sample = sample[sample.features.map(len) > 0]
-    if sample.toxic.nunique() < 2:
+    sample = rows.select(F.col("toxic").cast("int").alias("toxic"), features("text").alias("f")).select("toxic", "f.*").toArrow()
+    toxic = sample["toxic"].to_numpy()
+    if np.unique(toxic).size < 2:
         return SentenceModel(np.zeros(FEATURES, dtype=np.float32), -np.inf)
-    return _fit(sample.toxic.to_numpy(), sample.features.tolist())
+    flat = lambda name: sample[name].combine_chunks().flatten().to_numpy()
+    return _fit(toxic, pc.list_value_length(sample["sizes"]).to_numpy(), flat("sizes"), flat("features"))
 
 
 def score_column(docs: DataFrame, model: SentenceModel, text: F.Column) -> F.Column:
