@@ -26,7 +26,7 @@ WINDOW = LENGTH - ANCHOR + 1
 # Bytes of a text that are looked at together.
 CHUNK = 1 << 22
 # Bytes of segments that share a suffix array, and the most different segments of an anchor that get one.
-ARRAY_BYTES = 1 << 21
+ARRAY_BYTES = 1 << 19
 MANY_SEGMENTS = 2000
 
 _random = np.random.default_rng(7)
