@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # How a text is cut before any merge; no token crosses these cuts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pre-tokens that a worker remembers, and the longest that it does.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 REMEMBERED_CHARS = 40
 KEYS_PER_BUCKET = 4
 MIXER = 0x9E3779B97F4A7C15

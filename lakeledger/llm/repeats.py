@@ -304,21 +304,23 @@ def without_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """``docs`` without the byte ranges listed for their ``doc_id`` and ``text_hash``.
 
     Adds ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``, the number of gapless
-    runs that went, and the further columns of ``ranges``. All columns and repeated rows stay.
+    runs that went, and the further columns of ``ranges``. Columns with these names are replaced; all others
+    and repeated rows stay.
     """
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cut(t, r) for t, r in zip(texts, ranges)], columns=["kept", "n_removed", "n_spans"])
 
+    more = ranges.columns[3:]
+    own = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans", *more)]
     rows = keyed(docs)
     of_row = ranges.select(F.col("doc_id").alias("of_doc_id"), F.col("text_hash").alias("of_text_hash"), *ranges.columns[2:])
-    more = ranges.columns[3:]
-    data = F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    data = F.encode(F.coalesce(rows["text"], F.lit("")), "utf-8")
     return (
         rows.join(of_row, _same_row(rows, of_row), "left")
-        .select(*[rows[c] for c in docs.columns], *[of_row[c] for c in more], F.octet_length(data).cast("long").alias("n_bytes"), cut(data, "ranges").alias("c"))
-        .select(*docs.columns, "n_bytes", "c.kept", "c.n_removed", "c.n_spans", *more)
+        .select(*[rows[c] for c in own], *[of_row[c] for c in more], F.octet_length(data).cast("long").alias("n_bytes"), cut(data, of_row["ranges"]).alias("c"))
+        .select(*own, "n_bytes", "c.kept", "c.n_removed", "c.n_spans", *more)
     )
 
 
