@@ -8,20 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the input table ``name`` stored under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, partitions: int | None = None, keep: bool = False) -> DataFrame:
-    """``df`` redistributed round-robin when it has fewer partitions than the cluster has cores.
-
-    A table stored as one unsplittable row group scans in a single task; spreading it before
-    joins, writes and row-multiplying steps lets them use every core. With ``keep`` the spread
-    rows are also cached, which stops later filters from being pushed back below the spread
-    into the single scan task, and lets the jobs of a session share the one scan. A frame that
-    already has enough partitions (any table stored as many files) is returned unchanged: no
-    shuffle and no cache.
-    """
-    cores = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        out = df.repartition(cores)
-        return out.cache() if keep else out
-    return df

@@ -1,8 +1,8 @@
 """Splitting one CSV line into fields, JVM-side, with double-quote rules.
 
-A field is split on commas outside double quotes. Spaces outside quotes are trimmed, a quoted
-field loses its quotes and ``""`` inside it stands for one ``"``. An unquoted field equal to one of
-the NULL tokens is NULL; a quoted one keeps its text.
+A line is split on commas outside double quotes, from the left. Spaces outside quotes are trimmed,
+quotes are removed wherever they stand, and ``""`` inside quotes stands for one ``"``. A field without
+quotes that equals one of the NULL tokens is NULL; a quoted one keeps its text.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line lies outside quotes.
-_OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A quoted part; one that is not closed runs to the end of the line.
+_QUOTED = '"((?:[^"]++|"")*+)(?:"|$)'
+# A field with the comma before it, read from the left.
+_FIELD = f',((?:[^",]++|{_QUOTED})*+)'
 
 
 def strip_line(line: Column, first_line: Column) -> Column:
@@ -24,7 +26,7 @@ def strip_line(line: Column, first_line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written (quotes and padding kept), as ``array<string>``."""
-    return F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
 def field_values(line: Column, null_tokens: Sequence[str]) -> Column:
@@ -33,8 +35,7 @@ def field_values(line: Column, null_tokens: Sequence[str]) -> Column:
 
     def clean(tok: Column) -> Column:
         t = F.trim(tok)
-        quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-        inner = F.regexp_replace(F.substring(t, 2, 1 << 30), '"$', "")
-        return F.when(quoted, F.regexp_replace(inner, '""', '"')).when(t.isin(tokens), F.lit(None)).otherwise(t)
+        plain = F.regexp_replace(F.regexp_replace(t, _QUOTED, "$1"), '""', '"')
+        return F.when(t.contains('"'), plain).when(t.isin(tokens), F.lit(None)).otherwise(t)
 
     return F.transform(raw_fields(line), clean)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.session import shared_root
+
 
 def running_total(
     df: DataFrame, order: Sequence[str | Column], value: str, out: str, partitions: int | None = None
@@ -20,7 +22,9 @@ def running_total(
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
+    shared_root(df.sparkSession)
+    # Both branches below need the same ranges, but each evaluation would sample its own boundaries.
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local",
         F.sum(value).over(Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)),
@@ -49,7 +53,8 @@ def next_value(df: DataFrame, col: str, out: str, partitions: int | None = None)
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     values = df.select(col).distinct()
-    ranged = values.repartitionByRange(n, col).withColumn("_range", F.spark_partition_id())
+    shared_root(df.sparkSession)
+    ranged = values.repartitionByRange(n, col).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_next", F.lead(col).over(Window.partitionBy("_range").orderBy(col)))
     heads = ranged.groupBy("_range").agg(F.min(col).alias("_head"))
     following = heads.select(

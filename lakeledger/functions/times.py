@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DD, 'T' or a space, HH:MM:SS, then optionally Z or a +HH:MM / -HH:MM offset.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(Z|([+-])(\d{2}):(\d{2}))?\z"
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)(Z|([+-])(\d{2}):(\d{2}))?\z"
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 

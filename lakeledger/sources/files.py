@@ -90,7 +90,7 @@ def parquet_footers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                     errors.append(None)
                 except Exception as exc:  # an unreadable file is reported, not skipped
                     schemas.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"path": pdf["path"], "footer": schemas, "error": errors})
 
     listed = spark.createDataFrame([(p,) for p in paths], "path string")
