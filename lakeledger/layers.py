@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from lakeledger.operators.publish import publish_current_view, publish_view
 from lakeledger.schemas import DETAIL_VIEW_COLUMNS, ENRICHED_COLUMNS, ENRICHED_DDL, SUMMARY_COLUMNS, SUMMARY_KEY
-from lakeledger.storage import Lakehouse, merge_by_key
+from lakeledger.storage import Lakehouse, merge_by_key, written_once
 
 SILVER_ENRICHED = "results_enriched"
 CURATED_SUMMARY = "cohort_summary"
 CURATED_COMPARISON = "run_comparison"
-SUMMARY_VIEW = "analytics_cohort_summary"
-DETAIL_VIEW = "analytics_results_detail"
+SUMMARY_VIEW = "analytics.cohort_summary"
+DETAIL_VIEW = "analytics.results_detail"
 
 
 def now_utc() -> dt.datetime:
@@ -32,8 +32,8 @@ SILVER_PARTITIONS = ("valuation_date",)
 def append_enriched(lake: Lakehouse, enriched: DataFrame, load_id: int, processed_at: dt.datetime | None = None) -> None:
     """Append enriched rows to the silver table with a processed time.
 
-    Silver is partitioned by valuation date (then load id), so recomputing the cohort groups of
-    one batch reads only the valuation dates that batch touched.
+    Silver is partitioned by load id, then by valuation date, so readers of one load or of some
+    dates read only their folders.
     """
     rows = enriched.select(*ENRICHED_COLUMNS).withColumn("_processed_at", stamp(processed_at))
     lake.append("silver", SILVER_ENRICHED, rows, load_id, partition_by=SILVER_PARTITIONS)
@@ -55,7 +55,8 @@ def merge_summary(lake: Lakehouse, summary: DataFrame, updated_at: dt.datetime |
     Matched keys take the new measures and update time, new keys are inserted and other rows
     are kept. The merged table is written as a new version, never over the one being read.
     """
-    source = summary.select(*SUMMARY_COLUMNS).withColumn("_updated_at", stamp(updated_at))
+    # The merge reads its source several times; groups are few, so they are written first.
+    source = written_once(summary.select(*SUMMARY_COLUMNS).withColumn("_updated_at", stamp(updated_at)), "summary-source")
     target = lake.current("curated", CURATED_SUMMARY, source.schema)
     return lake.write_version("curated", CURATED_SUMMARY, merge_by_key(target, source, SUMMARY_KEY))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +50,16 @@ def enrich(results: DataFrame, metadata: DataFrame, metadata_bound: int | None =
     ).select(*ENRICHED_COLUMNS)
 
 
-def enrich_as_arrived(results: DataFrame, metadata: DataFrame, metadata_bound: int | None = None) -> DataFrame:
+def enrich_as_arrived(
+    results: DataFrame, metadata: DataFrame, metadata_bound: int | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Like ``enrich``, but each result joins only metadata that had landed when it arrived.
 
     A metadata line counts for a result row when its file time is at or before the result's
     file time. This is what per-minute enrichment of new rows produces: a row whose run had
     no metadata yet keeps NULL metadata for good. The join is an equi-join on ``run_id`` with
-    the time condition evaluated inside the (broadcast) hash join.
+    the time condition evaluated inside the (broadcast) hash join. ``carry`` names further columns
+    of ``results`` to keep.
     """
     meta = metadata.select(
         "run_id",
@@ -82,4 +87,5 @@ def enrich_as_arrived(results: DataFrame, metadata: DataFrame, metadata_bound: i
         "file_row_index",
         "meta_source_file",
         "meta_line_number",
+        *carry,
     )

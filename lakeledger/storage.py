@@ -1,8 +1,8 @@
 """Table storage on a shared folder: append-only tables and versioned keyed tables.
 
 * Append-only tables (raw, silver, rejects, load history) are Parquet partitioned by
-  ``load_id``. A load writes only its own partition with dynamic partition overwrite, so a
-  retried or replayed load replaces its earlier attempt instead of adding to it.
+  ``load_id``. A load overwrites the folder of its own id and no other, so a retried or
+  replayed load replaces its earlier attempt whole, also when it has fewer rows or none.
 * Keyed tables (the cohort summary) are written whole into a new version folder on every
   merge and the highest finished version is current, so a merge never overwrites the files
   it is reading.
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lakeledger.session import new_run_dir
+
 VERSION_PREFIX = "version="
 
 
@@ -43,6 +45,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` from a copy in the shared folder, so that several uses compute it only once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Lakehouse:
     """The four layers (raw, silver, curated, analytics) under one root folder."""
 
@@ -58,16 +67,13 @@ class Lakehouse:
     def append(self, layer: str, table: str, rows: DataFrame, load_id: int, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` as the ``load_id`` partition of the table, replacing an earlier attempt.
 
-        ``partition_by`` adds leading partition columns (for example the valuation date), so
-        readers that filter on them read only the matching folders.
+        ``partition_by`` adds partition columns below the load (for example the valuation date),
+        so readers that filter on them read only the matching folders.
         """
-        (
-            rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by, "load_id")
-            .parquet(self.path(layer, table))
-        )
+        writer = rows.drop("load_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(layer, table)}/load_id={load_id}")
 
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
         """All rows of an append-only table; an empty frame of ``schema`` before the first load.

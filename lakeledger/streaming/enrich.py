@@ -99,15 +99,13 @@ def enrichment_from_loads_writer(
         if not ids:
             return
         raw = lake.read("raw", RESULTS.name).filter(F.col("load_id").isin(ids))
-        results = raw.select(*RESULTS.columns, "load_id")
-        enriched = enrich_as_arrived(results.drop("load_id"), metadata_now()).join(
-            results.select("source_file", "file_row_index", "load_id"), ["source_file", "file_row_index"]
-        )
-        rows = enriched.select(*ENRICHED_COLUMNS, "load_id").withColumn("_processed_at", stamp())
+        rows = enrich_as_arrived(raw.select(*RESULTS.columns, "load_id"), metadata_now(), carry=["load_id"])
         (
-            rows.write.mode("overwrite")
+            rows.select(*ENRICHED_COLUMNS, "load_id")
+            .withColumn("_processed_at", stamp())
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SILVER_PARTITIONS, "load_id")
+            .partitionBy("load_id", *SILVER_PARTITIONS)
             .parquet(lake.path("silver", SILVER_ENRICHED))
         )
         if with_summary:

@@ -1,139 +1,93 @@
 """Incremental refresh of the two derived tables: enriched results and their cohort summary.
 
-The enriched table is partitioned by run. A refresh rebuilds exactly the runs touched by new
-results or new metadata: their result rows are the distinct rows already in their partitions
-plus the batch's new rows, enriched again against all current metadata of those runs, so
-metadata that lands after its results repairs the run's rows. Only the touched runs'
-folders are read and replaced.
-
-Next to it, a partials table holds, per run and cohort group, the exact row count, decimal
-sums and ratio sum and count of that run's enriched rows; it is replaced run by run together
-with the enriched table. The summary refresh recomputes every group a touched run had or now
-has from all runs' partials (sums of exact partial sums, and the mean ratio as total sum over
-total count, rounded once), drops groups left without rows, and writes a new version. Each
-refresh logs one row to the refresh history.
+Each refresh appends what its new files add: the new results joined to all run metadata, and the
+earlier results joined to the new metadata lines. Files of earlier refreshes stay as they are.
+Results whose run has no metadata yet wait in a table of their own, which is written anew by every
+refresh, so metadata that lands after its results completes their rows.
+
+Next to the enriched rows, a refresh appends their exact sums per cohort group. The summary is
+built from those sums and the waiting rows, never from all enriched rows. Each refresh logs one row
+per table to the refresh history. All its writes replace those of an earlier attempt.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeledger.functions.joins import broadcast_if_small
 from lakeledger.layers import now_utc
 from lakeledger.operators.enrich import enrich
 from lakeledger.operators.summary import cohort_partials, summary_from_partials
-from lakeledger.schemas import (
-    ENRICHED_COLUMNS,
-    ENRICHED_DDL,
-    RESULT_COLUMNS,
-    SUMMARY_COLUMNS,
-    SUMMARY_DDL,
-    SUMMARY_KEY,
-)
+from lakeledger.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, SUMMARY_COLUMNS, SUMMARY_DDL
 from lakeledger.sources.loader import METADATA_BY_HEADER, RESULTS, committed_rows, load_new_files
-from lakeledger.storage import Lakehouse, path_exists
+from lakeledger.storage import Lakehouse, list_children
 
 ENRICHED_DT = "results_enriched_dt"
+WAITING_DT = "results_waiting_dt"
 PARTIALS_DT = "cohort_partials_dt"
 SUMMARY_DT = "cohort_summary_dt"
 REFRESH_HISTORY = "refresh_history"
-RUN_PARTITION = "_run"
 REFRESH_LOAD_BASE = 5 * 10**12
 REFRESH_HISTORY_SCHEMA = (
     "name string, state string, refresh_start_time timestamp_ntz, refresh_end_time timestamp_ntz, rows_written bigint"
 )
 
 
-def run_partials(enriched: DataFrame) -> DataFrame:
-    """Per run and cohort group: row count, exact sums and the CSM ratio's sum and count."""
-    return cohort_partials(enriched, ("run_id",))
-
-
 class DerivedTables:
-    """The refreshed enriched table, its per-run partials and the cohort summary of one lakehouse."""
+    """The refreshed enriched table, its cohort sums and the cohort summary of one lakehouse."""
 
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.spark = lake.spark
 
-    def _path(self, table: str) -> str:
-        return self.lake.path("silver", table)
-
-    def _by_run(self, table: str, schema) -> DataFrame:
-        path = self._path(table)
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema).withColumn(RUN_PARTITION, F.lit(None).cast("string"))
-        with_run = StructType([*schema.fields, StructField(RUN_PARTITION, StringType())])
-        return self.spark.read.schema(with_run).parquet(path)
-
     def enriched(self) -> DataFrame:
         """Current rows of the refreshed enriched table."""
-        return self._by_run(ENRICHED_DT, self._schema(ENRICHED_DDL)).select(*ENRICHED_COLUMNS)
-
-    def partials(self) -> DataFrame:
-        return self._by_run(PARTIALS_DT, run_partials(self.spark.createDataFrame([], self._schema(ENRICHED_DDL))).schema)
+        matched = self.lake.read("silver", ENRICHED_DT, self._schema(ENRICHED_DDL))
+        return matched.select(*ENRICHED_COLUMNS).unionByName(self._waiting())
+
+    def _waiting(self, before: int | None = None) -> DataFrame:
+        """Results without metadata as the latest refresh (or the latest ``before`` one) left them."""
+        names = list_children(self.spark, self.lake.path("silver", WAITING_DT))
+        ids = [int(n.removeprefix("load_id=")) for n in names if n.startswith("load_id=")]
+        ids = [i for i in ids if before is None or i < before]
+        schema = self._schema(ENRICHED_DDL)
+        if not ids:
+            return self.spark.createDataFrame([], schema).select(*ENRICHED_COLUMNS)
+        return self.lake.read_load("silver", WAITING_DT, max(ids), schema).select(*ENRICHED_COLUMNS)
 
     def summary(self) -> DataFrame:
         """Current rows of the refreshed cohort summary."""
         return self.lake.current("curated", SUMMARY_DT, self._schema(SUMMARY_DDL)).select(*SUMMARY_COLUMNS)
 
     def refresh_history(self) -> DataFrame:
-        return self.lake.read("analytics", REFRESH_HISTORY, self.spark.createDataFrame([], REFRESH_HISTORY_SCHEMA).schema)
+        return self.lake.read("analytics", REFRESH_HISTORY, self._schema(REFRESH_HISTORY_SCHEMA))
 
-    def refresh_enriched(self, new_results: DataFrame, metadata: DataFrame, touched_runs: list[str], refresh_id: int) -> str:
-        """Rebuild the touched runs; returns the folder holding the groups they touched."""
+    def refresh_enriched(
+        self, new_results: DataFrame, old_results: DataFrame, new_metadata: DataFrame, metadata: DataFrame, refresh_id: int
+    ) -> None:
+        """Append the rows that new results and new metadata add; ``metadata`` includes the new lines."""
         start = now_utc()
-        work = f"{self.lake.root}/_work/refresh_{refresh_id}_{uuid.uuid4().hex}"
-        mine = F.col(RUN_PARTITION).isin(touched_runs)
-        old = self._by_run(ENRICHED_DT, self._schema(ENRICHED_DDL)).filter(mine)
-        self.partials().filter(mine).select(*SUMMARY_KEY).distinct().write.parquet(f"{work}/groups_before")
-        row_cols = [*RESULT_COLUMNS, "source_file", "file_row_index"]
-        prior = old.select(*row_cols)
-        results = prior.unionByName(new_results.select(*row_cols)).dropDuplicates(["source_file", "file_row_index"])
-        runs = self.spark.createDataFrame([(r,) for r in touched_runs], "run_id string")
-        fresh = enrich(results, metadata.join(broadcast_if_small(runs, len(touched_runs)), "run_id", "left_semi"))
-        # Stage first: the new rows are computed from the very folders they replace.
-        fresh.withColumn(RUN_PARTITION, F.col("run_id")).write.partitionBy(RUN_PARTITION).parquet(f"{work}/enriched")
-        staged = self.spark.read.parquet(f"{work}/enriched")
-        self._replace_runs(ENRICHED_DT, staged)
-        partials = run_partials(staged.drop(RUN_PARTITION)).withColumn(RUN_PARTITION, F.col("run_id"))
-        self._replace_runs(PARTIALS_DT, partials)
-        partials.select(*SUMMARY_KEY).distinct().write.parquet(f"{work}/groups_after")
-        self._log(2 * refresh_id, "RESULTS_ENRICHED_DT", start, staged.count())
-        return work
-
-    def refresh_summary(self, work: str, refresh_id: int) -> None:
-        """Recompute the touched groups from all runs' partials and write the next summary version."""
+        known = F.col("meta_source_file").isNotNull()
+        arrived = enrich(new_results, metadata)
+        added = arrived.filter(known).unionByName(enrich(old_results, new_metadata).filter(known))
+        self.lake.append("silver", ENRICHED_DT, added, refresh_id)
+        named = new_metadata.select("run_id").distinct()
+        waiting = self._waiting(refresh_id).join(named, "run_id", "left_anti").select(*ENRICHED_COLUMNS)
+        self.lake.append("silver", WAITING_DT, waiting.unionByName(arrived.filter(~known)), refresh_id)
+        written = self.lake.read_load("silver", ENRICHED_DT, refresh_id, self._schema(ENRICHED_DDL))
+        self.lake.append("silver", PARTIALS_DT, cohort_partials(written), refresh_id)
+        self._log(2 * refresh_id, "RESULTS_ENRICHED_DT", start, written.count())
+
+    def refresh_summary(self, refresh_id: int) -> None:
+        """Write the next summary version from the sums of all refreshes and the waiting rows."""
         start = now_utc()
-        touched = self.spark.read.parquet(f"{work}/groups_before").unionByName(
-            self.spark.read.parquet(f"{work}/groups_after")
-        ).distinct()
-        keys = list(SUMMARY_KEY)
-        recomputed = summary_from_partials(self.partials().join(broadcast_if_small(touched), keys, "left_semi"))
-        kept = self.summary().join(touched, keys, "left_anti")
-        out = self.lake.write_version("curated", SUMMARY_DT, kept.unionByName(recomputed))
+        waiting = cohort_partials(self._waiting())
+        sums = self.lake.read("silver", PARTIALS_DT, waiting.schema).select(*waiting.columns)
+        out = self.lake.write_version("curated", SUMMARY_DT, summary_from_partials(sums.unionByName(waiting)))
         self._log(2 * refresh_id + 1, "COHORT_SUMMARY_DT", start, self.spark.read.parquet(out).count())
 
-    def _replace_runs(self, table: str, rows: DataFrame) -> None:
-        """Overwrite the run folders present in ``rows``; other runs' folders stay as they are.
-
-        Rows are range-partitioned on the run first, so each run is written by a few tasks
-        (a large run by several) instead of every task writing a file into every run folder.
-        """
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            rows.repartitionByRange(n, RUN_PARTITION, *[c for c in ("source_file", "file_row_index") if c in rows.columns])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN_PARTITION)
-            .parquet(self._path(table))
-        )
-
     def _log(self, log_id: int, name: str, start: dt.datetime, rows: int) -> None:
         row = [(name, "SUCCEEDED", start, now_utc(), rows)]
         self.lake.append("analytics", REFRESH_HISTORY, self.spark.createDataFrame(row, REFRESH_HISTORY_SCHEMA), log_id)
@@ -146,8 +100,7 @@ def refresh_writer(listing: DataFrame, lake: Lakehouse, result_rows: DataFrame,
     """A ``DataStreamWriter`` that loads each batch of new landing files and refreshes both tables.
 
     New result files go to the raw results table, new metadata files to the raw metadata table
-    (bound by header), each under a load id derived from the batch id. The runs present in
-    either load (a run-level list, small) are then refreshed.
+    (bound by header), each under a load id derived from the batch id.
     """
     tables = DerivedTables(lake)
 
@@ -157,15 +110,25 @@ def refresh_writer(listing: DataFrame, lake: Lakehouse, result_rows: DataFrame,
         try:
             base = REFRESH_LOAD_BASE + 2 * batch_id
             new_results = load_new_files(lake, RESULTS, files, result_rows, base)
-            new_meta = load_new_files(lake, METADATA_BY_HEADER, files, metadata_lines, base + 1)
-            runs = new_results.select("run_id").unionByName(new_meta.select("run_id")).filter(F.col("run_id").isNotNull()).distinct()
-            touched = sorted(r.run_id for r in runs.collect())
-            if not touched:
+            new_metadata = load_new_files(lake, METADATA_BY_HEADER, files, metadata_lines, base + 1)
+            if new_results.isEmpty() and new_metadata.isEmpty():
                 return
+            old_results = committed_rows(lake, RESULTS, result_rows).filter(F.col("load_id") != base)
             metadata = committed_rows(lake, METADATA_BY_HEADER, metadata_lines)
-            work = tables.refresh_enriched(new_results, metadata, touched, batch_id)
-            tables.refresh_summary(work, batch_id)
+            tables.refresh_enriched(new_results, old_results, new_metadata, metadata, batch_id)
+            tables.refresh_summary(batch_id)
         finally:
             files.unpersist()
 
     return listing.writeStream.queryName("refresh_derived").foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+
+
+def start_refresh(
+    listing: DataFrame, lake: Lakehouse, result_rows: DataFrame, metadata_lines: DataFrame, checkpoint: str, every: str = "1 minute"
+):
+    """Start the standing refresh.
+
+    Enriched results may lag their files by a minute and the summary by five; refreshing both
+    every minute keeps both.
+    """
+    return refresh_writer(listing, lake, result_rows, metadata_lines, checkpoint).trigger(processingTime=every).start()
