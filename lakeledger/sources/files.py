@@ -12,7 +12,9 @@ row's position in its file.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
+from urllib.parse import quote, urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,11 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeledger.schemas import RESULT_AMOUNTS, RESULT_IDS
+from lakeledger.storage import written_once
+
+# Kinds of paths whose Parquet footers can be read one by one.
+FOOTER_SCHEMES = {"", "file", "s3", "s3a", "s3n", "gs", "hdfs", "viewfs", "abfs", "abfss"}
 
 
 def _file_columns() -> list[Column]:
+    # The reader encodes special characters of a path; a listing does not.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return [
-        F.col("_metadata.file_path").alias("source_file"),
+        path.alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified_at"),
     ]
 
@@ -74,19 +82,33 @@ def read_json_arrays(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def parquet_footers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Per file: its footer schema as a JSON list of [name, type], or the error reading it.
 
-    Footers are read by the executors with pyarrow, one task per slice of the path list.
+    Footers are read by the executors with pyarrow, one task per slice of the path list. A path
+    whose scheme pyarrow does not know stops the job, since it says nothing about the file.
     """
+    unknown = {urlsplit(p).scheme for p in paths} - FOOTER_SCHEMES
+    if unknown:
+        raise ValueError(f"cannot read Parquet footers from {sorted(unknown)} paths")
 
-    def read(batches):
+    def footer(path: str) -> str:
+        """Column names and types of a Parquet file as JSON, through the filesystem that the path's scheme names."""
         import pyarrow.parquet as pq
+        from pyarrow import fs
 
+        scheme = urlsplit(path).scheme
+        if scheme in ("", "file"):
+            found = pq.read_schema(path.removeprefix("file:"))
+        else:
+            store, inner = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@%"))
+            with store.open_input_file(inner) as file:
+                found = pq.read_schema(file)
+        return json.dumps([[f.name, str(f.type)] for f in found])
+
+    def read(batches):
         for pdf in batches:
             schemas, errors = [], []
             for p in pdf["path"]:
-                local = p[len("file:"):] if p.startswith("file:") else p
                 try:
-                    sch = pq.read_schema(local)
-                    schemas.append(json.dumps([[f.name, str(f.type)] for f in sch]))
+                    schemas.append(footer(p))
                     errors.append(None)
                 except Exception as exc:  # an unreadable file is reported, not skipped
                     schemas.append(None)
@@ -107,11 +129,10 @@ def read_parquet_by_name(spark: SparkSession, paths: Sequence[str], target: Stru
     (with ``source_file``, ``file_modified_at`` and ``file_row_index``) and the files that could
     not be read, with their errors.
     """
-    footers = parquet_footers(spark, paths).persist()
-    # The driver holds the file list of any file scan, so the manifest is grouped there.
-    groups: dict[str, list[str]] = {}
-    for row in footers.filter(F.col("error").isNull()).select("footer", "path").collect():
-        groups.setdefault(row["footer"], []).append(row["path"])
+    footers = written_once(parquet_footers(spark, paths), "footers")
+    # The driver holds the file list of any file scan; each distinct footer reaches it once.
+    by_footer = footers.filter(F.col("error").isNull()).groupBy("footer").agg(F.collect_list("path").alias("paths"))
+    groups = {row["footer"]: row["paths"] for row in by_footer.collect()}
     failed = footers.filter(F.col("error").isNotNull()).select("path", "error")
     parts = []
     for footer, group_paths in groups.items():

@@ -18,7 +18,6 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ from lakeledger.schemas import (
     RESULTS_TABLE,
 )
 from lakeledger.sources import conform, metadata
-from lakeledger.storage import Lakehouse
+from lakeledger.storage import Lakehouse, written_once
 
 HISTORY_TABLE = "load_history"
 HISTORY_COLUMNS = (
@@ -75,6 +74,10 @@ METADATA_BY_POSITION = RawTable(METADATA_TABLE, metadata.check_by_position, META
 METADATA_BY_HEADER = RawTable(METADATA_TABLE, metadata.check_by_header, METADATA_COLUMNS + LINE_COLUMNS, "line_number")
 
 
+class LoadAborted(Exception):
+    """A load that must be free of errors found one."""
+
+
 def contents_of(files: DataFrame, content: DataFrame) -> DataFrame:
     """The raw rows of the listed files (a semi join on the file path)."""
     paths = files.select(F.col("path").alias("source_file")).distinct()
@@ -138,53 +141,59 @@ def load_files(
     content: Content,
     load_id: int,
     loaded_at: dt.datetime | None = None,
+    on_error: str = "continue",
 ) -> DataFrame:
     """Load ``files`` (a listing) into ``spec``'s raw table; return the rows this load appended.
 
     A file the reader could not open is recorded with status LOAD_FAILED and its error; its
-    rows are neither loaded nor silently skipped.
+    rows are neither loaded nor silently skipped. With ``on_error="abort"`` any rejected row or
+    unreadable file raises ``LoadAborted`` before anything is written to the tables.
     """
+    if on_error not in ("continue", "abort"):
+        raise ValueError(f"on_error is continue or abort, not {on_error}")
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(loaded_at).cast("timestamp_ntz")
     rows, unreadable = _read_content(files, content)
-    checked = spec.check(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = checked.filter(F.size(conform.ERRORS) == 0).select(*spec.columns).withColumn("_loaded_at", stamp)
-        lake.append("raw", spec.name, good, load_id)
-        bad = checked.filter(F.size(conform.ERRORS) > 0).select(
-            "source_file", spec.position, F.explode(conform.ERRORS).alias("e")
-        ).select(
-            F.lit(spec.name).alias("table_name"), "source_file", F.col(spec.position).alias("position"),
-            "e.column_name", "e.error",
-        )
-        lake.append("raw", spec.rejects, bad, load_id)
-        report = file_report(checked, files)
-        if unreadable is not None:
-            failed = unreadable.select(F.col("path").alias("source_file"), F.col("error").alias("_read_error"))
-            report = report.join(broadcast_if_small(failed), "source_file", "left").select(
-                "source_file",
-                "file_bytes",
-                "rows_parsed",
-                "rows_loaded",
-                "rows_rejected",
-                F.when(F.col("_read_error").isNotNull(), F.lit("LOAD_FAILED")).otherwise(F.col("status")).alias("status"),
-                F.coalesce("_read_error", "first_error_message").alias("first_error_message"),
-            )
-        history = report.select(
-            F.lit(load_id).cast("bigint").alias("load_id"),
-            F.lit(spec.name).alias("table_name"),
-            F.col("source_file").alias("file"),
-            F.col("file_bytes").cast("bigint"),
+    checked = written_once(spec.check(rows), "checked-rows")
+    if on_error == "abort":
+        bad_rows = checked.filter(F.size(conform.ERRORS) > 0).select("source_file")
+        first = bad_rows.first() or (unreadable.select("path").first() if unreadable is not None else None)
+        if first:
+            raise LoadAborted(f"load {load_id} of {spec.name}: errors in {first[0]}")
+    good = checked.filter(F.size(conform.ERRORS) == 0).select(*spec.columns).withColumn("_loaded_at", stamp)
+    lake.append("raw", spec.name, good, load_id)
+    bad = checked.filter(F.size(conform.ERRORS) > 0).select(
+        "source_file", spec.position, F.explode(conform.ERRORS).alias("e")
+    ).select(
+        F.lit(spec.name).alias("table_name"), "source_file", F.col(spec.position).alias("position"),
+        "e.column_name", "e.error",
+    )
+    lake.append("raw", spec.rejects, bad, load_id)
+    report = file_report(checked, files)
+    if unreadable is not None:
+        failed = unreadable.select(F.col("path").alias("source_file"), F.col("error").alias("_read_error"))
+        report = report.join(broadcast_if_small(failed), "source_file", "left").select(
+            "source_file",
+            "file_bytes",
             "rows_parsed",
             "rows_loaded",
             "rows_rejected",
-            "status",
-            stamp.alias("last_load_time"),
-            "first_error_message",
+            F.when(F.col("_read_error").isNotNull(), F.lit("LOAD_FAILED")).otherwise(F.col("status")).alias("status"),
+            F.coalesce("_read_error", "first_error_message").alias("first_error_message"),
         )
-        lake.append("raw", HISTORY_TABLE, history.drop("load_id"), load_id)
-    finally:
-        checked.unpersist()
+    history = report.select(
+        F.lit(load_id).cast("bigint").alias("load_id"),
+        F.lit(spec.name).alias("table_name"),
+        F.col("source_file").alias("file"),
+        F.col("file_bytes").cast("bigint"),
+        "rows_parsed",
+        "rows_loaded",
+        "rows_rejected",
+        "status",
+        stamp.alias("last_load_time"),
+        "first_error_message",
+    )
+    lake.append("raw", HISTORY_TABLE, history.drop("load_id"), load_id)
     return lake.read_load("raw", spec.name, load_id, good.schema).select(*spec.columns)
 
 
@@ -242,6 +251,7 @@ def load_new_files(
     force: bool = False,
     size_limit: int = 0,
     loaded_at: dt.datetime | None = None,
+    on_error: str = "continue",
 ) -> DataFrame:
     """Route ``listing``, pick the table's files not yet loaded and load them.
 
@@ -257,7 +267,7 @@ def load_new_files(
         files = files_to_load(routed, history, spec.name, force=force, size_limit=size_limit).drop("cumulative_bytes")
     else:
         files = pending_files(routed, history, spec.name, force=force)
-    return load_files(lake, spec, files, content, load_id, loaded_at)
+    return load_files(lake, spec, files, content, load_id, loaded_at, on_error)
 
 
 def load_errors(lake: Lakehouse, spec: RawTable, load_id: int | None = None) -> DataFrame:
