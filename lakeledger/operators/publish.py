@@ -81,28 +81,40 @@ def share_by_consumer(summary: DataFrame, entitlements: DataFrame) -> DataFrame:
     return both.dropDuplicates(["consumer", "cohort_id", "valuation_date", "reporting_standard"])
 
 
+def write_shares(shares: DataFrame, path: str) -> DataFrame:
+    """Write one folder ``share=<consumer>`` per consumer and return the rows read back.
+
+    The files keep the ``consumer`` column, so names like 007 stay text.
+    """
+    shares.withColumn("share", F.col("consumer")).write.partitionBy("share").parquet(path)
+    return shares.sparkSession.read.schema(shares.schema).parquet(path).select(*shares.columns)
+
+
+def _create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace the lasting view ``database.view``, which other sessions can read too."""
+    database, view = name.split(".")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS {query}")
+
+
 def publish_view(spark: SparkSession, name: str, table_path: str, columns: Sequence[str], where: str | None = None) -> None:
-    """Register ``name`` as a view over the Parquet table at ``table_path``.
+    """Register ``name`` (``database.view``) as a view over the Parquet table at ``table_path``.
 
     The view is stored as SQL text over the path, so every query re-lists the table and sees
     its current files; nothing is copied.
     """
     cols = ", ".join(f"`{c}`" for c in columns)
-    sql = f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM parquet.`{table_path}`"
-    if where:
-        sql += f" WHERE {where}"
-    spark.sql(sql)
+    query = f"SELECT {cols} FROM parquet.`{table_path}`"
+    _create_view(spark, name, f"{query} WHERE {where}" if where else query)
 
 
 def publish_current_view(spark: SparkSession, name: str, table_root: str, columns: Sequence[str], version_column: str = "version") -> None:
-    """Register ``name`` as a view of the newest version of a versioned table under ``table_root``.
+    """Register ``name`` (``database.view``) as a view of the newest version of a versioned table under ``table_root``.
 
     Versions are folders ``version=N``; a version's files become visible only when its write
     commits, so the greatest visible version is the newest finished one. The view is SQL text
     and picks that version again on every read, so it never goes stale after a merge.
     """
     cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(
-        f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM parquet.`{table_root}` "
-        f"WHERE `{version_column}` = (SELECT max(`{version_column}`) FROM parquet.`{table_root}`)"
-    )
+    newest = f"SELECT max(`{version_column}`) FROM parquet.`{table_root}`"
+    _create_view(spark, name, f"SELECT {cols} FROM parquet.`{table_root}` WHERE `{version_column}` = ({newest})")

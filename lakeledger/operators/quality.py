@@ -152,7 +152,7 @@ def resent_files(rows: DataFrame, columns, suffix: str = RESEND_SUFFIX) -> DataF
         *columns,
     )
     pairs = tagged.filter("is_resend").select("original_file", "resend_file").distinct()
-    both = tagged.join(broadcast_if_small(pairs.select("original_file")), "original_file", "left_semi")
+    both = tagged.join(pairs.select("original_file"), "original_file", "left_semi")
     counts = both.groupBy("original_file", *columns).agg(
         F.count(F.when(~F.col("is_resend"), 1)).alias("n_original"), F.count(F.when(F.col("is_resend"), 1)).alias("n_resend")
     )

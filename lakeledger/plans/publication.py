@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.operators.publish import detail_view, entitled_rows, restrict_rows, share_by_consumer
+from lakeledger.operators.publish import detail_view, entitled_rows, restrict_rows, share_by_consumer, write_shares
 from lakeledger.operators.summary import cohort_summary
 from lakeledger.plans.inputs import Inputs
 from lakeledger.plans.raw import CONFORMED_RESULTS_SQL
@@ -48,14 +48,12 @@ def consumer_share(spark: SparkSession, root: str) -> DataFrame:
     """The cohort summary rows every consumer is entitled to, one folder per consumer.
 
     Access control stays with the storage: each consumer's section is its own folder
-    ``consumer=<name>`` that can be granted separately.
+    ``share=<name>`` that can be granted separately.
     """
     inputs = Inputs(spark, root)
     lake = Lakehouse(spark, new_run_dir(spark, "publish_consumer_share"))
     rows = share_by_consumer(cohort_summary(inputs.enriched), inputs.table("entitlements"))
-    out = lake.path("analytics", SHARE_FOLDER)
-    rows.write.partitionBy("consumer").parquet(out)
-    return spark.read.parquet(out).select("consumer", *SUMMARY_COLUMNS)
+    return write_shares(rows.select("consumer", *SUMMARY_COLUMNS), lake.path("analytics", SHARE_FOLDER))
 
 
 def latest_results_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
