@@ -267,8 +267,9 @@ def _counted_parts(contents: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges of every document (``doc_id``, ``text_hash``) that are repeated somewhere in ``docs``."""
-    rows = _segment_rows(docs)
-    again = rows.groupBy("anchor").count().where("count > 1").select("anchor")
+    rows = stored(_segment_rows(docs), "all-segments")
+    # From a written table both sides of the join are shuffled, so Spark can split a very frequent anchor.
+    again = stored(rows.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     kept = stored(rows.join(again, "anchor"), "segments")
     sample = F.min(F.struct(*ROW, "start", "length")).alias("sample")
     distinct = stored(kept.groupBy("anchor", "digest").agg(F.count("*").alias("times"), sample), "distinct-segments")
