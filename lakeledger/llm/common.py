@@ -10,8 +10,22 @@ from pyspark.sql import functions as F
 from lakeledger.session import new_run_dir
 
 
+# Most bytes of rows that Spark hands to Python at once, where the session does not say.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches for the rest of the session, unless it has a limit of its own.
+
+    A worker holds several copies of a batch and keeps that memory for later tasks.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The ``documents`` table below ``root``."""
+    """The ``documents`` table below ``root``, in a session with limited batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
