@@ -1,7 +1,8 @@
 """Deduplication of passages by content-defined chunks.
 
 A gear hash over the last 32 bytes decides where a chunk ends, so an insertion moves the boundaries next
-to it and no others. Chunks are compared by digest: of equal chunks the first one stays.
+to it and no others. Chunks are compared by digest: of equal chunks the first one stays. A short rest at
+the end of a text is compared together with the chunk before it, so it goes from copies and not by chance.
 """
 
 from __future__ import annotations
@@ -50,21 +51,23 @@ def chunk_ends(data: bytes) -> list[int]:
 def chunked(docs: DataFrame) -> DataFrame:
     """``digest``, ``start`` and ``length`` of every chunk, with the ``doc_id`` and ``text_hash`` of its row.
 
-    Chunks shorter than ``LEAST_BYTES``, which only end a text, are left out: they repeat by chance.
+    A chunk shorter than ``LEAST_BYTES`` ends its text. Its digest includes the chunk before it, since so few
+    bytes repeat by chance; without one it is the whole text. No other chunk has such a digest, because where
+    a chunk ends depends on its own bytes only.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, digest, starts, lengths = [], [], [], []
             for i, text in enumerate(batch.column(2)):
-                data, start = (text.as_py() or "").encode("utf-8", "surrogatepass"), 0
+                data, before, start = (text.as_py() or "").encode("utf-8", "surrogatepass"), 0, 0
                 for end in chunk_ends(data):
-                    if end - start >= LEAST_BYTES:
-                        row.append(i)
-                        digest.append(xxhash.xxh3_64_intdigest(data[start:end]))
-                        starts.append(start)
-                        lengths.append(end - start)
-                    start = end
+                    compared = start if end - start >= LEAST_BYTES else before
+                    row.append(i)
+                    digest.append(xxhash.xxh3_64_intdigest(data[compared:end]))
+                    starts.append(start)
+                    lengths.append(end - start)
+                    before, start = start, end
             rows = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [

@@ -93,7 +93,17 @@ def test_chunks_cover_the_text_and_survive_an_insertion(texts):
 def test_repeated_chunks_stay_once(docs):
     found = by_id(chunks.without_repeated_chunks(docs), "n_bytes", "n_removed", "n_repeated")
     assert found[10][1] == 0 and found[10][2] > 0
-    assert found[11][1] > 0.9 * found[11][0]
+    assert found[11][1] == found[11][0]
+
+
+def test_copies_go_completely_whatever_their_length(spark, texts):
+    whole = [texts[10][:n] for n in (1, 39, 40, 41, *range(300, 400, 9))]
+    ends = [texts[12][:200] + " the end", texts[13][:200] + " the end"]
+    frame = spark.createDataFrame(list(enumerate([*whole, *ends, *whole])), "doc_id long, text string")
+    found = by_id(chunks.without_repeated_chunks(frame), "n_bytes", "n_removed", "kept")
+    copies = [found[len(whole) + len(ends) + i] for i in range(len(whole))]
+    assert [(n, gone) for n, gone, _ in copies] == [(len(t.encode()),) * 2 for t in whole]
+    assert all(found[len(whole) + i][2].endswith(b" the end") for i in range(2))
 
 
 def test_quality_measures_match_brute_force(docs, texts):
