@@ -2,7 +2,8 @@
 
 Every document gets a few measures of its words and lines, computed with Spark's own functions. Mergeable
 quantile sketches of the measures are built per language and source, and a document fails where it lies
-far outside of what is usual there. Small groups borrow the merged sketch of their language.
+far outside of what is usual there. The fewer documents a group has, the more the limits of its language
+count as well, without a step at any size.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 # Size parameter of the sketches: ranks are off by about one per cent.
 SKETCH_K = 200
-# A group with fewer documents uses the sketch of its language.
-OWN_SKETCH_ROWS = 200
+# The limits of the language weigh as much as so many documents of the group: they decide about a handful
+# of documents, which say little about what is usual, and hardly matter for a hundred.
+LANGUAGE_ROWS = 10
 # A limit lies this many times the spread between median and upper quantile above the median, and at
 # least the given step above it, so that groups with hardly any spread keep their ordinary documents.
 UPPER = 0.75
@@ -108,11 +110,12 @@ def limits(measures: DataFrame) -> DataFrame:
     languages = groups.groupBy(F.col("lang").alias("of")).agg(
         *[F.kll_merge_agg_double(rate, F.lit(SKETCH_K)).alias(f"merged_{rate}") for rate in RATES]
     )
-    chosen = lambda rate: F.when(F.col("rows") >= OWN_SKETCH_ROWS, F.col(rate)).otherwise(F.col(f"merged_{rate}"))
+    own = F.col("rows") / (F.col("rows") + LANGUAGE_ROWS)
+    blended = lambda rate, step: own * _limit(F.col(rate), step) + (1 - own) * _limit(F.col(f"merged_{rate}"), step)
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("group_lang"),
         F.col("source").alias("group_source"),
-        *[_limit(chosen(rate), step).alias(f"{rate}_limit") for rate, step in RATES.items()],
+        *[blended(rate, step).alias(f"{rate}_limit") for rate, step in RATES.items()],
     )
 
 

@@ -127,6 +127,23 @@ def test_quality_limits_reject_what_is_unusual(spark, texts):
     assert all(k for k, in kept.values())
 
 
+def symbol_texts(rng: random.Random, count: int, symbols: int) -> list[str]:
+    """Texts of 100 different words of five letters, with so many symbols each."""
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    return [" ".join([*(word() for _ in range(100)), *["%"] * symbols]) for _ in range(count)]
+
+
+def test_quality_limits_of_small_sources_follow_their_own_documents(spark):
+    rng = random.Random(8)
+    # Symbols are usual in the formulas of one source; in the large source and for a single text they are not.
+    groups = {"plain": (600, 0), "formulas": (150, 26), "single": (1, 200)}
+    rows = [(source, text) for source, (count, symbols) in groups.items() for text in symbol_texts(rng, count, symbols)]
+    frame = spark.createDataFrame([(i, t, "en", s) for i, (s, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    # Repeated symbols count as repeated words, so only the limit of the symbol rate is looked at.
+    found = quality.judged(frame).groupBy("source").agg(F.sum((F.col("symbol_rate") <= F.col("symbol_rate_limit")).cast("int")))
+    assert dict(map(tuple, found.collect())) == {"plain": 600, "formulas": 150, "single": 0}
+
+
 def test_fingerprints_compare_with_the_next_document(docs, texts):
     found = by_id(minhash.fingerprints_with_edits(docs), "n_chars", "edited", "fingerprint", "near_edited", "near_next")
     plain = [t or "" for t in texts]
