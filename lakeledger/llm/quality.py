@@ -22,12 +22,16 @@ SKETCH_K = 200
 # The limits of the language weigh as much as so many documents of the group: they decide about a handful
 # of documents, which say little about what is usual, and hardly matter for a hundred.
 LANGUAGE_ROWS = 10
-# A limit lies this many times the spread between median and upper quantile above the median, and at
+# A limit lies this many times the spread between lower quantile and median above the median, and at
 # least the given step above it, so that groups with hardly any spread keep their ordinary documents.
-UPPER = 0.75
+# Unusual documents lie above the median, where they would widen the spread and hide themselves.
+LOWER = 0.25
 SPREADS = 4.0
-# Measures with limits and the smallest step between median and limit.
-RATES = {"symbol_rate": 0.02, "repeat_rate": 0.4, "duplicate_line_rate": 0.4, "word_chars_mean": 2.0}
+# Measures with limits and the smallest step between median and limit. Short texts repeat a third of their
+# lines without being junk.
+RATES = {"symbol_rate": 0.02, "repeat_rate": 0.4, "duplicate_line_rate": 0.35, "word_chars_mean": 2.0}
+# Measures that are at most 1. Their limits go no further than halfway from the median to 1.
+SHARES = {"symbol_rate", "repeat_rate", "duplicate_line_rate"}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -96,9 +100,10 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
-def _limit(sketch: Column, step: float) -> Column:
-    middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, UPPER))
-    return middle + F.greatest(SPREADS * (upper - middle), F.lit(step))
+def _limit(sketch: Column, rate: str) -> Column:
+    lower, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (LOWER, 0.5))
+    limit = middle + F.greatest(SPREADS * (middle - lower), F.lit(RATES[rate]))
+    return F.least(limit, (1 + middle) / 2) if rate in SHARES else limit
 
 
 def limits(measures: DataFrame) -> DataFrame:
@@ -111,11 +116,11 @@ def limits(measures: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(rate, F.lit(SKETCH_K)).alias(f"merged_{rate}") for rate in RATES]
     )
     own = F.col("rows") / (F.col("rows") + LANGUAGE_ROWS)
-    blended = lambda rate, step: own * _limit(F.col(rate), step) + (1 - own) * _limit(F.col(f"merged_{rate}"), step)
+    blended = lambda rate: own * _limit(F.col(rate), rate) + (1 - own) * _limit(F.col(f"merged_{rate}"), rate)
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("group_lang"),
         F.col("source").alias("group_source"),
-        *[blended(rate, step).alias(f"{rate}_limit") for rate, step in RATES.items()],
+        *[blended(rate).alias(f"{rate}_limit") for rate in RATES],
     )
 
 

@@ -144,6 +144,16 @@ def test_quality_limits_of_small_sources_follow_their_own_documents(spark):
     assert dict(map(tuple, found.collect())) == {"plain": 600, "formulas": 150, "single": 0}
 
 
+def test_quality_limits_hold_where_many_documents_are_junk(spark):
+    texts = symbol_texts(random.Random(9), 100, 0)
+    lines = lambda text: [" ".join(text.split()[i : i + 10]) for i in range(0, 100, 10)]
+    # Three documents in ten repeat four of fourteen lines, one repeats six of sixteen.
+    repeated = lambda i: 6 if i == 0 else 4 if i <= 30 else 0
+    rows = [(i, "\n".join(lines(t) + lines(t)[: repeated(i)]), "en", "web") for i, t in enumerate(texts)]
+    found = by_id(quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "duplicate_line_rate", "duplicate_line_rate_limit")
+    assert all((rate <= limit) == (i > 0) for i, (rate, limit) in found.items())
+
+
 def test_fingerprints_compare_with_the_next_document(docs, texts):
     found = by_id(minhash.fingerprints_with_edits(docs), "n_chars", "edited", "fingerprint", "near_edited", "near_next")
     plain = [t or "" for t in texts]
