@@ -27,7 +27,8 @@ MENTIONS = {
     "mit license": "mit",
 }
 
-# Signature rules: label, priority (0 to 100, also the confidence in per cent), keyword, expression.
+# Signature rules: label, priority (0 to 100, also the confidence in per cent), keyword, expression. Every text
+# that the expression matches must have a word that begins with the keyword.
 # In an expression "V" stands for an optional "version" or "v" and "OR LATER" for an optional "or later" clause.
 SIGNATURES = """
 agpl-3.0 95 affero gnu affero general public license V3(?: 0)?OR LATER
@@ -46,7 +47,7 @@ gpl-1.0 95 general gnu general public license V1(?: 0)?OR LATER
 gpl-3.0 90 free free software foundation either version 3 of the license
 gpl-2.0 90 free free software foundation either version 2 of the license
 gpl 85 redistribute redistribute it and or modify it under the terms of the gnu general public license
-gpl 80 copyleft everyone is permitted to copy and distribute verbatim copies of this license document
+gpl 80 verbatim everyone is permitted to copy and distribute verbatim copies of this license document
 gpl 70 gpl gpl(?: ?v?[123](?: 0)?)
 gpl 60 gpl (?:under|licensed|license) (?:the )?gpl
 gfdl-1.3 95 documentation gnu free documentation license V1 3OR LATER
@@ -58,7 +59,7 @@ apache-1.0 95 apache apache (?:software )?license V1 0
 apache 80 apache licensed under the apache license
 apache 75 apache apache software license
 mit 95 permission permission is hereby granted free of charge to any person obtaining a copy of this software
-mit 90 warranty the above copyright notice and this permission notice shall be included in all copies
+mit 90 notice the above copyright notice and this permission notice shall be included in all copies
 mit 85 mit (?:under|by) the (?:terms of the )?(?:expat )?mit license
 mit 80 expat expat license
 mit-0 95 attribution mit no attribution
@@ -157,7 +158,197 @@ gemma 85 gemma gemma terms of use
 proprietary 85 proprietary proprietary and confidential
 proprietary 80 reserved all rights reserved
 proprietary 80 permission may not be reproduced .{0,60}without (?:the )?(?:prior )?(?:written )?permission
+apache-2.0 90 compliance you may not use this file except in compliance with the license
+apache-2.0 85 applicable unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+apache-1.1 85 apache this product includes software developed by the apache (?:software foundation|group)
+mit 85 merchantability the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability
+mit 90 opensource opensource org licenses? mit(?: license)?
+isc 90 disclaims the software is provided as is and the author disclaims all warranties with regard to this software
+isc 90 opensource opensource org licenses? isc
+hpnd 80 permission permission to use copy modify and distribute this software and its documentation for any purpose
+gpl 80 redistribute this program is free software you can redistribute it and or modify it
+gpl 80 received you should have received a copy of the gnu general public license
+gpl 80 freedom the licenses for most software (?:and other practical works )?are designed to take away your freedom
+gpl-3.0 90 gnu gnu org licenses gpl 3 0
+gpl-2.0 90 gnu gnu org licenses (?:old licenses )?gpl 2 0
+gpl 75 gnu gnu org (?:licenses gpl|copyleft gpl) html
+gpl 75 gnu gnu (?:gpl|public licen[cs]e)
+lgpl 85 redistribute redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license
+lgpl 80 library this library is free software you can redistribute it and or modify it
+lgpl-3.0 90 gnu gnu org licenses lgpl 3 0
+lgpl-2.1 90 gnu gnu org licenses (?:old licenses )?lgpl 2 1
+lgpl-2.1 85 lgpl lgpl ?v?2 1
+agpl 85 redistribute redistribute it and or modify it under the terms of the gnu affero general public license
+agpl-3.0 90 gnu gnu org licenses agpl 3 0
+gfdl 85 permission permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+gfdl 75 gfdl gfdl
+fsfap 90 copying copying and distribution of this file with or without modification are permitted in any medium without royalty
+bsd 80 redistributions redistributions of source code must retain the above copyright notice
+bsd 80 redistributions redistributions in binary form must reproduce the above copyright notice
+bsd 75 provided this software is provided by the (?:copyright holders?|regents|authors?)(?: and contributors)? as is
+bsd-3-clause 90 opensource opensource org licenses? bsd 3 clause
+bsd-2-clause 90 opensource opensource org licenses? bsd 2 clause
+bsd-4-clause 90 bsd bsd (?:4|four) clause(?: license)?
+bsd-4-clause 90 clause (?:4|four) clause bsd(?: license)?
+mpl-2.0 95 mpl if a copy of the mpl was not distributed with this file you can obtain one
+mpl-2.0 90 mozilla mozilla org (?:en us )?mpl 2 0
+mpl-1.1 90 mozilla mozilla org mpl mpl 1 1
+mpl 85 mozilla the contents of this file are subject to the mozilla public license
+npl-1.1 90 netscape netscape public license(?: V1 1)?
+epl 85 accompanying this program and the accompanying materials are made available under the terms of the eclipse public license
+epl-2.0 90 eclipse eclipse org legal epl (?:2 0|v20)
+epl-1.0 90 eclipse eclipse org legal epl v10
+cddl 85 contents the contents of this file are subject to the terms of the common development and distribution license
+cddl 70 cddl cddl(?: ?v?1 [01])?
+zlib 85 altered altered source versions must be plainly marked as such
+zlib 80 removed this notice may not be removed or altered from any source distribution
+zlib 75 express this software is provided as is without any express or implied warranty
+unlicense 90 anyone anyone is free to copy modify publish use compile sell or distribute this software
+unlicense 90 unlicense unlicense org
+bsl-1.0 90 boost boost org license 1 0 txt
+bsl-1.0 90 organization permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+wtfpl 90 fuck you just do what the fuck you want to
+ofl-1.1 85 sil scripts sil org ofl
+ofl 85 font this font software is licensed under the sil open font license
+cc0-1.0 95 creativecommons creativecommons org publicdomain zero 1 0
+cc0-1.0 90 waived waived all copyright and related or neighbou?ring rights
+cc0-1.0 90 creative creative commons (?:zero|cc0)
+cc-pdm 90 creativecommons creativecommons org publicdomain mark 1 0
+cc 60 creative creative commons licen[cs]ed?
+public-domain 80 dedicate i hereby dedicate this (?:work|code|file|software) to the public domain
+public-domain 75 copyright (?:no|without) copyright is claimed
+us-government-work 80 government (?:is a )?work of the (?:united states|u s|us) government
+osl-3.0 85 licensed licensed under the open software license version 3 0
+ecl-2.0 90 educational educational community license(?: V2(?: 0)?)?
+lppl-1.3c 90 latex latex project public license V1 3c?
+lppl 80 latex latex project public license
+lppl 70 lppl lppl
+apsl-2.0 90 apple apple public source license(?: V2(?: 0)?)?
+nasa-1.3 90 nasa nasa open source agreement(?: V1 3)?
+rpl-1.5 90 reciprocal reciprocal public license(?: V?1 5)?
+qpl-1.0 90 q q public license(?: V1 0)?
+sleepycat 90 sleepycat sleepycat (?:public )?license
+intel 85 intel intel open source license
+lpl-1.02 85 lucent lucent public license(?: V1 02)?
+motosoto 85 motosoto motosoto open source license
+naumen 85 naumen naumen public license
+ngpl 85 nethack nethack general public license
+nokia 85 nokia nokia open source license
+oclc-2.0 85 oclc oclc research public license(?: V?2 0)?
+spl-1.0 85 sun sun public license(?: V1 0)?
+sissl 85 sun sun industry standards source license
+watcom-1.0 85 sybase sybase open watcom public license
+vsl-1.0 85 vovida vovida software license
+wxwindows 85 wxwindows wxwindows library licen[cs]e
+xnet 85 x x net license
+zpl-2.1 90 zope zope public license(?: V2 1)?
+fair 80 fair fair license
+miros 85 miros miros licen[cs]e
+mulanpsl-2.0 90 mulan mulan (?:psl|permissive software license) ?V2
+mulanpsl 80 mulan mulan permissive software license
+rpsl-1.0 85 realnetworks realnetworks public source license
+rscpl 85 ricoh ricoh source code public license
+simpl-2.0 85 simple simple public license(?: V?2 0)?
+upl-1.0 90 universal universal permissive license(?: V1 0)?
+cern-ohl 85 cern cern open hardware licen[cs]e
+tapr-ohl-1.0 85 tapr tapr open hardware license
+solderpad 85 solderpad solderpad hardware license
+blueoak-1.0.0 90 blue blue oak model license
+parity-7.0.0 85 parity parity public license
+polyform-noncommercial 90 polyform polyform non ?commercial license
+polyform-small-business 90 polyform polyform small business license
+prosperity-3.0.0 85 prosperity prosperity public license
+anti-996 85 anti anti 996 license
+hippocratic 85 hippocratic hippocratic license
+json 90 json json license
+json 95 evil the software shall be used for good not evil
+imagemagick 85 imagemagick imagemagick license
+info-zip 85 info info zip license
+libtiff 85 libtiff libtiff license
+ftl 85 freetype (?:the )?freetype (?:project )?license
+bitstream-vera 85 bitstream bitstream vera (?:fonts? )?(?:copyright|license)
+ijg 85 independent this software is based in part on the work of the independent jpeg group
+tcl 85 tcl tcl(?: tk)? license
+sgi-b-2.0 85 sgi sgi free software license b
+oldap-2.8 90 openldap openldap public license(?: V2 8)?
+eiffel-2.0 85 eiffel eiffel forum license(?: V2)?
+entessa 85 entessa entessa public license
+frameworx-1.0 85 frameworx frameworx open license
+condor-1.1 85 condor condor public license
+etalab-2.0 85 etalab (?:licence ouverte )?etalab(?: 2 0)? (?:open )?licen[cs]e
+etalab-2.0 85 licence licence ouverte(?: V2 0)?
+dl-de-by-2.0 90 datenlizenz datenlizenz deutschland namensnennung(?: V?2 0)?
+dl-de-zero-2.0 90 datenlizenz datenlizenz deutschland zero(?: V?2 0)?
+nlod-2.0 85 norwegian norwegian licen[cs]e for open government data
+ogl-canada-2.0 90 canada open government licen[cs]e canada
+dsl 80 design design science license
+lal-1.3 85 art free art license(?: V?1 3)?
+lal-1.3 85 art licence art libre
+python-2.0 90 psf psf is making python available to licensee
+oracle-bcl 85 oracle oracle binary code license agreement
+microsoft-eula 85 microsoft microsoft software license terms
+nvidia-eula 85 nvidia nvidia software license agreement
+eula 70 end end user licen[cs]e agreement
+unsplash 85 unsplash unsplash license
+pexels 85 pexels pexels license
+pixabay 85 pixabay pixabay (?:content )?license
+openrail 85 big (?:bigscience|bigcode) (?:open ?)?rail(?: m)? license
+openrail 85 creativeml creativeml open ?rail m
+qwen 85 qwen (?:tongyi )?qwen (?:research )?license(?: agreement)?
+deepseek 85 deepseek deepseek (?:model )?license(?: agreement)?
+mistral-research 85 mistral mistral (?:ai )?research license
+shareware 70 shareware this (?:program|software) is shareware
+freeware 70 freeware this (?:program|software) is freeware
+proprietary 85 unauthorized unauthorized (?:copying|reproduction|distribution|use) of this (?:file|software|document|material|work)
+proprietary 80 trade contains (?:confidential information and )?trade secrets
+proprietary 80 prohibited (?:reproduction|redistribution|copying) (?:in whole or in part )?(?:without (?:written )?permission )?is (?:strictly )?prohibited
+proprietary 75 rewritten may not be published broadcast rewritten or redistributed
 """
+# Names that stand for a license only in a statement such as "licensed under X", "license: X" or "X licensed":
+# label, keyword, expression.
+NAMES = """
+apache-2.0 apache apache(?: licen[cs]e| software license)? V2(?: 0)?
+apache apache apache
+mit mit mit
+mit expat expat
+isc isc isc
+bsd-3-clause bsd bsd 3(?: clause)?
+bsd-3-clause clause (?:3|three) clause bsd
+bsd-2-clause bsd bsd 2(?: clause)?
+bsd-2-clause clause (?:2|two) clause bsd
+bsd bsd bsd
+gpl-3.0 gpl (?:gnu )?gpl ?V3(?: 0)?
+gpl-2.0 gpl (?:gnu )?gpl ?V2(?: 0)?
+gpl gpl (?:gnu )?gpl
+gpl gplv gplv[23]
+lgpl lgpl (?:gnu )?lgpl
+agpl agpl (?:gnu )?agpl
+mpl-2.0 mpl mpl ?V2(?: 0)?
+mpl mpl mpl
+epl-2.0 epl epl ?V2(?: 0)?
+epl epl epl
+cddl cddl cddl
+eupl eupl eupl
+cc0-1.0 cc0 cc0
+cc creative (?:a )?creative commons
+zlib zlib zlib
+unlicense unlicense unlicense
+wtfpl wtfpl wtfpl
+bsl-1.0 boost boost
+artistic-2.0 artistic artistic 2(?: 0)?
+artistic artistic artistic
+odbl-1.0 odbl odbl
+ofl ofl (?:sil )?ofl
+osl-3.0 osl osl ?V3(?: 0)?
+afl-3.0 afl afl ?V3(?: 0)?
+ms-pl ms ms pl
+postgresql postgresql postgresql
+python-2.0 psf psf
+public-domain public public domain
+proprietary proprietary proprietary
+proprietary commercial commercial
+"""
+STATED = "(?:(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of the )?|licen[cs]e (?:is )?(?:the )?)"
 # Creative Commons elements, long and short form; versions, and all their combinations, follow by rule.
 CC_ELEMENTS = {
     "by": "attribution",
@@ -189,6 +380,8 @@ def rules() -> tuple[Rule, ...]:
     """All rules, the highest priority first."""
     lines = [line.split(" ", 3) for line in SIGNATURES.strip().splitlines()]
     found = [_rule(label, int(priority), keyword, expression) for label, priority, keyword, expression in lines]
+    for label, keyword, name in (line.split(" ", 2) for line in NAMES.strip().splitlines()):
+        found.append(_rule(label, 85, keyword, f"{STATED}{name}(?: licen[cs]e)?|{name} licen[cs]ed"))
     for short, long in CC_ELEMENTS.items():
         for version in CC_VERSIONS:
             number, name = version.replace(".", " "), f"cc-{short}-{version}"

@@ -205,6 +205,53 @@ def test_license_rules_and_suppression():
     assert licenses.detect("permit licenses") == (2, [])
 
 
+def phrases(parsed) -> list[str]:
+    """Texts that a parsed expression matches: all choices, with and without optional parts."""
+    found = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                more = [chr(value)]
+            case "IN":
+                more = [chr(c) for _, c in value]
+            case "BRANCH":
+                more = [p for branch in value[1] for p in phrases(branch)]
+            case "SUBPATTERN":
+                more = phrases(value[3])
+            case "MAX_REPEAT":
+                more = [*([""] if value[0] == 0 else []), *phrases(value[2])]
+            case "ANY":
+                more = ["x "]
+            case _:
+                more = [""]
+        found = [a + b for a in found for b in more]
+    return found
+
+
+def test_every_license_rule_fires_on_its_own_phrases():
+    for rule in licenses.rules():
+        found = phrases(re._parser.parse(rule.find.pattern.decode()))
+        own = [f" {' '.join(p.split())} ".encode() for p in found]
+        assert all(b" " + rule.keyword in p for p in own), rule
+        present = set(licenses._keywords().findall(own[0]))
+        assert rule.label in {label for _, _, label, _ in licenses._hits(own[0], present)}, rule
+
+
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        ("Licensed under Apache 2.0", "apache-2.0"),
+        ("License: MIT", "mit"),
+        ("This tool is MIT-licensed.", "mit"),
+        ("released under the BSD license", "bsd"),
+        ("The above copyright notice and this permission notice shall be included in all copies", "mit"),
+        ("Everyone is permitted to copy and distribute verbatim copies of this license document", "gpl"),
+    ],
+)
+def test_license_statements_quoted_alone(text, label):
+    assert label in {d.label for d in licenses.detect(text)[1]}
+
+
 def test_license_summary_of_texts_without_any(docs, texts):
     found = by_id(licenses.summary(licenses.scanned(docs)), "n_base", "first_word", "labels", "score")
     assert len(found) == len(texts) and found[0] == (0, None, "", 0.0)
