@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeledger.llm.common import stored
+from lakeledger.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
@@ -27,6 +28,8 @@ PERMUTATIONS = 128
 SIMILARITY = 0.8
 # Shingles that are permuted at once.
 BLOCK = 1 << 12
+# Size of the filter that finds the documents whose shingles are compared, 2 MB at any number of documents.
+FILTER_BITS = 1 << 24
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,6 +64,11 @@ def signature(found: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(16)).astype(np.uint16)
 
 
+def set_hash(found: np.ndarray) -> int | None:
+    """Hash that stands for a set of shingles; none for an empty one."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)) if found.size else None
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of places in which two signatures agree."""
     return float((a == b).mean())
@@ -104,15 +112,15 @@ def with_successors(docs: DataFrame) -> DataFrame:
     )
 
 
-FINGERPRINTS = "n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+FINGERPRINTS = "n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, shingle_set long"
 
 
 def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint of every document, of an edited copy of it, and how alike they are.
 
     The edited copy ends with the beginning of the next document. Returns ``doc_id``, ``n_chars``, the text
-    ``edited``, both fingerprints as hex digits, and the likeness to the edited copy and to the next
-    document. Null texts count as empty; repeated rows get a row each; other columns are ignored.
+    ``edited``, both fingerprints as hex digits, the likeness to the edited copy and to the next document,
+    and the hash of the document's shingles. Null texts count as empty; repeated rows get a row each; other columns are ignored.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +129,14 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
             rows: list[tuple] = []
             for doc_id, text, follows in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text or ""
-                own = signature(shingles(text))
+                found = shingles(text)
+                own = signature(found)
                 if held is not None:
                     rows.append(_compared(*held, text, own))
                 if follows:
                     held = None
                     break
-                held = doc_id, text, own
+                held = doc_id, text, own, set_hash(found)
             yield pa.RecordBatch.from_pylist(rows, schema=layout)
             if held is None and rows:
                 return
@@ -138,7 +147,7 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     return with_successors(docs).mapInArrow(compare, schema)
 
 
-def _compared(doc_id, text: str, own: np.ndarray, following: str, next_signature: np.ndarray) -> dict:
+def _compared(doc_id, text: str, own: np.ndarray, shingle_set: int | None, following: str, next_signature: np.ndarray) -> dict:
     changed = edited(text, following)
     other = signature(shingles(changed))
     return {
@@ -149,6 +158,7 @@ def _compared(doc_id, text: str, own: np.ndarray, following: str, next_signature
         "edited_fingerprint": other.tobytes().hex(),
         "near_edited": likeness(own, other),
         "near_next": likeness(own, next_signature),
+        "shingle_set": shingle_set,
     }
 
 
@@ -188,3 +198,89 @@ def similar_documents(probes: DataFrame, docs: DataFrame, similarity: float = SI
         .groupBy("probe_id", "doc_id")
         .agg(F.max("jaccard").alias("jaccard"))
     )
+
+
+def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
+    """``marked`` with the near-duplicate class of every row, found among all ``docs``.
+
+    ``marked`` has ``doc_id``, ``fingerprint`` and ``shingle_set`` of every document. Two shingle sets with equal
+    bands and at least the Jaccard similarity ``SIMILARITY`` are linked, and linked sets are one class. Adds
+    ``class_id``, the smallest ``doc_id`` of the class, and ``n_links``, the verified links of the row's set.
+
+    First every set is compared with the smallest one that it meets in each band, then with all that it
+    meets in other classes. So no link between classes is missed, while sets of one class are not all
+    compared with each other; ``n_links`` counts the links that were looked at. Texts without words have
+    a class each.
+    """
+    band = lambda i: F.xxhash64(i, F.substring("fingerprint", i * 16 + 1, F.lit(16)))
+    keys = marked.where("shingle_set is not null").select(
+        F.col("shingle_set").alias("node"), F.explode(F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // 4 - 1)), band)).alias("key")
+    )
+    # Copies have one set, so they meet nobody by themselves.
+    shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last"), "shared-bands")
+    met = stored(keys.join(shared, "key").distinct(), "met-bands")
+    sets = _shingle_sets(marked, met.select("node").distinct(), docs)
+    links = stored(_verified(met.where("a < node").select("a", F.col("node").alias("b")).distinct(), sets), "links")
+    roots = stored(connected_components(links), "classes")
+    placed = stored(met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed-bands")
+    several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
+    open_bands = stored(placed.join(several, "key"), "open-bands")
+    there = open_bands.select("key", "root").distinct()
+    pairs = there.join(there.withColumnRenamed("root", "other"), "key").where("root < other")
+    side = lambda root, node: open_bands.select("key", F.col("root").alias(root), F.col("node").alias(node))
+    across = pairs.join(side("root", "x"), ["key", "root"]).join(side("other", "y"), ["key", "other"])
+    new = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
+    links = stored(links.unionByName(_verified(new, sets)), "all-links")
+    roots = connected_components(links)
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    # Sets of a single row without links are left out: such a row is its own class.
+    of_set = marked.where("shingle_set is not null").groupBy(F.col("shingle_set").alias("node")).agg(F.min("doc_id").alias("least"), F.count("*").alias("times"))
+    nodes = of_set.join(roots, "node", "left").where("times > 1 or root is not null").withColumn("root", F.coalesce("root", "node"))
+    nodes = stored(nodes, "class-members")
+    named = nodes.groupBy("root").agg(F.min("least").alias("class_id"))
+    found = stored(nodes.join(named, "root").join(ends, "node", "left").select("node", "class_id", "n_links"), "class-names")
+    return marked.join(found, marked["shingle_set"] == found["node"], "left").select(
+        *[marked[c] for c in marked.columns],
+        F.when(found["node"].isNull(), marked["doc_id"]).otherwise(found["class_id"]).alias("class_id"),
+        F.coalesce(found["n_links"], F.lit(0)).alias("n_links"),
+    )
+
+
+def _shingle_sets(marked: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the given sets, each from one document that has it."""
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [(node, f.view(np.int64)) for node, f in zip(frame.wanted, map(shingles, frame.text)) if set_hash(f) == node]
+            yield pd.DataFrame(found, columns=["node", "shingles"])
+
+    sample = marked.groupBy(F.col("shingle_set").alias("node")).agg(F.min(F.struct("doc_id")).alias("sample"))
+    wanted = stored(sample.join(nodes, "node").select(F.col("node").alias("wanted"), F.col("sample.doc_id").alias("of_doc_id")), "wanted-sets")
+    docs = _perhaps_among(docs, wanted.select(F.col("of_doc_id").alias("doc_id")))
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["of_doc_id"])).select("wanted", "text")
+    return stored(texts.mapInPandas(cut, "node long, shingles array<long>"), "shingle-sets")
+
+
+def _perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents in ``ids`` and of few others, so that a join shuffles few texts."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    for row in parts.collect():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    flat = bits.ravel()
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series((flat[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.select("doc_id", "text").where(marked(place))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    alike = common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.llm import bpe, chunks, licenses, minhash, packing, pii, quality, repeats, simhash, toxicity
-from lakeledger.llm.common import read_documents
+from lakeledger.llm.common import read_documents, stored
 
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
@@ -47,9 +47,9 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """MinHash fingerprints of every document and of an edited copy of it, and how alike they are."""
-    found = minhash.fingerprints_with_edits(read_documents(spark, root))
-    return found.select(
+    """MinHash fingerprints of every document and of an edited copy of it, how alike they are, and near duplicates."""
+    docs = read_documents(spark, root)
+    marked = minhash.fingerprints_with_edits(docs).select(
         "doc_id",
         "n_chars",
         _sha256(F.encode("edited", "utf-8")).alias("edited_sha256"),
@@ -57,7 +57,9 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         "edited_fingerprint",
         "near_edited",
         "near_next",
+        "shingle_set",
     )
+    return minhash.with_classes(stored(marked, "fingerprints"), docs).drop("shingle_set")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from lakeledger.llm import bpe, chunks, licenses, minhash, packing, pii, quality, repeats, simhash, toxicity
+from lakeledger.llm import bpe, chunks, licenses, minhash, packing, pii, quality, queries, repeats, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, ranges string, spans string, digest string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -171,6 +171,19 @@ def test_similar_documents_match_exact_jaccard(docs, texts):
     assert found == {(p, i) for p in sets if p % 50 == 10 for i in sets if near(sets[p], sets[i])}
 
 
+def test_near_duplicate_classes_match_all_pairs(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.edit_fingerprints(spark, str(tmp_path)), "class_id", "n_links")
+    sets = [set(minhash.shingles(t).tolist()) for t in texts]
+    near = [[j for j, b in enumerate(sets) if i == j or a and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
+    root = list(range(len(sets)))
+    while (new := [min(root[j] for j in n) for n in near]) != root:
+        root = new
+    assert {i: c for i, (c, _) in found.items()} == dict(enumerate(root))
+    linked = {i for i, n in enumerate(near) if any(sets[j] != sets[i] for j in n)}
+    assert {i for i, (_, links) in found.items() if links} == linked
+
+
 def test_packing_is_gapless_and_close_to_the_bound(docs, ranks):
     rows = packing.packed(packing.tokenized_pieces(docs, ranks, 256), 256).collect()
     sequences: dict[int, list] = {}
