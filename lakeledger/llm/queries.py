@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import bpe, chunks, licenses, minhash, packing, pii, quality, repeats, simhash, toxicity
-from lakeledger.llm.common import read_documents, stored
+from lakeledger.llm import bpe, chunks, licenses, merkle, minhash, packing, pii, quality, repeats, simhash, toxicity
+from lakeledger.llm.common import crc32_of_id, read_documents, stored
 
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
@@ -112,3 +113,17 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         _sha256(F.array_join("ids", ",")).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, tried on a copy of the corpus in which a third of the texts lost its capitals."""
+    tampered = F.when(F.pmod(crc32_of_id(), F.lit(3)) == 0, merkle.leaf(text=F.translate("text", ascii_uppercase, ascii_lowercase)))
+    found = merkle.manifest(read_documents(spark, root).withColumn("tampered", tampered), carry=["tampered"])
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        _sha256(merkle.siblings(F.col("proof"))).alias("proof_sha256"),
+        merkle.folded(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
