@@ -12,21 +12,18 @@ row's position in its file.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Sequence
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeledger.functions.stores import SCHEMES, store_of
 from lakeledger.schemas import RESULT_AMOUNTS, RESULT_IDS
 from lakeledger.storage import written_once
 
-# Kinds of paths whose Parquet footers can be read one by one.
-FOOTER_SCHEMES = {"", "file", "s3", "s3a", "s3n", "gs", "hdfs", "viewfs", "abfs", "abfss"}
-
 
 def _file_columns() -> list[Column]:
     # The reader encodes special characters of a path; a listing does not.
@@ -85,22 +82,17 @@ def parquet_footers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Footers are read by the executors with pyarrow, one task per slice of the path list. A path
     whose scheme pyarrow does not know stops the job, since it says nothing about the file.
     """
-    unknown = {urlsplit(p).scheme for p in paths} - FOOTER_SCHEMES
+    unknown = {urlsplit(p).scheme for p in paths} - SCHEMES
     if unknown:
         raise ValueError(f"cannot read Parquet footers from {sorted(unknown)} paths")
 
     def footer(path: str) -> str:
         """Column names and types of a Parquet file as JSON, through the filesystem that the path's scheme names."""
         import pyarrow.parquet as pq
-        from pyarrow import fs
-
-        scheme = urlsplit(path).scheme
-        if scheme in ("", "file"):
-            found = pq.read_schema(path.removeprefix("file:"))
-        else:
-            store, inner = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@%"))
-            with store.open_input_file(inner) as file:
-                found = pq.read_schema(file)
+
+        store, inner = store_of(path)
+        with store.open_input_file(inner) as file:
+            found = pq.read_schema(file)
         return json.dumps([[f.name, str(f.type)] for f in found])
 
     def read(batches):
