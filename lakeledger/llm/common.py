@@ -47,3 +47,36 @@ def crc32_of_id(column: str = "doc_id") -> Column:
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often it occurs in the result."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+# Results of ``Remembered`` are kept for words of at most this many characters.
+REMEMBERED_CHARS = 40
+
+
+class Remembered(dict):
+    """What ``compute`` gives for the words met so far, for up to twice ``limit`` of them.
+
+    New words join a young generation. When it is full it becomes the old one, whose words stay only if they
+    are met again, so frequent words are computed once however many rare ones pass.
+    """
+
+    def __init__(self, compute: Callable[[str], object], limit: int):
+        super().__init__()
+        self.compute, self.limit, self.old = compute, limit, {}
+
+    def __missing__(self, word: str):
+        found = self.old.get(word)
+        if found is None:
+            found = self.compute(word)
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= self.limit:
+                self.old = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
+def range_cuts(docs: DataFrame, ranges: int) -> list:
+    """Ascending ids that cut ``docs`` into about equal ranges; range n begins at cut n - 1."""
+    shares = [i / ranges for i in range(1, ranges)] or [1.0]
+    return sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] or []))

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import bpe, chunks, licenses, merkle, minhash, packing, pii, quality, repeats, simhash, toxicity
+from lakeledger.llm import bpe, chunks, licenses, merkle, minhash, packing, pii, quality, repeats, simhash, tokenfiles, toxicity
 from lakeledger.llm.common import crc32_of_id, read_documents, stored
 
 SIMHASH_WORDS = 4
@@ -18,6 +18,9 @@ SEQUENCE_TOKENS = 2048
 # Rank files in the tokenizer folder.
 PACKING_VOCABULARY = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+# Id that ends a document in the token files.
+TOKEN_FILE_END = 2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -127,3 +130,9 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
         _sha256(merkle.siblings(F.col("proof"))).alias("proof_sha256"),
         merkle.folded(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document in binary token files, as read back from them."""
+    parts = tokenfiles.write(read_documents(spark, root), tokenizer_file(WORD_VOCABULARY), TOKEN_FILE_END)
+    return tokenfiles.read(parts)
