@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Callable
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.common import Remembered
+
 # How a text is cut before any merge; no token crosses these cuts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pre-tokens that a worker remembers, and the longest that it does.
+# Encoded pre-tokens that a worker remembers in each of two generations.
 REMEMBERED = 300_000
-REMEMBERED_CHARS = 40
 KEYS_PER_BUCKET = 4
 MIXER = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
@@ -79,22 +78,6 @@ class PerfectHash:
         return ((((h ^ (seed * MIXER & MASK)) * MIXER) & MASK) >> 32) % self.size
 
 
-class _Remembered(dict):
-    """Token ids of the pre-tokens met so far; a new one is encoded when it is looked up."""
-
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.encode(word)
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class Encoder:
     """Encoder and decoder for one vocabulary; its size is that of the vocabulary."""
 
@@ -119,7 +102,7 @@ class Encoder:
 
     def _prepare(self) -> None:
         self.split = regex.compile(self.pattern).findall
-        self.known = _Remembered(self._pre_token)
+        self.known = Remembered(self._pre_token, REMEMBERED)
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k not in ("split", "known")}
@@ -128,12 +111,12 @@ class Encoder:
         self.__dict__.update(state)
         self._prepare()
 
-    def _pre_token(self, word: str) -> tuple[int, ...]:
+    def _pre_token(self, word: str) -> bytes:
         data = word.encode("utf-8", "surrogatepass")
         token, rank = self.token_at[self.hash.slot(data)]
-        return (rank,) if token == data else self._merge(data)
+        return array("i", (rank,) if token == data else self._merge(data)).tobytes()
 
-    def _merge(self, data: bytes) -> tuple[int, ...]:
+    def _merge(self, data: bytes) -> list[int]:
         """Merge the pair of lowest rank, the leftmost first, until no pair is a token."""
         ids = [self.byte_ids[b] for b in data]
         n = len(ids)
@@ -160,11 +143,15 @@ class Encoder:
                 pair = (ids[h] << 32) | rank
                 if pair in merged:
                     heappush(heap, (merged[pair] << 32) | h)
-        return tuple([i for i in ids if i != GONE])
+        return [i for i in ids if i != GONE]
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; null gives none."""
-        return list(chain.from_iterable(map(self.known.__getitem__, self.split(text or ""))))
+        return array("i", self.flat(text)).tolist()
+
+    def flat(self, text: str | None) -> bytes:
+        """The token ids of a text as 32-bit integers, one after the other."""
+        return b"".join(map(self.known.__getitem__, self.split(text or "")))
 
     def decode(self, ids) -> bytes:
         """The bytes that the ids stand for."""
@@ -180,11 +167,10 @@ def encoded(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        flat, ends, one = array("i"), [0], sent.value.encode
-        for text in texts:
-            flat.extend(one(text.as_py()))
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, dtype=np.int32)))
+        one = sent.value.flat
+        found = [one(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *map(len, found)]) // array("i").itemsize
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
 
     # Marked as non-deterministic, so that Spark never encodes a text again for a later use of the ids.
     return docs.withColumn("ids", encode.asNondeterministic()("text"))

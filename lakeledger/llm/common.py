@@ -80,3 +80,22 @@ def range_cuts(docs: DataFrame, ranges: int) -> list:
     """Ascending ids that cut ``docs`` into about equal ranges; range n begins at cut n - 1."""
     shares = [i / ranges for i in range(1, ranges)] or [1.0]
     return sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] or []))
+
+
+# Size of the filter below, 2 MB at any number of keys.
+FILTER_BITS = 1 << 24
+
+
+def filter_place(key: Column) -> Column:
+    """Place of a binary key in a filter, the same as ``zlib.crc32(key) % FILTER_BITS``."""
+    return F.crc32(key) % FILTER_BITS
+
+
+def filter_of(keys: DataFrame) -> bytes:
+    """A bit for every place that one of the binary ``key`` values takes; all other keys with such a place pass as well."""
+    place = filter_place(F.col("key")) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = bytearray(FILTER_BITS // 8)
+    for part, bits in parts.collect():
+        found[(part - 1) * len(bits) : part * len(bits)] = bits
+    return bytes(found)

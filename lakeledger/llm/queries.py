@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import bpe, chunks, licenses, merkle, minhash, packing, pii, quality, repeats, simhash, tokenfiles, toxicity
+from lakeledger.llm import bpe, chunks, licenses, merkle, minhash, packing, pii, quality, repeats, search, simhash, tokenfiles, toxicity
 from lakeledger.llm.common import crc32_of_id, read_documents, stored
 
 SIMHASH_WORDS = 4
@@ -136,3 +136,8 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of every document in binary token files, as read back from them."""
     parts = tokenfiles.write(read_documents(spark, root), tokenizer_file(WORD_VOCABULARY), TOKEN_FILE_END)
     return tokenfiles.read(parts)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents of the corpus that best match each benchmark item."""
+    return search.search(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
