@@ -37,15 +37,19 @@ class WordEncoder:
     """Encodes texts word by word with a vocabulary that drops white space.
 
     No token of such a vocabulary spans white space, so the ids of a text are those of its words, and the
-    library is asked only once for each frequent word. Names of special tokens in a text are ordinary text.
+    library is asked only once for each frequent word. ``vocabulary`` is the text of its JSON file. Names of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, id_type: str):
-        self.library = Tokenizer.from_file(path)
+    def __init__(self, vocabulary: str, id_type: str):
+        self.vocabulary, self.id_type = vocabulary, id_type
+        self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
-        self.id_type = id_type
         self.known = Remembered(self._word, REMEMBERED)
 
+    def __reduce__(self):
+        # Each worker that gets the encoder builds its own, and keeps its words for later tasks.
+        return WordEncoder, (self.vocabulary, self.id_type)
+
     def _word(self, word: str) -> bytes:
         # A single punctuation mark after a letter is a token of its own, and the vocabulary has no capitals.
         if word[-1] in _ENDINGS and word[-2:-1].isalpha():
@@ -79,11 +83,13 @@ def write(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = np.array(range_cuts(docs, tasks), dtype=np.int64)
-    id_type = "<u2" if max(Tokenizer.from_file(vocabulary).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    library = Tokenizer.from_file(vocabulary)
+    id_type = "<u2" if max(library.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    sent = spark.sparkContext.broadcast(WordEncoder(library.to_str(), id_type))
     folder = new_run_dir(spark, "token-files")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(vocabulary, id_type), np.array([end_id], dtype=id_type).tobytes()
+        encoder, end = sent.value, np.array([end_id], dtype=id_type).tobytes()
         for batch in batches:
             doc_ids, texts = batch.columns
             ids = pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.binary())
