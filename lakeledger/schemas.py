@@ -20,6 +20,8 @@ ROUTES = {
     CASHFLOWS_TABLE: ".*cashflow_projections.*[.]parquet",
     METADATA_TABLE: ".*run_metadata.*[.]csv",
 }
+# Where results come as CSV parts instead.
+CSV_ROUTES = {RESULTS_TABLE: ".*actuarial_results.*[.](csv|txt)([.]gz)?"}
 
 # Lineage columns every raw row carries: the file it came from, the file's time, its position.
 FILE_COLUMNS = ("source_file", "file_modified_at", "file_row_index")

@@ -8,6 +8,8 @@ never shuffles and runs at the speed of the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ def _errors(checks: list[Column]) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def check_results(raw: DataFrame) -> DataFrame:
-    """Typed result rows with their failed checks in ``_errors``.
+def check_results(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed result rows with their failed checks in ``_errors``; the columns in ``carry`` stay as they are.
 
     Text is kept exactly as given. ``valuation_date`` must be a real YYYY-MM-DD date, amounts
     must fit decimal(18,2) after rounding half up, and where CSM and PVFCF both pass and PVFCF
@@ -76,6 +78,7 @@ def check_results(raw: DataFrame) -> DataFrame:
         F.col("source_file"),
         F.col("file_modified_at").cast("timestamp_ntz"),
         F.col("file_row_index").cast("bigint"),
+        *carry,
         _errors(checks).alias(ERRORS),
     )
 

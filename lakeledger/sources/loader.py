@@ -3,11 +3,13 @@
 A load takes a set of files (a listing) and their contents (raw rows keyed by ``source_file``),
 validates every row, and then writes, in this order:
 
-1. accepted rows into the raw table, stamped with ``_loaded_at``, as partition ``load_id``;
-2. failed checks into the table's rejects, same partition;
-3. one load-history row per file with its counts and status.
+1. the start time of the load;
+2. failed checks into the table's rejects, as partition ``load_id``;
+3. accepted rows into the raw table, stamped with ``_loaded_at``, same partition;
+4. one load-history row per file with its status, and counts taken from what was written.
 
-Each write replaces only its own ``load_id`` partition, so a retried load leaves the same
+The contents are read once for the rejects and once for the accepted rows, and no other copy of them is
+made. Each write replaces only its own ``load_id`` partition, so a retried load leaves the same
 rows behind, and the history row is written last: a file counts as loaded only once its rows
 are committed. Source files are never moved or deleted.
 """
@@ -31,11 +33,14 @@ from lakeledger.schemas import (
     METADATA_TABLE,
     RESULT_COLUMNS,
     RESULTS_TABLE,
+    ROUTES,
 )
-from lakeledger.sources import conform, metadata
-from lakeledger.storage import Lakehouse, written_once
+from lakeledger.sources import conform, metadata, records
+from lakeledger.storage import Lakehouse
 
 HISTORY_TABLE = "load_history"
+STARTS_TABLE = "load_starts"
+REJECTS_SCHEMA = "table_name string, source_file string, position bigint, column_name string, error string, error_number int"
 HISTORY_COLUMNS = (
     "load_id",
     "table_name",
@@ -62,6 +67,8 @@ class RawTable:
     check: Callable[[DataFrame], DataFrame]
     columns: tuple[str, ...]
     position: str
+    # Column with the path of the delivered file, where rows name an earlier file as their source.
+    file: str = "source_file"
 
     @property
     def rejects(self) -> str:
@@ -70,6 +77,7 @@ class RawTable:
 
 RESULTS = RawTable(RESULTS_TABLE, conform.check_results, RESULT_COLUMNS + FILE_COLUMNS, "file_row_index")
 CASHFLOWS = RawTable(CASHFLOWS_TABLE, conform.check_cashflows, CASHFLOW_COLUMNS + FILE_COLUMNS, "file_row_index")
+RESULTS_CSV = RawTable(RESULTS_TABLE, records.check_result_records, RESULT_COLUMNS + FILE_COLUMNS, "record_number", "part_file")
 METADATA_BY_POSITION = RawTable(METADATA_TABLE, metadata.check_by_position, METADATA_COLUMNS + LINE_COLUMNS, "line_number")
 METADATA_BY_HEADER = RawTable(METADATA_TABLE, metadata.check_by_header, METADATA_COLUMNS + LINE_COLUMNS, "line_number")
 
@@ -146,43 +154,46 @@ def load_files(
     """Load ``files`` (a listing) into ``spec``'s raw table; return the rows this load appended.
 
     A file the reader could not open is recorded with status LOAD_FAILED and its error; its
-    rows are neither loaded nor silently skipped. With ``on_error="abort"`` any rejected row or
-    unreadable file raises ``LoadAborted`` before anything is written to the tables.
+    rows are neither loaded nor silently skipped. ``on_error`` says what a rejected row does:
+
+    * ``continue``: the other rows of its file are loaded;
+    * ``abort_file``: nothing of its file is loaded, which is recorded as ABORTED and stays pending; other files load;
+    * ``abort``: it raises ``LoadAborted`` before anything is written, as does an unreadable file.
     """
-    if on_error not in ("continue", "abort"):
-        raise ValueError(f"on_error is continue or abort, not {on_error}")
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    if on_error not in ("continue", "abort_file", "abort"):
+        raise ValueError(f"on_error is continue, abort_file or abort, not {on_error}")
+    started = loaded_at or _utc_now()
+    stamp = F.lit(started).cast("timestamp_ntz")
     rows, unreadable = _read_content(files, content)
-    checked = written_once(spec.check(rows), "checked-rows")
+    checked = spec.check(rows)
+    bad = checked.filter(F.size(conform.ERRORS) > 0)
     if on_error == "abort":
-        bad_rows = checked.filter(F.size(conform.ERRORS) > 0).select("source_file")
-        first = bad_rows.first() or (unreadable.select("path").first() if unreadable is not None else None)
+        first = bad.select(spec.file).first() or (unreadable.select("path").first() if unreadable is not None else None)
         if first:
             raise LoadAborted(f"load {load_id} of {spec.name}: errors in {first[0]}")
-    good = checked.filter(F.size(conform.ERRORS) == 0).select(*spec.columns).withColumn("_loaded_at", stamp)
-    lake.append("raw", spec.name, good, load_id)
-    bad = checked.filter(F.size(conform.ERRORS) > 0).select(
-        "source_file", spec.position, F.explode(conform.ERRORS).alias("e")
-    ).select(
-        F.lit(spec.name).alias("table_name"), "source_file", F.col(spec.position).alias("position"),
-        "e.column_name", "e.error",
+    lake.append("raw", STARTS_TABLE, lake.spark.createDataFrame([(started,)], "load_start_time timestamp_ntz"), load_id)
+    failed_checks = bad.select(spec.file, spec.position, F.posexplode(conform.ERRORS).alias("error_number", "e")).select(
+        F.lit(spec.name).alias("table_name"), F.col(spec.file).alias("source_file"),
+        F.col(spec.position).cast("bigint").alias("position"), "e.column_name", "e.error", "error_number",
     )
-    lake.append("raw", spec.rejects, bad, load_id)
-    report = file_report(checked, files)
-    if unreadable is not None:
-        failed = unreadable.select(F.col("path").alias("source_file"), F.col("error").alias("_read_error"))
-        report = report.join(broadcast_if_small(failed), "source_file", "left").select(
-            "source_file",
-            "file_bytes",
-            "rows_parsed",
-            "rows_loaded",
-            "rows_rejected",
-            F.when(F.col("_read_error").isNotNull(), F.lit("LOAD_FAILED")).otherwise(F.col("status")).alias("status"),
-            F.coalesce("_read_error", "first_error_message").alias("first_error_message"),
-        )
+    lake.append("raw", spec.rejects, failed_checks, load_id)
+    rejected = _rejects(lake, spec, load_id).filter(F.col("error_number") == 0).groupBy("source_file").agg(
+        F.count("*").alias("rows_rejected"), F.min(F.concat_ws(": ", "column_name", "error")).alias("first_error_message")
+    )
+    # Where rows name another file as their source, the delivered one is kept next to it, to be counted.
+    delivered = [spec.file] if spec.file not in spec.columns else []
+    good = checked.filter(F.size(conform.ERRORS) == 0)
+    held = None
+    if on_error == "abort_file":
+        aborted = broadcast_if_small(rejected.select(F.col("source_file").alias(spec.file)))
+        held = good.join(aborted, spec.file, "left_semi").groupBy(F.col(spec.file).alias("source_file")).agg(F.count("*").alias("rows_held"))
+        good = good.join(aborted, spec.file, "left_anti")
+    good = good.select(*spec.columns, *delivered).withColumn("_loaded_at", stamp)
+    lake.append("raw", spec.name, good, load_id)
+    appended = lake.read_load("raw", spec.name, load_id, good.schema)
+    loaded = appended.groupBy(F.col(spec.file).alias("source_file")).agg(F.count("*").alias("rows_loaded"))
+    report = _file_outcomes(files, loaded, rejected, held, unreadable)
     history = report.select(
-        F.lit(load_id).cast("bigint").alias("load_id"),
         F.lit(spec.name).alias("table_name"),
         F.col("source_file").alias("file"),
         F.col("file_bytes").cast("bigint"),
@@ -190,11 +201,50 @@ def load_files(
         "rows_loaded",
         "rows_rejected",
         "status",
-        stamp.alias("last_load_time"),
+        F.lit(loaded_at or _utc_now()).cast("timestamp_ntz").alias("last_load_time"),
         "first_error_message",
     )
-    lake.append("raw", HISTORY_TABLE, history.drop("load_id"), load_id)
-    return lake.read_load("raw", spec.name, load_id, good.schema).select(*spec.columns)
+    lake.append("raw", HISTORY_TABLE, history, load_id)
+    return appended.select(*spec.columns)
+
+
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _rejects(lake: Lakehouse, spec: RawTable, load_id: int) -> DataFrame:
+    return lake.read_load("raw", spec.rejects, load_id, lake.spark.createDataFrame([], REJECTS_SCHEMA).schema)
+
+
+def _file_outcomes(
+    files: DataFrame, loaded: DataFrame, rejected: DataFrame, held: DataFrame | None, unreadable: DataFrame | None
+) -> DataFrame:
+    """One row per listed file from the counts of its loaded and rejected rows.
+
+    ``held`` has the accepted rows of files that were not loaded because of their rejected ones.
+    """
+    found = files.select(F.col("path").alias("source_file"), F.col("length").alias("file_bytes"))
+    for part in (loaded, rejected, held, unreadable):
+        if part is not None:
+            found = found.join(part.withColumnRenamed("path", "source_file"), "source_file", "left")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") if c in found.columns else F.lit(0).cast("bigint")
+    error = F.col("error") if unreadable is not None else F.lit(None).cast("string")
+    status = (
+        F.when(error.isNotNull(), "LOAD_FAILED")
+        .when(count("rows_rejected") == 0, "LOADED")
+        .when(F.lit(held is not None), "ABORTED")
+        .when(count("rows_loaded") == 0, "LOAD_FAILED")
+        .otherwise("PARTIALLY_LOADED")
+    )
+    return found.select(
+        "source_file",
+        "file_bytes",
+        (count("rows_loaded") + count("rows_rejected") + count("rows_held")).alias("rows_parsed"),
+        count("rows_loaded").alias("rows_loaded"),
+        count("rows_rejected").alias("rows_rejected"),
+        status.alias("status"),
+        F.coalesce(error, F.col("first_error_message")).alias("first_error_message"),
+    )
 
 
 def load_history(lake: Lakehouse) -> DataFrame:
@@ -202,6 +252,11 @@ def load_history(lake: Lakehouse) -> DataFrame:
     return lake.read("raw", HISTORY_TABLE, _history_schema(lake)).select(*HISTORY_COLUMNS)
 
 
+def load_starts(lake: Lakehouse) -> DataFrame:
+    """``load_id`` and ``load_start_time`` of every load made in this lakehouse, open and failed ones included."""
+    return lake.read("raw", STARTS_TABLE, lake.spark.createDataFrame([], "load_start_time timestamp_ntz, load_id bigint").schema)
+
+
 def _history_schema(lake: Lakehouse):
     return lake.spark.createDataFrame([], HISTORY_SCHEMA).schema
 
@@ -252,6 +307,7 @@ def load_new_files(
     size_limit: int = 0,
     loaded_at: dt.datetime | None = None,
     on_error: str = "continue",
+    routes: dict[str, str] = ROUTES,
 ) -> DataFrame:
     """Route ``listing``, pick the table's files not yet loaded and load them.
 
@@ -262,7 +318,7 @@ def load_new_files(
     from lakeledger.sources.landing import files_to_load, pending_files, route
 
     history = known_history(lake, prior_history, exclude_load=load_id)
-    routed = route(listing)
+    routed = route(listing, routes)
     if size_limit:
         files = files_to_load(routed, history, spec.name, force=force, size_limit=size_limit).drop("cumulative_bytes")
     else:
@@ -277,9 +333,6 @@ def load_errors(lake: Lakehouse, spec: RawTable, load_id: int | None = None) ->
     """
     if load_id is None:
         load_id = load_history(lake).filter(F.col("table_name") == spec.name).agg(F.max("load_id")).first()[0]
-    schema = lake.spark.createDataFrame(
-        [], "table_name string, source_file string, position bigint, column_name string, error string"
-    ).schema
     if load_id is None:
-        return lake.spark.createDataFrame([], schema)
-    return lake.read_load("raw", spec.rejects, load_id, schema).drop("load_id")
+        return lake.spark.createDataFrame([], REJECTS_SCHEMA).drop("error_number")
+    return _rejects(lake, spec, load_id).drop("load_id", "error_number")
