@@ -29,6 +29,11 @@ BUDGET_LEVELS = ((50, "NOTIFY"), (75, "NOTIFY"), (90, "NOTIFY"), (100, "SUSPEND"
 MONTHLY_QUOTA = 100
 CREDIT_PRICE = 3
 MIB = 1024 * 1024
+# Planning estimates: seconds for a file of so many MB, and a full reporting cycle.
+PLANNED_SECONDS, PLANNED_MB = 5, 250
+CYCLE_BYTES, CYCLE_FILES = 30 * 1024**4, 120_000
+BULK_FILES_AT_ONCE, CREDITS_PER_HOUR = 16, 16
+PLANNED_BULK_HOURS, PLANNED_BULK_CREDITS, PLANNED_CONTINUOUS_CREDITS = 10.0, 160.0, 7.2
 GIB = 1024 * 1024 * 1024
 
 
@@ -289,3 +294,45 @@ def daily_loads(history: DataFrame) -> DataFrame:
         F.sum("rows_rejected").cast("bigint").alias("rows_rejected"),
         F.count(F.when(F.col("status") == "LOAD_FAILED", 1)).alias("failed_files"),
     )
+
+
+def load_durations(history: DataFrame, starts: DataFrame) -> DataFrame:
+    """Duration and speed of every finished load, next to the time planned for a file of its size.
+
+    A load without a recorded start has no duration; loads that have not ended are not in the history.
+    """
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    timed = history.join(starts.select("load_id", "load_start_time"), "load_id", "left").withColumn(
+        "duration_sec", (micros("last_load_time") - micros("load_start_time")) / 1e6
+    )
+    took = F.when(F.col("duration_sec") > 0, F.col("duration_sec"))
+    return timed.select(
+        "load_id", "table_name", "file", "status", "load_start_time", "last_load_time", "duration_sec",
+        (F.col("rows_loaded") / took).alias("rows_per_sec"),
+        (F.col("file_bytes") / MIB / took).alias("mb_per_sec"),
+        (F.col("file_bytes") / MIB * PLANNED_SECONDS / PLANNED_MB).alias("planned_sec"),
+    )
+
+
+def load_cycle_estimate(history: DataFrame, starts: DataFrame, pipe_usage: DataFrame) -> DataFrame:
+    """Hours and credits of a full reporting cycle by bulk and by continuous loading, measured and planned.
+
+    Bulk loading takes so many files at once, each at the speed of all finished loads together. Continuous loading costs
+    what the workload's pipes used per file. An estimate without measurements is null.
+    """
+    loads = load_durations(history, starts).filter(F.col("status").isin("LOADED", "PARTIALLY_LOADED") & (F.col("duration_sec") > 0))
+    seconds_per_byte = F.try_divide(F.sum("duration_sec"), F.sum("file_bytes"))
+    hours = loads.join(history.select("load_id", "file_bytes"), "load_id").agg(
+        (CYCLE_BYTES / BULK_FILES_AT_ONCE / 3600 * seconds_per_byte).alias("est_hours")
+    )
+    bulk = hours.select(
+        F.lit("BULK").alias("method"), "est_hours", (F.col("est_hours") * CREDITS_PER_HOUR).alias("est_credits"),
+        F.lit(PLANNED_BULK_HOURS).alias("planned_hours"), F.lit(PLANNED_BULK_CREDITS).alias("planned_credits"),
+    )
+    per_file = F.try_divide(F.sum("credits_used").cast("double"), F.sum("files_inserted"))
+    none = F.lit(None).cast("double")
+    continuous = pipe_usage.filter(F.col("pipe_name").isin(list(WORKLOAD_PIPES))).agg((CYCLE_FILES * per_file).alias("est_credits")).select(
+        F.lit("CONTINUOUS").alias("method"), none.alias("est_hours"), "est_credits", none.alias("planned_hours"),
+        F.lit(PLANNED_CONTINUOUS_CREDITS).alias("planned_credits"),
+    )
+    return bulk.unionByName(continuous)

@@ -62,6 +62,13 @@ def cohort_partials(enriched: DataFrame, extra_keys: Sequence[str] = ()) -> Data
     )
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """One row of sums per cohort group from several partials of it, in the same layout."""
+    sums = [c for c in partials.columns if c not in SUMMARY_KEY]
+    types = dict(partials.dtypes)
+    return partials.groupBy(*SUMMARY_KEY).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums]).select(partials.columns)
+
+
 def summary_from_partials(partials: DataFrame) -> DataFrame:
     """Cohort summary rows from partials; equal to summarizing the rows they were built from."""
     return partials.groupBy(*SUMMARY_KEY).agg(

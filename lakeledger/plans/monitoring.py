@@ -58,6 +58,18 @@ def recent_pipe_usage(spark: SparkSession, root: str) -> DataFrame:
     return mon.recent_pipe_usage(Inputs(spark, root).table("pipe_usage"))
 
 
+def load_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time each load took, its speed and the time planned for it."""
+    inputs = Inputs(spark, root)
+    return mon.load_durations(inputs.table("load_history"), inputs.table("load_starts"))
+
+
+def load_cycle_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Hours and credits of a full reporting cycle, bulk against continuous loading."""
+    inputs = Inputs(spark, root)
+    return mon.load_cycle_estimate(inputs.table("load_history"), inputs.table("load_starts"), inputs.table("pipe_usage"))
+
+
 def recent_refreshes(spark: SparkSession, root: str) -> DataFrame:
     """Refreshes of the two derived workload tables, latest fifty."""
     return mon.recent_refreshes(Inputs(spark, root).table("refresh_history"))
@@ -218,3 +230,21 @@ SELECT table_name, date_trunc('day', last_load_time) AS day, count(*) AS files,
        count(*) FILTER (WHERE status = 'LOAD_FAILED') AS failed_files
 FROM load_history GROUP BY 1, 2
 """
+
+LOAD_DURATIONS_SQL = """
+SELECT load_id, table_name, file, status, load_start_time, last_load_time, d AS duration_sec,
+       rows_loaded / nullif(greatest(d, 0), 0) AS rows_per_sec, file_bytes / 1048576 / nullif(greatest(d, 0), 0) AS mb_per_sec,
+       file_bytes / 1048576 * 5 / 250 AS planned_sec
+FROM (SELECT h.*, s.load_start_time, date_diff('microsecond', s.load_start_time, last_load_time) / 1e6 AS d
+      FROM load_history h LEFT JOIN load_starts s USING (load_id)) x
+"""
+
+LOAD_CYCLE_ESTIMATE_SQL = f"""
+SELECT 'BULK' AS method, h AS est_hours, 16 * h AS est_credits, 10.0::DOUBLE AS planned_hours, 160.0::DOUBLE AS planned_credits
+FROM (SELECT 30 * 1024.0^4 / (16 * nullif(sum(file_bytes) / sum(duration_sec), 0)) / 3600 AS h
+      FROM ({LOAD_DURATIONS_SQL}) d JOIN (SELECT load_id, file_bytes FROM load_history) b USING (load_id)
+      WHERE status IN ('LOADED', 'PARTIALLY_LOADED') AND duration_sec > 0) x
+UNION ALL
+SELECT 'CONTINUOUS', NULL, 120000 * CAST(sum(credits_used) AS DOUBLE) / nullif(sum(files_inserted), 0), NULL, 7.2
+FROM pipe_usage WHERE pipe_name IN ('ACTUARIAL_RESULTS_PIPE', 'CASHFLOW_PROJECTIONS_PIPE', 'RUN_METADATA_PIPE')
+"""

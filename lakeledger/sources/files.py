@@ -11,17 +11,20 @@ row's position in its file.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeledger.functions.stores import SCHEMES, store_of
 from lakeledger.schemas import RESULT_AMOUNTS, RESULT_IDS
+from lakeledger.sources.records import in_batches, split_records
 from lakeledger.storage import written_once
 
 
@@ -37,20 +40,30 @@ def _file_columns() -> list[Column]:
 def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line of each file: (source_file, file_modified_at, line_number, line).
 
-    Lines end at a line feed; a CR before it stays in the line. Compressed files (.gz and other
-    Hadoop codecs) are decompressed by extension. Each file is read whole by one task, as a
-    compressed file must be, which suits CSV exports of run metadata.
+    ``paths`` are files or folders. Lines end at a line feed; a CR before it stays in the line. Compressed files are
+    decompressed by extension. Each file is read by one task, as a compressed file must be, and as a stream, so its
+    size does not matter to the task's memory.
     """
-    files = spark.read.text(list(paths), wholetext=True).select(*_file_columns(), F.col("value"))
-    parts = files.select(
-        "source_file", "file_modified_at", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-        F.size(F.split("value", "\n", -1)).alias("_n"),
-    )
-    # Text ending in a line feed leaves an empty piece after it, which is not a line.
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return parts.filter(~last_empty).select(
-        "source_file", "file_modified_at", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"
+    layout = pa.schema([
+        ("source_file", pa.string()), ("file_modified_at", pa.timestamp("us", "UTC")), ("line_number", pa.int64()), ("line", pa.string()),
+    ])
+
+    def lines_of(path: str, modified: dt.datetime) -> Iterator[dict]:
+        store, inner = store_of(path)
+        with store.open_input_stream(inner) as stream:
+            for number, line in enumerate(split_records(stream, quote=None), 1):
+                yield {"source_file": path, "file_modified_at": modified, "line_number": number, "line": line.decode("utf-8", "replace")}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, modified in zip(*(column.to_pylist() for column in batch.columns)):
+                yield from in_batches(lines_of(path, modified), "line", layout)
+
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).select("path", "modificationTime")
+    found = listed.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        read, "source_file string, file_modified_at timestamp, line_number long, line string"
     )
+    return found.withColumn("file_modified_at", F.col("file_modified_at").cast("timestamp_ntz"))
 
 
 def _result_file_schema(upper: bool = True) -> StructType:

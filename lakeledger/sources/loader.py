@@ -6,7 +6,8 @@ validates every row, and then writes, in this order:
 1. the start time of the load;
 2. failed checks into the table's rejects, as partition ``load_id``;
 3. accepted rows into the raw table, stamped with ``_loaded_at``, same partition;
-4. one load-history row per file with its status, and counts taken from what was written.
+4. for tables with an index, which of its values each written file holds;
+5. one load-history row per file with its status, and counts taken from what was written.
 
 The contents are read once for the rejects and once for the accepted rows, and no other copy of them is
 made. Each write replaces only its own ``load_id`` partition, so a retried load leaves the same
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from lakeledger.functions.joins import broadcast_if_small
 from lakeledger.schemas import (
@@ -69,15 +71,23 @@ class RawTable:
     position: str
     # Column with the path of the delivered file, where rows name an earlier file as their source.
     file: str = "source_file"
+    # Column by which ``rows_of`` finds the table's files.
+    indexed_by: str | None = None
 
     @property
     def rejects(self) -> str:
         return f"{self.name}_rejects"
 
+    @property
+    def index(self) -> str:
+        return f"{self.name}_files"
+
 
-RESULTS = RawTable(RESULTS_TABLE, conform.check_results, RESULT_COLUMNS + FILE_COLUMNS, "file_row_index")
+RESULTS = RawTable(RESULTS_TABLE, conform.check_results, RESULT_COLUMNS + FILE_COLUMNS, "file_row_index", indexed_by="run_id")
 CASHFLOWS = RawTable(CASHFLOWS_TABLE, conform.check_cashflows, CASHFLOW_COLUMNS + FILE_COLUMNS, "file_row_index")
-RESULTS_CSV = RawTable(RESULTS_TABLE, records.check_result_records, RESULT_COLUMNS + FILE_COLUMNS, "record_number", "part_file")
+RESULTS_CSV = RawTable(
+    RESULTS_TABLE, records.check_result_records, RESULT_COLUMNS + FILE_COLUMNS, "record_number", "part_file", indexed_by="run_id"
+)
 METADATA_BY_POSITION = RawTable(METADATA_TABLE, metadata.check_by_position, METADATA_COLUMNS + LINE_COLUMNS, "line_number")
 METADATA_BY_HEADER = RawTable(METADATA_TABLE, metadata.check_by_header, METADATA_COLUMNS + LINE_COLUMNS, "line_number")
 
@@ -191,6 +201,10 @@ def load_files(
     good = good.select(*spec.columns, *delivered).withColumn("_loaded_at", stamp)
     lake.append("raw", spec.name, good, load_id)
     appended = lake.read_load("raw", spec.name, load_id, good.schema)
+    if spec.indexed_by:
+        # The scan encodes special characters of a path.
+        written = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        lake.append("raw", spec.index, appended.select(written.alias("file"), F.col(spec.indexed_by).alias("value")).distinct(), load_id)
     loaded = appended.groupBy(F.col(spec.file).alias("source_file")).agg(F.count("*").alias("rows_loaded"))
     report = _file_outcomes(files, loaded, rejected, held, unreadable)
     history = report.select(
@@ -268,14 +282,38 @@ def committed_rows(lake: Lakehouse, spec: RawTable, content: DataFrame | None =
     """
     schema = None
     if content is not None:
-        schema = spec.check(content.limit(0)).select(*spec.columns).withColumn(
-            "_loaded_at", F.lit(None).cast("timestamp_ntz")
-        ).withColumn("load_id", F.lit(None).cast("bigint")).schema
+        schema = _layout(spec, content)
     rows = lake.read("raw", spec.name, schema)
     ids = load_history(lake).filter(F.col("table_name") == spec.name).select("load_id").distinct()
     return rows.join(broadcast_if_small(ids), "load_id", "left_semi")
 
 
+def _layout(spec: RawTable, content: DataFrame) -> StructType:
+    rows = spec.check(content.limit(0)).select(*spec.columns)
+    return StructType([*rows.schema.fields, StructField("_loaded_at", TimestampNTZType()), StructField("load_id", LongType())])
+
+
+def rows_of(lake: Lakehouse, spec: RawTable, content: DataFrame, values: DataFrame, except_load: int | None = None) -> DataFrame:
+    """Committed rows of the files that hold any of ``values`` (one column) in the table's indexed column.
+
+    ``content`` gives the table's layout. Other files are not opened, apart from those of loads that were written without an index. The result may
+    have rows with other values, which share a file with the wanted ones.
+    """
+    loads = load_history(lake).filter(F.col("table_name") == spec.name).select("load_id").distinct()
+    if except_load is not None:
+        loads = loads.filter(F.col("load_id") != except_load)
+    index = lake.read("raw", spec.index, lake.spark.createDataFrame([], "file string, value string, load_id bigint").schema)
+    wanted = index.join(broadcast_if_small(values.toDF("value").distinct()), "value", "left_semi")
+    files = [r.file for r in wanted.join(broadcast_if_small(loads), "load_id", "left_semi").select("file").distinct().collect()]
+    schema = _layout(spec, content)
+    found = lake.read_files("raw", spec.name, files, schema)
+    unindexed = set(lake.load_ids("raw", spec.name)) - set(lake.load_ids("raw", spec.index))
+    if unindexed:
+        whole = lake.read("raw", spec.name, schema).filter(F.col("load_id").isin(sorted(unindexed)))
+        found = found.unionByName(whole.join(broadcast_if_small(loads), "load_id", "left_semi").select(found.columns))
+    return found
+
+
 def next_load_id(*histories: DataFrame) -> int:
     """One more than the greatest load id in the given histories (1 when they are empty)."""
     best = 0

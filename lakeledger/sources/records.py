@@ -9,7 +9,7 @@ stays text, a plain one is null.
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 
 import numpy as np
@@ -29,21 +29,40 @@ RECORDS_SCHEMA = (
 )
 
 
-def split_records(stream: BinaryIO, chunk: int = CHUNK) -> Iterator[bytes]:
-    """The records of a CSV stream without their line breaks, read ``chunk`` bytes at a time."""
+def split_records(stream: BinaryIO, chunk: int = CHUNK, quote: str | None = '"') -> Iterator[bytes]:
+    """The pieces of a stream between line feeds outside quotes, read ``chunk`` bytes at a time.
+
+    Without ``quote`` every line feed ends a piece. Nothing follows the last line feed of a file.
+    """
     pieces: list[bytes] = []
     inside = 0
     while data := stream.read(chunk):
         codes = np.frombuffer(data, dtype=np.uint8)
-        quotes = np.cumsum(codes == ord('"'), dtype=np.int64) + inside
+        ends = codes == ord("\n")
+        if quote:
+            quotes = np.cumsum(codes == ord(quote), dtype=np.int64) + inside
+            ends &= quotes % 2 == 0
+            inside = int(quotes[-1] % 2)
         start = 0
-        for end in np.flatnonzero((codes == ord("\n")) & (quotes % 2 == 0)):
-            yield b"".join([*pieces, data[start:end]]).removesuffix(b"\r")
+        for end in np.flatnonzero(ends):
+            yield b"".join([*pieces, data[start:end]])
             pieces, start = [], end + 1
         pieces.append(data[start:])
-        inside = int(quotes[-1] % 2)
     if last := b"".join(pieces):
-        yield last.removesuffix(b"\r")
+        yield last
+
+
+def in_batches(rows: Iterable[dict], text: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in record batches of about ``CHUNK`` characters of their column ``text``."""
+    found, size = [], 0
+    for row in rows:
+        found.append(row)
+        size += len(row.get(text) or "")
+        if size > CHUNK or len(found) == 10_000:
+            yield pa.RecordBatch.from_pylist(found, schema=schema)
+            found, size = [], 0
+    if found:
+        yield pa.RecordBatch.from_pylist(found, schema=schema)
 
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -63,7 +82,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], columns: Sequenc
             place["part_modified_at"] = store.get_file_info(inner).mtime
             with store.open_input_stream(inner) as stream:
                 for number, record in enumerate(split_records(stream), 1):
-                    text = record.decode("utf-8", "replace")
+                    text = record.removesuffix(b"\r").decode("utf-8", "replace")
                     if number == 1:
                         names = [n.strip().upper() for n in next(csv.reader([text.removeprefix("﻿")], skipinitialspace=True), [])]
                         place |= {"places": [names.index(c) + 1 if c in names else 0 for c in wanted], "n_fields": len(names)}
@@ -74,15 +93,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], columns: Sequenc
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
-            rows, size = [], 0
-            for row in rows_of(path):
-                rows.append(row)
-                size += len(row.get("record", ""))
-                if size > CHUNK:
-                    yield pa.RecordBatch.from_pylist(rows, schema=layout)
-                    rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=layout)
+            yield from in_batches(rows_of(path), "record", layout)
 
     layout = pa.schema([
         ("part_file", pa.string()), ("part_modified_at", pa.timestamp("us", "UTC")), ("record_number", pa.int64()),

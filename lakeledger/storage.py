@@ -106,34 +106,47 @@ class Lakehouse:
             reader = reader.schema(schema)
         return reader.parquet(path).filter(F.col("load_id") == load_id)
 
+    def load_ids(self, layer: str, table: str) -> list[int]:
+        """Ids of the loads that wrote to an append-only table, also of those without rows."""
+        names = list_children(self.spark, self.path(layer, table))
+        return sorted(int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id="))
+
+    def read_files(self, layer: str, table: str, files: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some files or folders of an append-only table, with its partition columns."""
+        if not files:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(layer, table)).parquet(*files)
+
+    def latest_load(self, layer: str, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """What the latest load left, for tables that every load writes anew; or the latest one ``before`` a load."""
+        ids = [i for i in self.load_ids(layer, table) if before is None or i < before]
+        return self.read_files(layer, table, [f"{self.path(layer, table)}/load_id={i}" for i in ids[-1:]], schema)
+
     # Versioned keyed tables ---------------------------------------------------------------
 
-    def _versions(self, layer: str, table: str) -> list[int]:
+    def _newest(self, layer: str, table: str) -> int:
+        """Number of the newest finished version, 0 if there is none."""
         base = self.path(layer, table)
-        done = []
-        for name in list_children(self.spark, base):
-            if name.startswith(VERSION_PREFIX) and path_exists(self.spark, f"{base}/{name}/_SUCCESS"):
-                done.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(done)
+        names = sorted((n for n in list_children(self.spark, base) if n.startswith(VERSION_PREFIX)), reverse=True)
+        done = (n for n in names if path_exists(self.spark, f"{base}/{n}/_SUCCESS"))
+        return int(next(done, f"{VERSION_PREFIX}0").removeprefix(VERSION_PREFIX))
 
     def current(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
         """The newest finished version of a keyed table; empty of ``schema`` if none exists."""
-        versions = self._versions(layer, table)
-        if not versions:
+        path = self.current_path(layer, table)
+        if path is None:
             if schema is None:
                 raise FileNotFoundError(self.path(layer, table))
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path(layer, table)}/{VERSION_PREFIX}{versions[-1]:09d}")
+        return self.spark.read.parquet(path)
 
     def current_path(self, layer: str, table: str) -> str | None:
-        versions = self._versions(layer, table)
-        return f"{self.path(layer, table)}/{VERSION_PREFIX}{versions[-1]:09d}" if versions else None
+        newest = self._newest(layer, table)
+        return f"{self.path(layer, table)}/{VERSION_PREFIX}{newest:09d}" if newest else None
 
     def write_version(self, layer: str, table: str, rows: DataFrame) -> str:
         """Write ``rows`` as the next version of a keyed table and return its folder."""
-        versions = self._versions(layer, table)
-        nxt = (versions[-1] + 1) if versions else 1
-        out = f"{self.path(layer, table)}/{VERSION_PREFIX}{nxt:09d}"
+        out = f"{self.path(layer, table)}/{VERSION_PREFIX}{self._newest(layer, table) + 1:09d}"
         rows.write.mode("errorifexists").parquet(out)
         return out
 

@@ -1,12 +1,14 @@
 """Incremental refresh of the two derived tables: enriched results and their cohort summary.
 
 Each refresh appends what its new files add: the new results joined to all run metadata, and the
-earlier results joined to the new metadata lines. Files of earlier refreshes stay as they are.
+earlier results of the newly described runs joined to their metadata lines. An index of the runs in
+each raw file keeps all other files closed. Files of earlier refreshes stay as they are.
 Results whose run has no metadata yet wait in a table of their own, which is written anew by every
 refresh, so metadata that lands after its results completes their rows.
 
-Next to the enriched rows, a refresh appends their exact sums per cohort group. The summary is
-built from those sums and the waiting rows, never from all enriched rows. Each refresh logs one row
+Next to the enriched rows, a refresh writes the exact sums of all of them so far per cohort group, from
+its own rows and the sums that the refresh before it left. The summary is built from those sums and the
+waiting rows, so it reads the files of one refresh however many there were. Each refresh logs one row
 per table to the refresh history. All its writes replace those of an earlier attempt.
 """
 
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 
 from lakeledger.layers import now_utc
 from lakeledger.operators.enrich import enrich
-from lakeledger.operators.summary import cohort_partials, summary_from_partials
+from lakeledger.operators.summary import cohort_partials, merged_partials, summary_from_partials
 from lakeledger.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, SUMMARY_COLUMNS, SUMMARY_DDL
-from lakeledger.sources.loader import METADATA_BY_HEADER, RESULTS, committed_rows, load_new_files
-from lakeledger.storage import Lakehouse, list_children
+from lakeledger.sources.loader import METADATA_BY_HEADER, RESULTS, committed_rows, load_new_files, rows_of
+from lakeledger.storage import Lakehouse
 
 ENRICHED_DT = "results_enriched_dt"
 WAITING_DT = "results_waiting_dt"
@@ -49,13 +51,11 @@ class DerivedTables:
 
     def _waiting(self, before: int | None = None) -> DataFrame:
         """Results without metadata as the latest refresh (or the latest ``before`` one) left them."""
-        names = list_children(self.spark, self.lake.path("silver", WAITING_DT))
-        ids = [int(n.removeprefix("load_id=")) for n in names if n.startswith("load_id=")]
-        ids = [i for i in ids if before is None or i < before]
-        schema = self._schema(ENRICHED_DDL)
-        if not ids:
-            return self.spark.createDataFrame([], schema).select(*ENRICHED_COLUMNS)
-        return self.lake.read_load("silver", WAITING_DT, max(ids), schema).select(*ENRICHED_COLUMNS)
+        return self.lake.latest_load("silver", WAITING_DT, self._schema(ENRICHED_DDL), before).select(*ENRICHED_COLUMNS)
+
+    def _sums(self, like: DataFrame, before: int | None = None) -> DataFrame:
+        """Sums of all enriched rows per cohort group, in the layout of ``like``."""
+        return self.lake.latest_load("silver", PARTIALS_DT, like.schema, before).select(*like.columns)
 
     def summary(self) -> DataFrame:
         """Current rows of the refreshed cohort summary."""
@@ -77,15 +77,15 @@ class DerivedTables:
         waiting = self._waiting(refresh_id).join(named, "run_id", "left_anti").select(*ENRICHED_COLUMNS)
         self.lake.append("silver", WAITING_DT, waiting.unionByName(arrived.filter(~known)), refresh_id)
         written = self.lake.read_load("silver", ENRICHED_DT, refresh_id, self._schema(ENRICHED_DDL))
-        self.lake.append("silver", PARTIALS_DT, cohort_partials(written), refresh_id)
+        sums = cohort_partials(written)
+        self.lake.append("silver", PARTIALS_DT, merged_partials(sums.unionByName(self._sums(sums, refresh_id))), refresh_id)
         self._log(2 * refresh_id, "RESULTS_ENRICHED_DT", start, written.count())
 
     def refresh_summary(self, refresh_id: int) -> None:
-        """Write the next summary version from the sums of all refreshes and the waiting rows."""
+        """Write the next summary version from the latest sums and the waiting rows."""
         start = now_utc()
         waiting = cohort_partials(self._waiting())
-        sums = self.lake.read("silver", PARTIALS_DT, waiting.schema).select(*waiting.columns)
-        out = self.lake.write_version("curated", SUMMARY_DT, summary_from_partials(sums.unionByName(waiting)))
+        out = self.lake.write_version("curated", SUMMARY_DT, summary_from_partials(self._sums(waiting).unionByName(waiting)))
         self._log(2 * refresh_id + 1, "COHORT_SUMMARY_DT", start, self.spark.read.parquet(out).count())
 
     def _log(self, log_id: int, name: str, start: dt.datetime, rows: int) -> None:
@@ -113,7 +113,7 @@ def refresh_writer(listing: DataFrame, lake: Lakehouse, result_rows: DataFrame,
             new_metadata = load_new_files(lake, METADATA_BY_HEADER, files, metadata_lines, base + 1)
             if new_results.isEmpty() and new_metadata.isEmpty():
                 return
-            old_results = committed_rows(lake, RESULTS, result_rows).filter(F.col("load_id") != base)
+            old_results = rows_of(lake, RESULTS, result_rows, new_metadata.select("run_id"), except_load=base)
             metadata = committed_rows(lake, METADATA_BY_HEADER, metadata_lines)
             tables.refresh_enriched(new_results, old_results, new_metadata, metadata, batch_id)
             tables.refresh_summary(batch_id)

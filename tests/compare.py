@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "valuation_results", "cashflow_projections", "run_metadata_lines", "landing_files", "load_history",
+    "valuation_results", "cashflow_projections", "run_metadata_lines", "landing_files", "load_history", "load_starts",
     "warehouse_metering", "pipe_usage", "task_history", "refresh_history", "table_storage", "entitlements",
 )
 

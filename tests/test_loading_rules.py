@@ -18,7 +18,7 @@ from lakeledger.schemas import RESULT_AMOUNTS, RESULT_IDS, SUMMARY_DDL
 from lakeledger.session import apply_job_conf
 from lakeledger.sources.files import parquet_footers, result_files_reader
 from lakeledger.sources.landing import list_directory
-from lakeledger.sources.loader import RESULTS, LoadAborted, committed_rows, load_history, load_new_files
+from lakeledger.sources.loader import RESULTS, LoadAborted, committed_rows, load_history, load_new_files, rows_of
 from lakeledger.storage import Lakehouse
 from lakeledger.streaming.refresh import DerivedTables
 
@@ -135,3 +135,29 @@ def test_running_totals_of_many_wide_rows(spark):
     assert pairs.following.dropna().astype("int64").size == 99_999
     keys = sorted(r.k for r in rows.select("k").collect())
     assert {(r.k, r.following) for r in next_value(rows, "k", "following").collect()} == set(zip(keys, [*keys[1:], None]))
+
+
+def test_metadata_for_one_run_opens_only_its_files(spark, lake):
+    landing = tempfile.mkdtemp(prefix="index of-")
+    for load, run in enumerate(["r1", "r2", "r3"], 1):
+        _landing(spark, landing, [run], run)
+        load_new_files(lake, RESULTS, list_directory(spark, landing), result_files_reader(spark), load)
+    content, _ = result_files_reader(spark)([])
+    wanted = _metadata(spark, [("r2", 1), ("unknown", 2)]).select("run_id")
+    found = rows_of(lake, RESULTS, content, wanted)
+    assert [r.run_id for r in found.collect()] == ["r2"] and len(found.inputFiles()) == 1
+    assert rows_of(lake, RESULTS, content, wanted, except_load=2).collect() == []
+
+
+def test_summary_reads_the_sums_of_one_refresh(spark, lake):
+    landing = tempfile.mkdtemp(prefix="sums-")
+    _landing(spark, landing, ["a"])
+    results = load_new_files(lake, RESULTS, list_directory(spark, landing), result_files_reader(spark), 1)
+    tables = DerivedTables(lake)
+    for n in range(4):
+        line = _metadata(spark, [("a", n)])
+        tables.refresh_enriched(results.limit(0), results, line, line, n)
+    tables.refresh_summary(3)
+    files = lake.latest_load("silver", "cohort_partials_dt", spark.read.parquet(lake.path("silver", "cohort_partials_dt")).schema).inputFiles()
+    assert all("load_id=3" in f for f in files)
+    assert tables.summary().first().model_point_count == 4

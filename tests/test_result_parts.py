@@ -44,7 +44,8 @@ def load(lake, folder, load_id: int, **how):
 @pytest.mark.parametrize("chunk", [1, 2, 7, 1000])
 def test_records_end_outside_quotes(chunk):
     text = 'a,"b\nc""",d\r\n\n"\r\n",é'.encode()
-    assert [r.decode() for r in split_records(io.BytesIO(text), chunk)] == ['a,"b\nc""",d', "", '"\r\n",é']
+    assert [r.decode() for r in split_records(io.BytesIO(text), chunk)] == ['a,"b\nc""",d\r', "", '"\r\n",é']
+    assert len(list(split_records(io.BytesIO(text + b"\n"), chunk, quote=None))) == 5
 
 
 def test_quoted_text_stays_as_written(lake, folder):
