@@ -8,9 +8,10 @@ with the higher priority suppresses those that lie inside it; of equal priority,
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -428,18 +429,36 @@ def detect(text: str | None) -> tuple[int, list[Detection]]:
     if not present:
         return len(words), []
     hits = [(m.start(1), m.end(1), label, 50, True) for find, label in _mentions() for m in find.finditer(plain)]
-    kept: list[tuple[int, int]] = []
-    for start, end, label, priority in sorted(_hits(plain, present), key=lambda h: (-h[3], h[0] - h[1], h[0], h[2])):
-        if not any(a <= start and end <= b for a, b in kept):
-            kept.append((start, end))
-            hits.append((start, end, label, priority, False))
-    return len(words), [
-        Detection(label, (at := plain.count(b" ", 0, a) - 1), at + plain.count(b" ", a, b) + 1, score / 100, mention)
-        for a, b, label, score, mention in sorted(hits)
-    ]
-
-
-def _hits(plain: bytes, present: set[bytes]) -> Iterator[tuple[int, int, str, int]]:
+    hits += [(*hit, False) for hit in _not_contained(_hits(plain, present))]
+    found, at, counted = [], -1, 0
+    for a, b, label, score, mention in sorted(hits):
+        at, counted = at + plain.count(b" ", counted, a), a
+        found.append(Detection(label, at, at + plain.count(b" ", a, b) + 1, score / 100, mention))
+    return len(words), found
+
+
+Hit = tuple[int, int, str, int]
+
+
+def _not_contained(hits: Iterable[Hit]) -> list[Hit]:
+    """The hits that lie in no other one of their own or a higher priority; of equal ones the first label stays."""
+    kept: list[Hit] = []
+    widest: list[tuple[int, int]] = []
+    ordered = sorted(hits, key=lambda h: -h[3])
+    for _, same in groupby(ordered, key=lambda h: h[3]):
+        # In this order whatever contains a hit comes before it.
+        line = sorted([(a, -b, "", None) for a, b in widest] + [(h[0], -h[1], h[2], h) for h in same], key=lambda e: e[:3])
+        widest, reach = [], -1
+        for start, end, _, hit in line:
+            if -end > reach:
+                reach = -end
+                widest.append((start, reach))
+                if hit:
+                    kept.append(hit)
+    return kept
+
+
+def _hits(plain: bytes, present: set[bytes]) -> Iterator[Hit]:
     for rule in rules():
         if rule.keyword in present or any(k.startswith(rule.keyword) for k in present):
             for m in rule.find.finditer(plain):
