@@ -92,12 +92,12 @@ FROM f LEFT JOIN k ON k.run_id = f.run_id AND k.model_point_id = f.model_point_i
 """
 
 PRESENT_VALUE_RECONCILIATION_SQL = f"""
-WITH j AS (SELECT r.*, r.present_value_future_cashflows AS v, p.pv_net_cashflow AS p, v - p AS d
+WITH j AS (SELECT r.*, r.present_value_future_cashflows AS v, p.pv_net_cashflow AS w, v - w AS d
            FROM ({DEDUPLICATED_RESULTS_SQL}) r LEFT JOIN ({CASHFLOW_PRESENT_VALUE_SQL}) p
                 ON p.run_id = r.run_id AND p.model_point_id = r.model_point_id WHERE scenario_id = 'BASE')
 SELECT run_id, cohort_id, reporting_standard, count(d) AS points_compared, count(*) - count(d) AS points_not_compared,
        CAST(coalesce(sum(v) FILTER (WHERE d IS NOT NULL), 0) AS DECIMAL(28,2)) AS reported_pv,
-       CAST(coalesce(sum(p) FILTER (WHERE d IS NOT NULL), 0) AS DECIMAL(28,2)) AS projected_pv,
+       CAST(coalesce(sum(w) FILTER (WHERE d IS NOT NULL), 0) AS DECIMAL(28,2)) AS projected_pv,
        CAST(coalesce(sum(d), 0) AS DECIMAL(28,2)) AS difference, CAST(coalesce(sum(abs(d)), 0) AS DECIMAL(28,2)) AS absolute_difference
 FROM j GROUP BY 1, 2, 3
 """
