@@ -94,11 +94,13 @@ def with_successors(docs: DataFrame) -> DataFrame:
     own = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(above)).alias("range")
     # One row for each range, so at most one for each task.
     heads = docs.select("doc_id", own).groupBy("range").agg(F.min(F.struct("doc_id")).alias("head")).orderBy("range").collect()
-    before = F.lit(None).cast("int")
+    # By range: its first document, and the range before it that has documents; before the first comes the last.
+    first, previous = [None] * tasks, [None] * tasks
     for at, row in enumerate(heads):
-        before = F.when(
-            (F.col("range") == row["range"]) & F.col("doc_id").eqNullSafe(F.lit(row["head"]["doc_id"])), heads[at - 1]["range"]
-        ).otherwise(before)
+        first[row["range"]], previous[row["range"]] = row["head"]["doc_id"], heads[at - 1]["range"]
+    id_type = docs.schema["doc_id"].dataType
+    of_range = lambda values, kind: F.get(F.array(*[F.lit(v).cast(kind) for v in values]), F.col("range"))
+    before = F.when(F.col("doc_id").eqNullSafe(of_range(first, id_type)), of_range(previous, "int"))
     places = F.array(
         F.struct(F.col("range"), F.lit(False).alias("follows")), F.struct(before.alias("range"), F.lit(True).alias("follows"))
     )
