@@ -84,7 +84,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], columns: Sequenc
                 for number, record in enumerate(split_records(stream), 1):
                     text = record.removesuffix(b"\r").decode("utf-8", "replace")
                     if number == 1:
-                        names = [n.strip().upper() for n in next(csv.reader([text.removeprefix("﻿")], skipinitialspace=True), [])]
+                        names = [n.strip().upper() for n in next(csv.reader([text.removeprefix("\ufeff")], skipinitialspace=True), [])]
                         place |= {"places": [names.index(c) + 1 if c in names else 0 for c in wanted], "n_fields": len(names)}
                     elif text:
                         yield place | {"record_number": number, "record": text}
