@@ -29,14 +29,24 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+# Spark then removes the shuffle files of a job when the job ends, not when the driver collects garbage.
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later jobs then start from files that survive a lost executor, and read only the columns they need.
+    What was shuffled for the write is removed after it.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def crc32_of_id(column: str = "doc_id") -> Column:

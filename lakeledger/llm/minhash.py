@@ -28,6 +28,11 @@ PERMUTATIONS = 128
 SIMILARITY = 0.8
 # Shingles that are permuted at once.
 BLOCK = 1 << 12
+# Places whose lowest bits may differ between two signatures before their shingles are compared. At a similarity
+# of 0.8 one place in ten differs; more than 37 of 128 do with a probability below one in a hundred million.
+DIFFERING = 37
+# A band in which sets would be compared with more than this many others on average is split by a second band.
+CROWD = 100
 # Size of the filter that finds the documents whose shingles are compared, 2 MB at any number of documents.
 FILTER_BITS = 1 << 24
 
@@ -69,6 +74,12 @@ def set_hash(found: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)) if found.size else None
 
 
+def sketch(places: np.ndarray) -> tuple[int, int]:
+    """Lowest bits of all places of a signature, as two 64-bit numbers."""
+    low, high = np.packbits((places & 1).astype(bool)).view(np.int64)
+    return int(low), int(high)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of places in which two signatures agree."""
     return float((a == b).mean())
@@ -114,15 +125,18 @@ def with_successors(docs: DataFrame) -> DataFrame:
     )
 
 
-FINGERPRINTS = "n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, shingle_set long"
+FINGERPRINTS = (
+    "n_chars long, edited string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double, "
+    "shingle_set long, low long, high long"
+)
 
 
 def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint of every document, of an edited copy of it, and how alike they are.
 
     The edited copy ends with the beginning of the next document. Returns ``doc_id``, ``n_chars``, the text
-    ``edited``, both fingerprints as hex digits, the likeness to the edited copy and to the next document,
-    and the hash of the document's shingles. Null texts count as empty; repeated rows get a row each; other columns are ignored.
+    ``edited``, both fingerprints, the likeness to the edited copy and to the next document, the hash of the
+    document's shingles and the sketch of its fingerprint (``low``, ``high``). Null texts count as empty; repeated rows get a row each; other columns are ignored.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +166,18 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
 def _compared(doc_id, text: str, own: np.ndarray, shingle_set: int | None, following: str, next_signature: np.ndarray) -> dict:
     changed = edited(text, following)
     other = signature(shingles(changed))
+    low, high = sketch(own)
     return {
         "doc_id": doc_id,
         "n_chars": len(text),
         "edited": changed,
-        "fingerprint": own.tobytes().hex(),
-        "edited_fingerprint": other.tobytes().hex(),
+        "fingerprint": own.tobytes(),
+        "edited_fingerprint": other.tobytes(),
         "near_edited": likeness(own, other),
         "near_next": likeness(own, next_signature),
         "shingle_set": shingle_set,
+        "low": low,
+        "high": high,
     }
 
 
@@ -205,16 +222,17 @@ def similar_documents(probes: DataFrame, docs: DataFrame, similarity: float = SI
 def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     """``marked`` with the near-duplicate class of every row, found among all ``docs``.
 
-    ``marked`` has ``doc_id``, ``fingerprint`` and ``shingle_set`` of every document. Two shingle sets with equal
+    ``marked`` has the columns of ``fingerprints_with_edits`` but for the texts. Two shingle sets with equal
     bands and at least the Jaccard similarity ``SIMILARITY`` are linked, and linked sets are one class. Adds
     ``class_id``, the smallest ``doc_id`` of the class, and ``n_links``, the verified links of the row's set.
 
     First every set is compared with the smallest one that it meets in each band, then with all that it
     meets in other classes. So no link between classes is missed, while sets of one class are not all
-    compared with each other; ``n_links`` counts the links that were looked at. Texts without words have
+    compared with each other. In a crowded band only those sets meet that share a second crowded band, as
+    all but one in a million similar pairs do; in other bands all meet. ``n_links`` counts the links that were looked at. Texts without words have
     a class each.
     """
-    band = lambda i: F.xxhash64(i, F.substring("fingerprint", i * 16 + 1, F.lit(16)))
+    band = lambda i: F.xxhash64(i, F.substring("fingerprint", i * 8 + 1, F.lit(8)))
     keys = marked.where("shingle_set is not null").select(
         F.col("shingle_set").alias("node"), F.explode(F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // 4 - 1)), band)).alias("key")
     )
@@ -226,7 +244,7 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     roots = stored(connected_components(links), "classes")
     placed = stored(met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed-bands")
     several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
-    open_bands = stored(placed.join(several, "key"), "open-bands")
+    open_bands = stored(_less_crowded(stored(placed.join(several, "key"), "open-bands")), "split-bands")
     there = open_bands.select("key", "root").distinct()
     pairs = there.join(there.withColumnRenamed("root", "other"), "key").where("root < other")
     side = lambda root, node: open_bands.select("key", F.col("root").alias(root), F.col("node").alias(node))
@@ -248,19 +266,33 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _less_crowded(bands: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``root`` of all ``bands``, with crowded ones replaced by pairs of crowded ones."""
+    sizes = bands.groupBy("key", "root").agg(F.count("*").alias("n"))
+    total, within = F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))
+    crowded = sizes.groupBy("key").agg(total.alias("n"), ((total.cast("double") * total - within) / 2).alias("pairs"))
+    crowded = crowded.where(F.col("pairs") > CROWD * F.col("n")).select("key")
+    inside = bands.join(crowded, "key")
+    second = inside.select("node", F.col("key").alias("second"))
+    split = inside.join(second, "node").where("key < second").select(F.xxhash64("key", "second").alias("key"), "node", "root")
+    return bands.join(crowded, "key", "left_anti").select("key", "node", "root").unionByName(split)
+
+
 def _shingle_sets(marked: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node`` and ``shingles`` of the given sets, each from one document that has it."""
+    """``node``, ``shingles``, their number ``n`` and the sketch of the given sets, each from one document that has it."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(node, f.view(np.int64)) for node, f in zip(frame.wanted, map(shingles, frame.text)) if set_hash(f) == node]
-            yield pd.DataFrame(found, columns=["node", "shingles"])
+            rows = zip(frame.wanted, frame.low, frame.high, map(shingles, frame.text))
+            found = [(node, f.view(np.int64), f.size, low, high) for node, low, high, f in rows if set_hash(f) == node]
+            yield pd.DataFrame(found, columns=["node", "shingles", "n", "low", "high"])
 
-    sample = marked.groupBy(F.col("shingle_set").alias("node")).agg(F.min(F.struct("doc_id")).alias("sample"))
-    wanted = stored(sample.join(nodes, "node").select(F.col("node").alias("wanted"), F.col("sample.doc_id").alias("of_doc_id")), "wanted-sets")
+    sample = marked.groupBy(F.col("shingle_set").alias("node")).agg(F.min(F.struct("doc_id", "low", "high")).alias("sample"))
+    of_sample = [F.col("sample.doc_id").alias("of_doc_id"), "sample.low", "sample.high"]
+    wanted = stored(sample.join(nodes, "node").select(F.col("node").alias("wanted"), *of_sample), "wanted-sets")
     docs = _perhaps_among(docs, wanted.select(F.col("of_doc_id").alias("doc_id")))
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["of_doc_id"])).select("wanted", "text")
-    return stored(texts.mapInPandas(cut, "node long, shingles array<long>"), "shingle-sets")
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["of_doc_id"])).select("wanted", "low", "high", "text")
+    return stored(texts.mapInPandas(cut, "node long, shingles array<long>, n int, low long, high long"), "shingle-sets")
 
 
 def _perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -281,8 +313,19 @@ def _perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    alike = common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b").distinct()
+    """The pairs ``a``, ``b`` whose shingle sets are similar enough.
+
+    Pairs that the sizes of their sets or their sketches rule out go first, so that few sets are shuffled.
+    """
+
+    def joined(found: DataFrame, *columns: str) -> DataFrame:
+        for end in ("a", "b"):
+            found = found.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+        return found
+
+    differing = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    sizes_fit = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    likely = joined(pairs, "n", "low", "high").where(sizes_fit & (differing <= DIFFERING)).select("a", "b")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    alike = common >= SIMILARITY * (F.size("shingles_a") + F.size("shingles_b") - common)
+    return joined(stored(likely.distinct(), "likely-pairs"), "shingles").where(alike).select("a", "b")

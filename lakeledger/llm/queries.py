@@ -53,17 +53,12 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """MinHash fingerprints of every document and of an edited copy of it, how alike they are, and near duplicates."""
     docs = read_documents(spark, root)
-    marked = minhash.fingerprints_with_edits(docs).select(
-        "doc_id",
-        "n_chars",
-        _sha256(F.encode("edited", "utf-8")).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-        "shingle_set",
-    )
-    return minhash.with_classes(stored(marked, "fingerprints"), docs).drop("shingle_set")
+    # Digests are kept as bytes until the end, which takes half the space of hex digits.
+    digest = F.unhex(_sha256(F.encode("edited", "utf-8"))).alias("edited_sha256")
+    marked = minhash.fingerprints_with_edits(docs).select(digest, "*").drop("edited")
+    found = minhash.with_classes(stored(marked, "fingerprints"), docs)
+    digits = [F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    return found.select("doc_id", "n_chars", *digits, "near_edited", "near_next", "class_id", "n_links")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -171,7 +171,9 @@ def test_similar_documents_match_exact_jaccard(docs, texts):
     assert found == {(p, i) for p in sets if p % 50 == 10 for i in sets if near(sets[p], sets[i])}
 
 
-def test_near_duplicate_classes_match_all_pairs(spark, docs, texts, tmp_path):
+@pytest.mark.parametrize("crowd", [minhash.CROWD, 0])
+def test_near_duplicate_classes_match_all_pairs(spark, docs, texts, tmp_path, monkeypatch, crowd):
+    monkeypatch.setattr(minhash, "CROWD", crowd)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(queries.edit_fingerprints(spark, str(tmp_path)), "class_id", "n_links")
     sets = [set(minhash.shingles(t).tolist()) for t in texts]
