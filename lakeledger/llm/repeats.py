@@ -315,12 +315,13 @@ def without_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
 
     more = ranges.columns[3:]
     own = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans", *more)]
-    rows = keyed(docs)
     of_row = ranges.select(F.col("doc_id").alias("of_doc_id"), F.col("text_hash").alias("of_text_hash"), *ranges.columns[2:])
-    data = F.encode(F.coalesce(rows["text"], F.lit("")), "utf-8")
+    data = F.encode(F.coalesce(docs["text"], F.lit("")), "utf-8")
+    # The hash is no column here, since ``docs`` may have one of that name.
+    same_row = docs["doc_id"].eqNullSafe(of_row["of_doc_id"]) & (F.hash(docs["text"]) == of_row["of_text_hash"])
     return (
-        rows.join(of_row, _same_row(rows, of_row), "left")
-        .select(*[rows[c] for c in own], *[of_row[c] for c in more], F.octet_length(data).cast("long").alias("n_bytes"), cut(data, of_row["ranges"]).alias("c"))
+        docs.join(of_row, same_row, "left")
+        .select(*[docs[c] for c in own], *[of_row[c] for c in more], F.octet_length(data).cast("long").alias("n_bytes"), cut(data, of_row["ranges"]).alias("c"))
         .select(*own, "n_bytes", "c.kept", "c.n_removed", "c.n_spans", *more)
     )
 

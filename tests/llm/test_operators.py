@@ -342,6 +342,12 @@ def test_byte_pairs_round_trip(docs, texts, encoder):
     assert {i: d for i, (d,) in found.items()} == {i: (t or "").encode() for i, t in enumerate(texts)}
 
 
+def test_passage_operators_keep_a_column_named_like_their_key(docs):
+    named = docs.select("doc_id", "text", F.concat(F.lit("own"), "doc_id").alias("text_hash"))
+    for job in (repeats.without_repeats, chunks.without_repeated_chunks):
+        assert by_id(job(named), "text_hash") == {r.doc_id: (r.text_hash,) for r in named.collect()}
+
+
 def test_empty_tables_and_null_ids(spark, docs, encoder, ranks):
     jobs = [
         lambda d: repeats.without_repeats(d), lambda d: chunks.without_repeated_chunks(d), quality.judged,
