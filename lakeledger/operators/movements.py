@@ -51,12 +51,35 @@ def scenario_impact(results: DataFrame) -> DataFrame:
     )
 
 
+def _official_runs(runs: DataFrame, latest_metadata: DataFrame) -> DataFrame:
+    """The official run of each ``valuation_date`` in ``runs``, with the dates before and after that have one as well.
+
+    It is the completed run that ended last; an unknown end counts as the earliest, and of equal ones the greater run id wins.
+    """
+    completed = latest_metadata.filter(F.col("status") == "COMPLETED").select("run_id", "run_end_ts")
+    last = F.max(F.struct("run_end_ts", "run_id"))["run_id"].alias("run_id")
+    official = runs.select("valuation_date", "run_id").distinct().join(completed, "run_id").groupBy("valuation_date").agg(last)
+    # One row for each reporting date, so a single window takes them all.
+    order = Window.orderBy("valuation_date")
+    return official.select(
+        "valuation_date", "run_id", F.lag("valuation_date").over(order).alias("previous"), F.lead("valuation_date").over(order).alias("next")
+    )
+
+
+def _sides(rows: DataFrame, official: DataFrame) -> DataFrame:
+    """Rows of official runs, once as the end of their own movement (``closes``) and once as the start of the next one."""
+    found = rows.join(broadcast_if_small(official), ["valuation_date", "run_id"])
+    closing = F.struct(F.col("valuation_date").alias("date"), F.col("previous").alias("previous_date"), F.lit(True).alias("closes"))
+    opening = F.struct(F.col("next").alias("date"), F.col("valuation_date").alias("previous_date"), F.lit(False).alias("closes"))
+    roles = F.array(F.when(F.col("previous").isNotNull(), closing), F.when(F.col("next").isNotNull(), opening))
+    return found.withColumn("role", F.explode(F.array_compact(roles))).select(*rows.columns[2:], "role.*")
+
+
 def reporting_date_movement(results: DataFrame, latest_metadata: DataFrame) -> DataFrame:
     """Movement of each cohort's liability between reporting dates that follow each other.
 
-    The official run of a date is its completed run with base results that ended last; an unknown end counts as the
-    earliest, and of equal ones the greater run id wins. Dates without an official run drop out, so the next one is
-    compared with the date before them. A cohort that only one of two dates has counts 0 on the other.
+    The official run of a date is its completed run with base results that ended last. Dates without an official run
+    drop out, so the next one is compared with the date before them. A cohort that only one of two dates has counts 0 on the other.
     """
     keys = ("cohort_id", "reporting_standard")
     parts = [*PARTS, "loss"]
@@ -64,22 +87,9 @@ def reporting_date_movement(results: DataFrame, latest_metadata: DataFrame) -> D
     rows = first_copies(results.filter(F.col("scenario_id") == BASE)).select("valuation_date", "run_id", *keys, *amounts)
     # One row for each run, date, cohort and standard, which the choice of runs and the totals both use.
     totals = written_once(rows.groupBy("valuation_date", "run_id", *keys).agg(*[_total(F.col(p), p) for p in parts]), "official-totals")
-    completed = latest_metadata.filter(F.col("status") == "COMPLETED").select("run_id", "run_end_ts")
-    last = F.max(F.struct("run_end_ts", "run_id"))["run_id"].alias("run_id")
-    official = totals.select("valuation_date", "run_id").distinct().join(completed, "run_id").groupBy("valuation_date").agg(last)
-    # One row for each reporting date, so a single window takes them all.
-    order = Window.orderBy("valuation_date")
-    official = official.select(
-        "valuation_date", "run_id", F.lag("valuation_date").over(order).alias("previous"), F.lead("valuation_date").over(order).alias("next")
-    )
-    found = totals.join(broadcast_if_small(official), ["valuation_date", "run_id"])
-    # The totals of a date close its own movement and open the next one.
-    closing = F.struct(F.col("valuation_date").alias("date"), F.col("previous").alias("previous_date"), F.lit(1).alias("closes"))
-    opening = F.struct(F.col("next").alias("date"), F.col("valuation_date").alias("previous_date"), F.lit(0).alias("closes"))
-    roles = F.array(F.when(F.col("previous").isNotNull(), closing), F.when(F.col("next").isNotNull(), opening))
-    sides = found.select(*keys, *parts, F.explode(F.array_compact(roles)).alias("role")).select("*", "role.*")
+    sides = _sides(totals, _official_runs(totals, latest_metadata))
     net = F.col("bel") + F.col("ra") + F.col("csm")
-    closes = F.col("closes") == 1
+    closes = F.col("closes")
     change = lambda p: _total(F.when(closes, F.col(p)).otherwise(-F.col(p)), f"change_{p}")
     moved = sides.groupBy(F.col("date").alias("valuation_date"), *keys, "previous_date").agg(
         _total(F.when(~closes, net), "opening_net_liability"), _total(F.when(closes, net), "closing_net_liability"), *map(change, parts)
@@ -90,6 +100,39 @@ def reporting_date_movement(results: DataFrame, latest_metadata: DataFrame) -> D
     )
 
 
+def movement_by_cause(results: DataFrame, latest_metadata: DataFrame) -> DataFrame:
+    """What moved each cohort's liability between the official runs of reporting dates that follow each other.
+
+    A contract is a model point under one standard. It is new, ended, or measured again; if its cohort changed, its
+    earlier liability is transferred from the old cohort to the new one. The opening liability and the four causes
+    add up to the closing one, and the transfers of a date and standard to zero.
+    """
+    point = ("reporting_standard", "model_point_id")
+    net = sum(F.coalesce(F.col(c), F.lit(0)) for c in PARTS.values()).cast(MONEY_TOTAL).alias("net")
+    rows = first_copies(results.filter(F.col("scenario_id") == BASE)).select("valuation_date", "run_id", *point, "cohort_id", net)
+    # Written with six columns, as both the choice of runs and the movements read the first copies.
+    rows = written_once(rows, "official-contracts")
+    sides = _sides(rows, _official_runs(rows, latest_metadata))
+    # An official run has one row of a contract, so each side holds one value at most.
+    side = lambda closes: F.max(F.when(F.col("closes") == closes, F.struct("cohort_id", "net")))
+    contracts = sides.groupBy("date", "previous_date", *point).agg(side(False).alias("old"), side(True).alias("new"))
+    old, new = F.col("old.net"), F.col("new.net")
+    before, after = F.col("old").isNotNull(), F.col("new").isNotNull()
+    names = ("opening_net_liability", "new_contracts", "ended_contracts", "transfers", "remeasurement", "closing_net_liability")
+
+    def entry(side: str, **amounts: Column) -> Column:
+        return F.struct(f"{side}.cohort_id", *[amounts.get(n, F.lit(0)).cast(MONEY_TOTAL).alias(n) for n in names])
+
+    # A contract leaves one cohort and arrives in another; if both are the same, its transfers cancel out.
+    leaves = entry("old", opening_net_liability=old, ended_contracts=F.when(~after, -old), transfers=F.when(after, -old))
+    arrives = entry(
+        "new", closing_net_liability=new, new_contracts=F.when(~before, new), transfers=F.when(before, old), remeasurement=F.when(before, new - old)
+    )
+    entries = F.array_compact(F.array(F.when(before, leaves), F.when(after, arrives)))
+    booked = contracts.select(F.col("date").alias("valuation_date"), "reporting_standard", "previous_date", F.explode(entries).alias("e"))
+    return booked.groupBy("valuation_date", "e.cohort_id", "reporting_standard", "previous_date").agg(*[_total(F.col(f"e.{n}"), n) for n in names])
+
+
 def standard_parity(results: DataFrame) -> DataFrame:
     """Per run and scenario, the points valued under both standards or only one, and how far the liabilities lie apart."""
     point = ("run_id", "scenario_id", "model_point_id")

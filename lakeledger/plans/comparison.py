@@ -28,6 +28,12 @@ def reporting_date_movement(spark: SparkSession, root: str) -> DataFrame:
     return movements.reporting_date_movement(inputs.results, inputs.latest_metadata)
 
 
+def movement_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Movement of each cohort's liability by cause: new and ended contracts, transfers and remeasurement."""
+    inputs = Inputs(spark, root)
+    return movements.movement_by_cause(inputs.results, inputs.latest_metadata)
+
+
 def standard_parity(spark: SparkSession, root: str) -> DataFrame:
     """Whether every point is valued under both reporting standards, and the gap between them."""
     return movements.standard_parity(Inputs(spark, root).results)

@@ -30,7 +30,8 @@ def test_job_matches_sql(spark, root, job, sql):
     assert_same_rows(job(spark, root), root, sql)
 
 
-def test_movement_between_official_runs(spark, root):
+def official_rows(spark, root) -> tuple[list, list]:
+    """Reporting dates with an official run, and the first copies of that run's base results, in plain Python."""
     inputs = Inputs(spark, root)
     runs = {r.run_id: (r.run_end_ts is not None, r.run_end_ts, r.run_id) for r in inputs.latest_metadata.collect() if r.status == "COMPLETED"}
     copies: dict = {}
@@ -44,13 +45,16 @@ def test_movement_between_official_runs(spark, root):
         if r.run_id in runs:
             best = official.setdefault(r.valuation_date, r.run_id)
             official[r.valuation_date] = max(best, r.run_id, key=runs.get)
+    return sorted(official), [r for r in rows if official.get(r.valuation_date) == r.run_id]
+
+
+def test_movement_between_official_runs(spark, root):
+    dates, rows = official_rows(spark, root)
     sums: dict = defaultdict(lambda: [0, 0, 0, 0])
     for r in rows:
-        if official.get(r.valuation_date) == r.run_id:
-            amounts = r.best_estimate_liability, r.risk_adjustment, r.contractual_service_margin, r.loss_component
-            sums[r.valuation_date, r.cohort_id, r.reporting_standard] = [a + (b or 0) for a, b in zip(sums[r.valuation_date, r.cohort_id, r.reporting_standard], amounts)]
+        amounts = r.best_estimate_liability, r.risk_adjustment, r.contractual_service_margin, r.loss_component
+        sums[r.valuation_date, r.cohort_id, r.reporting_standard] = [a + (b or 0) for a, b in zip(sums[r.valuation_date, r.cohort_id, r.reporting_standard], amounts)]
     want = set()
-    dates = sorted(official)
     for before, date in zip(dates, dates[1:]):
         for cohort, standard in {k[1:] for k in sums if k[0] in (before, date)}:
             a, b = (sums.get((d, cohort, standard), [0] * 4) for d in (before, date))
@@ -59,6 +63,29 @@ def test_movement_between_official_runs(spark, root):
     assert {tuple(r) for r in comparison.reporting_date_movement(spark, root).collect()} == want and want
 
 
+def test_causes_of_movement(spark, root):
+    dates, rows = official_rows(spark, root)
+    held: dict = defaultdict(dict)
+    for r in rows:
+        amounts = r.best_estimate_liability, r.risk_adjustment, r.contractual_service_margin
+        held[r.valuation_date][r.reporting_standard, r.model_point_id] = r.cohort_id, sum(a or 0 for a in amounts)
+    want: dict = defaultdict(lambda: [0] * 6)
+    for before, date in zip(dates, dates[1:]):
+        for contract in held[before].keys() | held[date].keys():
+            (old, was), (new, now) = (held[d].get(contract, (None, None)) for d in (before, date))
+            book = lambda cohort, at, amount: want[date, cohort, contract[0], before].__setitem__(at, want[date, cohort, contract[0], before][at] + amount)
+            if was is not None:
+                book(old, 0, was)
+                book(old, 2 if now is None else 3, -was)
+            if now is not None:
+                book(new, 5, now)
+                book(new, 1 if was is None else 3, now if was is None else was)
+                book(new, 4, 0 if was is None else now - was)
+    found = comparison.movement_by_cause(spark, root).collect()
+    assert {tuple(r) for r in found} == {(*key, *amounts) for key, amounts in want.items()} and len(found) == len(want) > 0
+    assert all(r.closing_net_liability == sum(r[4:9]) for r in found)
+
+
 def test_totals_by_run_add_up(spark, root):
     by_run = comparison.summarized_by_run(spark, root).persist()
     measures = ["model_point_count", "total_bel", "total_ra", "total_csm", "total_net_liability", "total_revenue", "total_expense"]
