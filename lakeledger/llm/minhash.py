@@ -31,8 +31,9 @@ BLOCK = 1 << 12
 # Places whose lowest bits may differ between two signatures before their shingles are compared. At a similarity
 # of 0.8 one place in ten differs; more than 37 of 128 do with a probability below one in a hundred million.
 DIFFERING = 37
-# A band in which sets would be compared with more than this many others on average is split by a second band.
-CROWD = 100
+# Each band has a set that all others in it are compared with first. It is the first by one of so many orders, so
+# that the sets of a large group meet several such centres and nearly all of them join one class.
+ORDERS = 8
 # Size of the filter that finds the documents whose shingles are compared, 2 MB at any number of documents.
 FILTER_BITS = 1 << 24
 
@@ -226,10 +227,9 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     bands and at least the Jaccard similarity ``SIMILARITY`` are linked, and linked sets are one class. Adds
     ``class_id``, the smallest ``doc_id`` of the class, and ``n_links``, the verified links of the row's set.
 
-    First every set is compared with the smallest one that it meets in each band, then with all that it
+    First every set is compared with one centre of each of its bands, then with all that it
     meets in other classes. So no link between classes is missed, while sets of one class are not all
-    compared with each other. In a crowded band only those sets meet that share a second crowded band, as
-    all but one in a million similar pairs do; in other bands all meet. ``n_links`` counts the links that were looked at. Texts without words have
+    compared with each other. Sets that share a template but are less alike do meet in pairs. ``n_links`` counts the links that were looked at. Texts without words have
     a class each.
     """
     band = lambda i: F.xxhash64(i, F.substring("fingerprint", i * 8 + 1, F.lit(8)))
@@ -237,14 +237,16 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
         F.col("shingle_set").alias("node"), F.explode(F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // 4 - 1)), band)).alias("key")
     )
     # Copies have one set, so they meet nobody by themselves.
-    shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last"), "shared-bands")
+    centre = F.min_by("node", F.xxhash64("node", F.pmod("key", F.lit(ORDERS)))).alias("centre")
+    several = F.min("node") < F.max("node")
+    shared = stored(keys.groupBy("key").agg(centre, several.alias("several")).where("several").drop("several"), "shared-bands")
     met = stored(keys.join(shared, "key").distinct(), "met-bands")
     sets = _shingle_sets(marked, met.select("node").distinct(), docs)
-    links = stored(_verified(met.where("a < node").select("a", F.col("node").alias("b")).distinct(), sets), "links")
+    links = stored(_verified(met.where("centre <> node").select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), sets), "links")
     roots = stored(connected_components(links), "classes")
     placed = stored(met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed-bands")
     several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
-    open_bands = stored(_less_crowded(stored(placed.join(several, "key"), "open-bands")), "split-bands")
+    open_bands = stored(placed.join(several, "key"), "open-bands")
     there = open_bands.select("key", "root").distinct()
     pairs = there.join(there.withColumnRenamed("root", "other"), "key").where("root < other")
     side = lambda root, node: open_bands.select("key", F.col("root").alias(root), F.col("node").alias(node))
@@ -266,18 +268,6 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _less_crowded(bands: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``root`` of all ``bands``, with crowded ones replaced by pairs of crowded ones."""
-    sizes = bands.groupBy("key", "root").agg(F.count("*").alias("n"))
-    total, within = F.sum("n"), F.sum(F.col("n").cast("double") * F.col("n"))
-    crowded = sizes.groupBy("key").agg(total.alias("n"), ((total.cast("double") * total - within) / 2).alias("pairs"))
-    crowded = crowded.where(F.col("pairs") > CROWD * F.col("n")).select("key")
-    inside = bands.join(crowded, "key")
-    second = inside.select("node", F.col("key").alias("second"))
-    split = inside.join(second, "node").where("key < second").select(F.xxhash64("key", "second").alias("key"), "node", "root")
-    return bands.join(crowded, "key", "left_anti").select("key", "node", "root").unionByName(split)
-
-
 def _shingle_sets(marked: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node``, ``shingles``, their number ``n`` and the sketch of the given sets, each from one document that has it."""
 
