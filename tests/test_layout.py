@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lakeledger.operators.layout import write_clustered
+from lakeledger.operators.layout import export_by_run, write_clustered
 
 
 def _well_compressed(spark, rows=2_000_000):
@@ -29,3 +29,11 @@ def test_clustered_files_hold_no_more_rows_than_fit_a_task(spark, tmp_path):
     assert sum(f.n for f in files) == 2_000_000
     assert max(f.n for f in files) < 1_200_000
     assert all(a.high < b.low for a, b in zip(files, files[1:]) if a.run == b.run)
+
+
+def test_a_large_run_is_exported_by_several_tasks(spark, tmp_path):
+    rows = _well_compressed(spark).withColumn("run_id", F.lit("RUN-1"))
+    export_by_run(rows, str(tmp_path / "out"))
+    files = _rows_per_file(spark, str(tmp_path / "out"))
+    assert sum(f.n for f in files) == 2_000_000
+    assert max(f.n for f in files) < 1_200_000
