@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lakeledger.session import new_run_dir
 
 VERSION_PREFIX = "version="
+# Folders that a task writes side by side; rows of further ones are sorted by folder first.
+OPEN_FOLDERS = 50
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,6 +55,17 @@ def written_once(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give the session's option ``key`` another value for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Lakehouse:
     """The four layers (raw, silver, curated, analytics) under one root folder."""
 
@@ -68,12 +82,14 @@ class Lakehouse:
         """Write ``rows`` as the ``load_id`` partition of the table, replacing an earlier attempt.
 
         ``partition_by`` adds partition columns below the load (for example the valuation date),
-        so readers that filter on them read only the matching folders.
+        so readers that filter on them read only the matching folders. A task keeps a file open in each
+        of them, instead of holding all its rows to sort them by folder.
         """
         writer = rows.drop("load_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(layer, table)}/load_id={load_id}")
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FOLDERS if partition_by else 0)):
+            writer.parquet(f"{self.path(layer, table)}/load_id={load_id}")
 
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
         """All rows of an append-only table; an empty frame of ``schema`` before the first load.

@@ -1,10 +1,12 @@
-"""Rewritten tables: files follow the size of the rows in memory, not only that of the compressed tables."""
+"""Large tables are written, read and projected by tasks of bounded size. All rows are made up for the tests."""
 
 from __future__ import annotations
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakeledger.operators.layout import export_by_run, write_clustered
+from lakeledger.storage import OPEN_FOLDERS, Lakehouse
 
 
 def _well_compressed(spark, rows=2_000_000):
@@ -37,3 +39,19 @@ def test_a_large_run_is_exported_by_several_tasks(spark, tmp_path):
     files = _rows_per_file(spark, str(tmp_path / "out"))
     assert sum(f.n for f in files) == 2_000_000
     assert max(f.n for f in files) < 1_200_000
+
+
+def test_a_write_by_date_keeps_its_folders_open(spark, tmp_path):
+    @F.udf("string")
+    def open_files(_):
+        return TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters")
+
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    dates = F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") % 70).cast("int"))
+    rows = spark.range(0, 7000, 1, 2).select("id", dates.alias("valuation_date"), open_files("id").alias("open_files"))
+    lake = Lakehouse(spark, str(tmp_path))
+    lake.append("silver", "results", rows, 1, partition_by=("valuation_date",))
+    found = lake.read("silver", "results").groupBy("valuation_date", "open_files").count().collect()
+    assert [r["count"] for r in found] == [100] * 70
+    assert {int(r.open_files) for r in found} == {OPEN_FOLDERS}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
