@@ -16,11 +16,13 @@ import json
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeledger.functions.stores import SCHEMES, store_of
 from lakeledger.schemas import RESULT_AMOUNTS, RESULT_IDS
@@ -81,12 +83,22 @@ def read_json_arrays(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     JSON document cannot be split, so each file is parsed by one task.
     """
     raw = spark.read.option("multiLine", "true").schema(_result_file_schema()).json(list(paths))
-    rows = raw.select(
-        *[F.col(c.upper()).alias(c) for c in RESULT_IDS + RESULT_AMOUNTS], *_file_columns(),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    index = F.row_number().over(Window.partitionBy("source_file").orderBy("_pos")) - 1
-    return rows.withColumn("file_row_index", index.cast("bigint")).drop("_pos")
+    rows = raw.select(*[F.col(c.upper()).alias(c) for c in RESULT_IDS + RESULT_AMOUNTS], *_file_columns())
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with their position in their file; a task reads whole files, one after another."""
+        file, seen = None, 0
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column("source_file"))
+            positions, start = [], 0
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                seen = seen if name == file else 0
+                positions.append(np.arange(seen, seen + end - start))
+                file, seen, start = name, seen + end - start, end
+            if positions:
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(positions), pa.int64())], [*batch.schema.names, "file_row_index"])
+
+    return rows.mapInArrow(numbered, StructType([*rows.schema.fields, StructField("file_row_index", LongType())]))
 
 
 def parquet_footers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakeledger.operators.layout import export_by_run, write_clustered
+from lakeledger.sources.files import read_json_arrays
 from lakeledger.storage import OPEN_FOLDERS, Lakehouse
 
 
@@ -55,3 +58,11 @@ def test_a_write_by_date_keeps_its_folders_open(spark, tmp_path):
     assert [r["count"] for r in found] == [100] * 70
     assert {int(r.open_files) for r in found} == {OPEN_FOLDERS}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_json_arrays_number_their_rows_without_a_shuffle(spark, tmp_path):
+    for name, rows in (("a", 12_000), ("b", 3)):
+        (tmp_path / f"{name}.json").write_text(json.dumps([{"RUN_ID": f"{name}{n}"} for n in range(rows)]))
+    found = read_json_arrays(spark, [str(tmp_path)])
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.filter(F.substring("run_id", 2, 9).cast("long") == F.col("file_row_index")).count() == 12_003
