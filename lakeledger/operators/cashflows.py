@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lakeledger.schemas import DISCOUNT, MONEY, MONEY_TOTAL
 
 SERIES = ("run_id", "model_point_id")
+# Most rows that one task projects.
+TASK_ROWS = 20_000_000
 
 
 def _half_up_div(num: Column, den: int) -> Column:
@@ -41,6 +43,7 @@ def project_cashflows(
     base_claim: int = 600,
     base_expense: int = 100,
     rate: float = 0.04,
+    point_bound: int | None = None,
 ) -> DataFrame:
     """One row per point and month 1..``months`` with the projection formulas, without noise.
 
@@ -48,33 +51,36 @@ def project_cashflows(
     investment = 3% of premium; each is rounded half up to 2 places before the next uses it.
     The amounts are computed exactly in integer cents: 1 - m / (1.2 M) = (6M - 5m) / 6M and
     1 + 0.3 m / M = (10M + 3m) / 10M. net = premium - claim - expense + investment. The
-    discount factor is (1 / (1 + rate)) ^ (m / 12) to 8 places.
+    discount factor is (1 / (1 + rate)) ^ (m / 12) to 8 places. ``point_bound`` is an upper bound on the number of points
+    that is cheaper to know than the number itself; without it they are counted.
     """
     m = F.col("projection_month").cast("bigint")
     premium = _half_up_div(F.lit(base_premium * 100) * F.greatest(F.lit(6 * months) - m * 5, F.lit(0)), 6 * months)
     claim = _half_up_div(F.lit(base_claim * 100) * (F.lit(10 * months) + m * 3), 10 * months)
-    # Each point becomes ``months`` rows, so the points are spread over every core first; the
-    # point list is small next to its projection, so this shuffle is cheap.
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    out = points.repartition(cores).select(*SERIES, F.explode(F.sequence(F.lit(1), F.lit(months))).alias("projection_month"))
-    cents = out.select(
-        *SERIES,
+    cents = points.sparkSession.range(1, months + 1).select(
+        F.col("id").cast("int").alias("projection_month")
+    ).select(
         "projection_month",
         premium.alias("p"),
         claim.alias("c"),
         F.lit(base_expense * 100).cast("bigint").alias("e"),
     ).withColumn("i", _half_up_div(F.col("p") * 3, 100))
-    discount = _discount_factor(F.col("projection_month"), rate)
-    return cents.select(
-        *SERIES,
-        F.col("projection_month").cast("int"),
+    # Without noise the amounts depend on the month alone, so each month is computed once for all points.
+    schedule = cents.select(
+        "projection_month",
         _cents_to_money(F.col("p")).alias("premium_inflow"),
         _cents_to_money(F.col("c")).alias("claim_outflow"),
         _cents_to_money(F.col("e")).alias("expense_outflow"),
         _cents_to_money(F.col("i")).alias("investment_income"),
         _cents_to_money(F.col("p") - F.col("c") - F.col("e") + F.col("i")).alias("net_cashflow"),
-        discount.alias("discount_factor"),
+        _discount_factor(F.col("projection_month"), rate).alias("discount_factor"),
     )
+    # Each point becomes ``months`` rows, so the points are spread over every core first, and over more tasks the more
+    # there are; the point list is small next to its projection, so this shuffle is cheap.
+    bound = points.count() if point_bound is None else point_bound
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, -(-bound * months // TASK_ROWS))
+    out = points.repartition(tasks).select(*SERIES, F.explode(F.sequence(F.lit(1), F.lit(months))).alias("projection_month"))
+    return out.join(F.broadcast(schedule), "projection_month").select(*SERIES, *schedule.columns)
 
 
 def present_values(cashflows: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
 
 def projected_cashflows(spark: SparkSession, root: str) -> DataFrame:
     """Monthly projection over 360 months for every (run, model point) of the loaded results."""
-    points = Inputs(spark, root).results.select("run_id", "model_point_id").distinct()
-    return cf.project_cashflows(points)
+    inputs = Inputs(spark, root)
+    return cf.project_cashflows(inputs.results.select("run_id", "model_point_id").distinct(), point_bound=inputs.result_rows.count())
 
 
 # DuckDB statements stating what the cashflow and key checks return.

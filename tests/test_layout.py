@@ -7,6 +7,7 @@ import json
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from lakeledger.operators.cashflows import project_cashflows
 from lakeledger.operators.layout import export_by_run, write_clustered
 from lakeledger.sources.files import read_json_arrays
 from lakeledger.storage import OPEN_FOLDERS, Lakehouse
@@ -66,3 +67,8 @@ def test_json_arrays_number_their_rows_without_a_shuffle(spark, tmp_path):
     found = read_json_arrays(spark, [str(tmp_path)])
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.filter(F.substring("run_id", 2, 9).cast("long") == F.col("file_row_index")).count() == 12_003
+
+
+def test_more_points_are_projected_by_more_tasks(spark):
+    points = spark.range(20_000).select(F.lit("RUN-1").alias("run_id"), F.col("id").cast("string").alias("model_point_id"))
+    assert project_cashflows(points, months=24_000).rdd.getNumPartitions() == 24
