@@ -95,7 +95,7 @@ def result_part_problems(spark: SparkSession, folder: str) -> DataFrame:
     Here ``N/A`` counts as null as well.
     """
     paths = [r.path for r in landing.route(landing.list_directory(spark, folder), CSV_ROUTES).select("path").collect()]
-    return conform.rejected(check_result_records(result_records(spark, paths), LENIENT_NULL_TOKENS))
+    return conform.rejected(check_result_records(result_records(spark, paths, LENIENT_NULL_TOKENS)))
 
 
 def load_files_all_or_nothing(spark: SparkSession, root: str) -> DataFrame:

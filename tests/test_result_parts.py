@@ -6,13 +6,15 @@ import gzip
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeledger.functions.csvline import field_values
 from lakeledger.plans import loading
 from lakeledger.schemas import CSV_ROUTES, RESULT_AMOUNTS, RESULTS_TABLE
 from lakeledger.session import apply_job_conf
 from lakeledger.sources.landing import list_directory
 from lakeledger.sources.loader import RESULTS_CSV, load_errors, load_history, load_new_files, load_starts
-from lakeledger.sources.records import result_parts_reader, split_records
+from lakeledger.sources.records import result_parts_reader, result_records, split_fields, split_records
 from lakeledger.storage import Lakehouse
 from tests.compare import assert_same_rows
 
@@ -48,6 +50,25 @@ def test_records_end_outside_quotes(chunk):
     assert len(list(split_records(io.BytesIO(text + b"\n"), chunk, quote=None))) == 5
 
 
+def test_fields_are_split_like_single_lines(spark):
+    lines = [
+        'a,b', '', ',', ' a , "b" ,NULL,"NULL"," NULL "', '"x,""y""",z', 'a"b,c"d,""', '"",,""""', 'N/A,é,"é\n,"', '"a"b"c",  ', '"open,a""',
+    ]
+    want = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "n int, line string").select(
+        "n", field_values(F.col("line"), ["", "NULL"]).alias("fields")
+    )
+    assert split_fields([line.encode() for line in lines], ["", "NULL"]).to_pylist() == [r.fields for r in want.orderBy("n").collect()]
+
+
+def test_every_part_has_a_task_of_its_own(spark, folder):
+    paths = [str(folder / f"part-{n}.csv") for n in range(12)]
+    for path in paths:
+        with open(path, "w") as part:
+            part.write("\n".join([HEADER, record("a")]))
+    tasks = result_records(spark, paths).groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in tasks] == [1] * 12
+
+
 def test_quoted_text_stays_as_written(lake, folder):
     runs = ['"NULL"', '""', '" a,""b""\n\'c\' "', " plain ", "NULL"]
     with gzip.open(folder / "part-0.csv.gz", "wt", newline="") as part:
