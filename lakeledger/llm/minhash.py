@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,10 @@ DIFFERING = 37
 # Each band has a set that all others in it are compared with first. It is the first by one of so many orders, so
 # that the sets of a large group meet several such centres and nearly all of them join one class.
 ORDERS = 8
+# Sets of a large group that tell which changes are common in it.
+SAMPLE = 32
+# Two sets are similar if they have at most this share of the sum of their sizes not in common.
+SHARE = (1 - SIMILARITY) / (1 + SIMILARITY)
 # Size of the filter that finds the documents whose shingles are compared, 2 MB at any number of documents.
 FILTER_BITS = 1 << 24
 
@@ -227,10 +231,10 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     bands and at least the Jaccard similarity ``SIMILARITY`` are linked, and linked sets are one class. Adds
     ``class_id``, the smallest ``doc_id`` of the class, and ``n_links``, the verified links of the row's set.
 
-    First every set is compared with one centre of each of its bands, then with all that it
-    meets in other classes. So no link between classes is missed, while sets of one class are not all
-    compared with each other. Sets that share a template but are less alike do meet in pairs. ``n_links`` counts the links that were looked at. Texts without words have
-    a class each.
+    First every set is compared with one centre of each of its bands, then with those in other classes that
+    differ from a common centre in the same shingles. So all linked sets get one class, while neither the sets of
+    one class nor those that only share a template are all compared with each other. ``n_links`` counts the links
+    that were looked at. Texts without words have a class each.
     """
     band = lambda i: F.xxhash64(i, F.substring("fingerprint", i * 8 + 1, F.lit(8)))
     keys = marked.where("shingle_set is not null").select(
@@ -247,11 +251,7 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     placed = stored(met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed-bands")
     several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("key")
     open_bands = stored(placed.join(several, "key"), "open-bands")
-    there = open_bands.select("key", "root").distinct()
-    pairs = there.join(there.withColumnRenamed("root", "other"), "key").where("root < other")
-    side = lambda root, node: open_bands.select("key", F.col("root").alias(root), F.col("node").alias(node))
-    across = pairs.join(side("root", "x"), ["key", "root"]).join(side("other", "y"), ["key", "other"])
-    new = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
+    new = _between_classes(open_bands, sets).join(links, ["a", "b"], "left_anti")
     links = stored(links.unionByName(_verified(new, sets)), "all-links")
     roots = connected_components(links)
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
@@ -268,6 +268,61 @@ def with_classes(marked: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _between_classes(bands: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in different classes that may be similar, enough to join all classes with similar sets.
+
+    ``bands`` has ``key``, ``node`` and ``root``. Every set is described by the shingles in which it differs from the
+    most typical set of its band, the centre. Two sets that are similar differ from each other in few shingles. So if
+    one of them is not similar to the centre, they share some of these differences, and meet on the rarest. If both are
+    similar to it, they are joined through it. Sets with edits of their own do not meet, however many have one template.
+    """
+    sizes = bands.groupBy("key").agg(F.count("*").alias("size"))
+    typical = bands.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("weight"))
+    centre = F.max_by(F.struct("node", "root"), F.struct("weight", "node")).alias("centre")
+    centres = bands.join(typical, "node").groupBy("key").agg(centre).select("key", F.col("centre.node").alias("centre"), F.col("centre.root").alias("centre_root"))
+    spokes = stored(bands.join(centres, "key").where("centre <> node").select("centre", "centre_root", "node", "root").distinct(), "spokes")
+    own = sets.select("node", F.col("shingles").alias("own"))
+    middle = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("middle"))
+    changes = F.concat(F.array_except("own", "middle"), F.array_except("middle", "own")).alias("changes")
+    counts = [F.size("own").alias("n"), F.size("middle").alias("n_centre")]
+    changed = stored(spokes.join(own, "node").join(middle, "centre").select(*spokes.columns, *counts, changes), "changes")
+    changed = changed.withColumn("d", F.size("changes")).withColumn("far", F.col("d") > _most_changes("n", "n_centre"))
+    near = changed.where("not far and root <> centre_root").select(F.col("centre").alias("x"), F.col("node").alias("y"))
+    # Fewest changes that a similar set shares. A set that is not far meets only far ones, which share more than half.
+    shared = F.when(F.col("far"), F.ceil((F.col("d") - _most_changes("n", "n_centre")) / 2)).otherwise(
+        F.floor((F.col("d") + SHARE * (F.col("n_centre") - F.col("n"))) / 2) + 1
+    )
+    rare_first = F.concat(F.array_except("changes", "common"), F.array_intersect("common", "changes"))
+    ordered = F.when(F.col("common").isNull(), F.col("changes")).otherwise(rare_first)
+    places = changed.join(_common_changes(changed), "centre", "left").select(
+        "centre", "node", "root", "n", "d", "far", F.posexplode(F.slice(ordered, 1, (F.col("d") - shared + 1).cast("int"))).alias("place", "change")
+    )
+    x, y = places.where("far").alias("x"), places.alias("y")
+    # Where two sets first meet, enough changes must follow in both.
+    left = F.least(F.col("x.d") - F.col("x.place"), F.col("y.d") - F.col("y.place"))
+    needed = (F.col("x.d") + F.col("y.d") - _most_changes("x.n", "y.n")) / 2
+    meet = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.change") == F.col("y.change")) & (F.col("x.root") != F.col("y.root"))
+    once = ~F.col("y.far") | (F.col("x.node") < F.col("y.node"))
+    met = x.join(y, meet & once & (left >= needed)).select(F.col("x.node").alias("x"), F.col("y.node").alias("y"))
+    return met.unionByName(near).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _most_changes(n: str, other: str) -> Column:
+    """Most shingles that similar sets of these sizes have not in common, a little more for rounding."""
+    return SHARE * (F.col(n) + F.col(other)) + 1e-6
+
+
+def _common_changes(changed: DataFrame) -> DataFrame:
+    """``centre`` and its ``common`` changes, rarest first, as about ``SAMPLE`` sets of each large group have them.
+
+    They only order the changes. Any order that all sets of a group have finds those alike; this one lets few others meet.
+    """
+    groups = changed.groupBy("centre").agg(F.count("*").alias("size")).where(F.col("size") >= 2 * SAMPLE)
+    some = changed.join(groups, "centre").where(F.pmod(F.xxhash64("node"), F.floor(F.col("size") / SAMPLE)) == 0)
+    times = some.select("centre", F.explode("changes").alias("change")).groupBy("centre", "change").agg(F.count("*").alias("times")).where("times > 1")
+    return times.groupBy("centre").agg(F.array_sort(F.collect_list(F.struct("times", "change")))["change"].alias("common"))
+
+
 def _shingle_sets(marked: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """``node``, ``shingles``, their number ``n`` and the sketch of the given sets, each from one document that has it."""
 

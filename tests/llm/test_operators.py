@@ -184,6 +184,23 @@ def test_near_duplicate_classes_match_all_pairs(spark, docs, texts, tmp_path):
     assert {i for i, (_, links) in found.items() if links} == linked
 
 
+def test_letters_from_one_template_are_not_all_compared(spark, tmp_path, monkeypatch):
+    """Each letter has edits of its own, so none is like another, but for the last two, which share most of theirs."""
+    template = [f"word{i}" for i in range(120)]
+    letters = [" ".join(template)]
+    for i in range(1000):
+        edits = {10 + i % 20: f"name{i}", 40 + i % 17: f"date{i}", 65 + i % 13: f"place{i}", 90 + i % 19: f"sum{i}"}
+        letters.append(" ".join(edits.get(at, word) for at, word in enumerate(template)))
+    letters.append(letters[-1].replace("sum999", "sum1000"))
+    spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    compared, verified = [], minhash._verified
+    monkeypatch.setattr(minhash, "_verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    found = by_id(queries.edit_fingerprints(spark, str(tmp_path)), "class_id", "n_links")
+    assert found == {i: (i, 0) for i in range(1000)} | {1000: (1000, 1), 1001: (1000, 1)}
+    # All pairs are half a million.
+    assert sum(compared) < 64 * len(letters)
+
+
 def test_packing_is_gapless_and_close_to_the_bound(docs, ranks):
     rows = packing.packed(packing.tokenized_pieces(docs, ranks, 256), 256).collect()
     sequences: dict[int, list] = {}
