@@ -8,6 +8,7 @@ A table of the files tells how many ids precede each of them, by a prefix sum ov
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from bisect import bisect_right
@@ -30,45 +31,58 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
 NO_ID = -(1 << 63)
 # Documents that are handed back at once.
 ROWS = 10_000
-_ENDINGS = frozenset(".,;:!?")
+# Letters whose case and bytes never depend on their neighbours. The dotted capital I becomes two characters.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ"
+MARKS = "!-/:-@[-`{-~"
+LETTER, PLAIN = re.compile(f"[{LETTERS}]"), re.compile(f"[{LETTERS}0-9{MARKS}]+")
+# What the vocabulary keeps apart within a word: short endings, letters, each digit, and other marks.
+PIECES = re.compile(f"'(?:[sStTmMdD]|[rRvV][eE]|[lL][lL])|[{LETTERS}]+|[0-9]|[{MARKS}]+")
+# Python takes these control characters for white space, but the vocabulary does not.
+CONTROLS = "\x1c\x1d\x1e\x1f"
 
 
 class WordEncoder:
-    """Encodes texts word by word with a vocabulary that drops white space.
+    """Encodes texts word by word with a vocabulary that drops white space and has no capitals.
 
     No token of such a vocabulary spans white space, so the ids of a text are those of its words, and the
-    library is asked only once for each frequent word. ``vocabulary`` is the text of its JSON file. Names of special tokens in a text are ordinary text.
+    library is asked only once for each frequent word. Rare words are most of that work: they are put together
+    from known pieces where they have several, and letters go straight to the library's merges, as there is
+    nothing to normalize or to split in them. ``vocabulary`` is the text of its JSON file. Names of special
+    tokens in a text are ordinary text.
     """
 
     def __init__(self, vocabulary: str, id_type: str):
         self.vocabulary, self.id_type = vocabulary, id_type
         self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
+        self.merges = self.library.model
+        normal, split = self.library.normalizer.normalize_str, self.library.pre_tokenizer.pre_tokenize_str
+        # How the merges spell each letter.
+        self.spelling = {ord(c): split(normal(c))[0][0] for c in map(chr, range(ord("џ") + 1)) if LETTER.match(c)}
         self.known = Remembered(self._word, REMEMBERED)
 
     def __reduce__(self):
         # Each worker that gets the encoder builds its own, and keeps its words for later tasks.
         return WordEncoder, (self.vocabulary, self.id_type)
 
+    def _flat(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.id_type).tobytes()
+
     def _word(self, word: str) -> bytes:
-        # A single punctuation mark after a letter is a token of its own, and the vocabulary has no capitals.
-        if word[-1] in _ENDINGS and word[-2:-1].isalpha():
-            return self.known[word[:-1]] + self.known[word[-1]]
-        if word.isascii() and word != (lower := word.lower()):
-            return self.known[lower]
-        return np.array(self.library.encode(word, add_special_tokens=False).ids, dtype=self.id_type).tobytes()
+        plain = PLAIN.fullmatch(word)
+        if plain and len(pieces := PIECES.findall(word)) > 1:
+            return b"".join(map(self.known.__getitem__, pieces))
+        if plain and LETTER.match(word):
+            return self._flat([token.id for token in self.merges.tokenize(word.translate(self.spelling))])
+        return self._flat(self.library.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as flat binary data."""
-        # Control characters that Python takes for white space, but the vocabulary does not, need the library.
-        if not _CONTROLS.isdisjoint(text):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=self.id_type).tobytes()
+        if any(control in text for control in CONTROLS):
+            return self._flat(self.library.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.known.__getitem__, text.split()))
 
 
-_CONTROLS = frozenset("\x1c\x1d\x1e\x1f")
-
-
 def write(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Write the ids of all ``docs``, each followed by ``end_id``, into a new folder; returns the table of its files.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -139,3 +140,37 @@ def test_token_files(spark, tables):
     assert len(parts) > 1 and [corpus[n].tolist() for n in range(len(corpus))] == [found for _, found in ids]
     with pytest.raises(IndexError):
         corpus[len(corpus)]
+
+
+@pytest.fixture
+def word_encoder():
+    return tokenfiles.WordEncoder(Tokenizer.from_file(queries.tokenizer_file(queries.WORD_VOCABULARY)).to_str(), "<u2")
+
+
+def test_words_get_the_ids_of_whole_texts(word_encoder):
+    rng = random.Random(3)
+    letters = [chr(c) for c in range(0x21, 0x530) if not chr(c).isspace()]
+    # Combining marks, letters that only look like plain ones, and scripts without spaces.
+    odd = ["e\u0301", "\u0345", "\u212a", "\u1e9e", "ﬁ", "각", "漢字", "²", "٣", "€", "’s", "<|endoftext|>"]
+    ends = ["'s", "'T", "'re", "'Ve", "'ll", "'d", "'m", "''", ",'", "-", "...", "$$$", "19", "(", "ΑΣ", "İ", "ſ", "'ſ", "the", "Word"]
+    texts = [f"{a}{c}{b} {c} {c}{c}" for c in letters for a, b in (("", ""), ("a", "'s"), ("'", "e"), ("1", "."))]
+    texts += [" ".join("".join(rng.choice(rng.choice((letters, odd, ends, ends))) for _ in range(rng.randint(1, 6))) for _ in range(9)) for _ in range(5000)]
+    want = [word_encoder.library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(word_encoder.encode(text), "<u2").tolist() for text in texts] == want
+
+
+def test_rare_words_skip_the_normalizer(word_encoder):
+    library, asked = word_encoder.library, []
+
+    class Counted:
+        def encode(self, text, **options):
+            asked.append(text)
+            return library.encode(text, **options)
+
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgéß", k=12)) for _ in range(500)]
+    text = " ".join(f"({word.capitalize()}-{word}), {word}..." for word in words)
+    want = library.encode(text, add_special_tokens=False).ids
+    word_encoder.library = Counted()
+    assert np.frombuffer(word_encoder.encode(text), "<u2").tolist() == want
+    assert sorted(asked) == ["(", "),", "-", "..."]
