@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.common import crc32_of_id
+from lakeledger.session import shared_root
 
 # Words and their first letters are hashed into so many weights.
 FEATURES = 1 << 20
@@ -91,31 +92,31 @@ class SentenceModel:
         return found
 
 
-def _fit(labels: np.ndarray, sentences: np.ndarray, sizes: np.ndarray, feature: np.ndarray) -> SentenceModel:
+def _weighted_features(sample: DataFrame, documents: dict[int, int]) -> np.ndarray:
+    """Features that get a weight, ascending; ``documents`` counts the rows of ``sample`` by ``toxic``."""
+    having = sample.select("toxic", F.explode(F.array_distinct("features")).alias("feature")).groupBy("feature")
+    share = lambda toxic: F.count_if(F.col("toxic") == toxic) / F.lit(float(documents[toxic]))
+    least = max(LEAST_SHARE, LEAST_DOCUMENTS / documents[1])
+    used = having.agg(share(1).alias("among"), share(0).alias("others")).where(
+        (F.col("among") >= least) & (F.col("among") >= LEAST_RATIO * F.col("others"))
+    )
+    return np.sort(used.select("feature").toArrow()["feature"].to_numpy())
+
+
+def _fit(labels: np.ndarray, sentences: np.ndarray, sizes: np.ndarray, feature: np.ndarray, used: np.ndarray) -> SentenceModel:
     """Minimise the noisy-or's log loss with Adam over the sampled documents.
 
-    ``sentences`` counts those of each document, ``sizes`` the features of each sentence.
+    ``sentences`` counts those of each document that have features with a weight, ``sizes`` such features of
+    each sentence, and ``feature`` holds their places in ``used``.
     """
     doc_of_sentence = np.repeat(np.arange(labels.size, dtype=np.int32), sentences)
     sentence_of = np.repeat(np.arange(sizes.size, dtype=np.int32), sizes)
     toxic = labels.astype(bool)
-    seen = np.unique(doc_of_sentence[sentence_of].astype(np.int64) * FEATURES + feature)
-    among = [
-        np.bincount(seen[toxic[seen // FEATURES] == t] % FEATURES, minlength=FEATURES) / max((toxic == t).sum(), 1)
-        for t in (True, False)
-    ]
-    used = np.flatnonzero((among[0] >= max(LEAST_SHARE, LEAST_DOCUMENTS / toxic.sum())) & (among[0] >= LEAST_RATIO * among[1]))
-    place = np.full(FEATURES, -1, dtype=np.int32)
-    place[used] = np.arange(used.size)
-    known = place[feature] >= 0
-    feature, sentence_of = place[feature[known]], sentence_of[known]
-    silent = np.bincount(sentence_of, minlength=sizes.size) == 0
     w, moment, square = (np.zeros(used.size + 1) for _ in range(3))
     w[-1] = FIRST_BIAS
     share = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
     for step in range(1, EPOCHS + 1):
         z = np.bincount(sentence_of, weights=w[feature], minlength=sizes.size) + w[-1]
-        z[silent] = -np.inf
         total = np.maximum(np.bincount(doc_of_sentence, weights=np.logaddexp(0, z), minlength=labels.size), 1e-12)
         slope = np.where(toxic, -1 / np.expm1(np.minimum(total, 500)), 1.0) * share
         down = slope[doc_of_sentence] / (1 + np.exp(-z))
@@ -135,9 +136,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn: F.Column | None = None) -> Se
     """Fit the sentence model on labelled documents (``labels``: ``doc_id``, ``toxic``).
 
     ``learn`` restricts the ids that may be learned from. Of each class at most
-    ``SAMPLE_PER_CLASS`` documents are used, chosen by a hash of the id; that bounds what reaches
-    the driver. Null labels are ignored, and an id with several labels counts as toxic if any says
-    so. Without examples of both classes every score is 0.
+    ``SAMPLE_PER_CLASS`` documents are used, chosen by a hash of the id. Of their features
+    only those that get a weight reach the driver, which are few beside the words of the texts.
+    Null labels are ignored, and an id with several labels counts as toxic if any says so. Without examples of both classes every score is 0.
     """
     usable = labels.where("toxic is not null and doc_id is not null")
     if learn is not None:
@@ -156,12 +157,25 @@ def fit(docs: DataFrame, labels: DataFrame, learn: F.Column | None = None) -> Se
 
     # The chosen ids are few by construction, so they travel to the documents.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = rows.select(F.col("toxic").cast("int").alias("toxic"), features("text").alias("f")).select("toxic", "f.*").toArrow()
-    toxic = sample["toxic"].to_numpy()
-    if np.unique(toxic).size < 2:
+    shared_root(docs.sparkSession)
+    sample = rows.select(F.col("toxic").cast("int").alias("toxic"), features("text").alias("f")).select("toxic", "f.*").checkpoint()
+    documents = dict(sample.groupBy("toxic").count().collect())
+    if len(documents) < 2:
         return SentenceModel(np.zeros(FEATURES, dtype=np.float32), -np.inf)
-    flat = lambda name: sample[name].combine_chunks().flatten().to_numpy()
-    return _fit(toxic, pc.list_value_length(sample["sizes"]).to_numpy(), flat("sizes"), flat("features"))
+    used = _weighted_features(sample, documents)
+
+    @F.pandas_udf("sizes array<int>, features array<int>")
+    def weighted(sizes: pd.Series, features: pd.Series) -> pd.DataFrame:
+        found = []
+        for size, feature in zip(sizes, features):
+            known = np.isin(feature, used)
+            sentence = np.repeat(np.arange(len(size)), size)[known]
+            found.append((np.unique(sentence, return_counts=True)[1], np.searchsorted(used, feature[known])))
+        return pd.DataFrame(found, columns=["sizes", "features"])
+
+    kept = sample.select("toxic", weighted("sizes", "features").alias("f")).select("toxic", "f.*").toArrow()
+    flat = lambda name: kept[name].combine_chunks().flatten().to_numpy()
+    return _fit(kept["toxic"].to_numpy(), pc.list_value_length(kept["sizes"]).to_numpy(), flat("sizes"), flat("features"), used)
 
 
 def score_column(docs: DataFrame, model: SentenceModel, text: F.Column) -> F.Column:

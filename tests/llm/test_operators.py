@@ -306,6 +306,16 @@ def test_toxicity_finds_held_out_documents_and_sentences(spark):
     assert re.search("vile|rotten", rows[0][1][span.start : span.end])
 
 
+def test_toxicity_gathers_only_weighted_features(spark, monkeypatch):
+    gathered, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda *columns: gathered.extend(columns) or fit(*columns))
+    rows = [(i, f"plain words of text {i}. " * 50 + "quite vile" * (i % 2), i % 2) for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    assert sum(column.size for column in gathered) < 10 * len(rows)
+    assert model.score("vile") > 0 and model.score("plain words") == 0
+
+
 def test_simhash_components_match_all_pairs(docs, texts):
     marks = []
     for text in texts:
